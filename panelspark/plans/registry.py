@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelspark.plans import feed_jobs, panel_jobs
+from panelspark.plans import feed_jobs, panel_jobs, reconciliation_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -39,6 +39,23 @@ def jobs() -> dict[str, Job]:
         "risk_distribution": panel_jobs.risk_distribution,
         "top_gaps_year": panel_jobs.top_gaps_year,
         "entity_withdrawal_profile": panel_jobs.entity_withdrawal_profile,
+        "payments_monthly": reconciliation_jobs.payments_monthly,
+        "settlements_dedupe": reconciliation_jobs.settlements_dedupe,
+        "settlements_monthly": reconciliation_jobs.settlements_monthly,
+        "payment_reconciliation": reconciliation_jobs.payment_reconciliation,
+        "reconciliation_risk_distribution": reconciliation_jobs.reconciliation_risk_distribution,
+        "unmatched_settlement_months": reconciliation_jobs.unmatched_settlement_months,
+        "unclaimed_payment_months": reconciliation_jobs.unclaimed_payment_months,
+        "channel_mix": reconciliation_jobs.channel_mix,
+        "late_settlements": reconciliation_jobs.late_settlements,
+        "monthly_vs_annual_check": reconciliation_jobs.monthly_vs_annual_check,
+        "top_outlets": reconciliation_jobs.top_outlets,
+        "late_arrivals": reconciliation_jobs.late_arrivals,
+        "payment_seasonality": reconciliation_jobs.payment_seasonality,
+        "reconciliation_entity_profile": reconciliation_jobs.reconciliation_entity_profile,
+        "reconciliation_summary": reconciliation_jobs.reconciliation_summary,
+        "withdrawal_rate_quantiles": reconciliation_jobs.withdrawal_rate_quantiles,
+        "settlement_amount_quantiles": reconciliation_jobs.settlement_amount_quantiles,
     }
 
 
@@ -68,4 +85,19 @@ def reference_sql() -> dict[str, str]:
         "risk_distribution": panel_jobs.RISK_DISTRIBUTION_SQL,
         "top_gaps_year": panel_jobs.TOP_GAPS_YEAR_SQL,
         "entity_withdrawal_profile": panel_jobs.ENTITY_WITHDRAWAL_PROFILE_SQL,
+        "payments_monthly": reconciliation_jobs.PAYMENTS_MONTHLY_SQL,
+        "settlements_dedupe": reconciliation_jobs.SETTLEMENTS_DEDUPE_SQL,
+        "settlements_monthly": reconciliation_jobs.SETTLEMENTS_MONTHLY_SQL,
+        "payment_reconciliation": reconciliation_jobs.PAYMENT_RECONCILIATION_SQL,
+        "reconciliation_risk_distribution": reconciliation_jobs.RECONCILIATION_RISK_DISTRIBUTION_SQL,
+        "unmatched_settlement_months": reconciliation_jobs.UNMATCHED_SETTLEMENT_MONTHS_SQL,
+        "unclaimed_payment_months": reconciliation_jobs.UNCLAIMED_PAYMENT_MONTHS_SQL,
+        "channel_mix": reconciliation_jobs.CHANNEL_MIX_SQL,
+        "late_settlements": reconciliation_jobs.LATE_SETTLEMENTS_SQL,
+        "monthly_vs_annual_check": reconciliation_jobs.MONTHLY_VS_ANNUAL_CHECK_SQL,
+        "top_outlets": reconciliation_jobs.TOP_OUTLETS_SQL,
+        "late_arrivals": reconciliation_jobs.LATE_ARRIVALS_SQL,
+        "payment_seasonality": reconciliation_jobs.PAYMENT_SEASONALITY_SQL,
+        "reconciliation_entity_profile": reconciliation_jobs.RECONCILIATION_ENTITY_PROFILE_SQL,
+        "reconciliation_summary": reconciliation_jobs.RECONCILIATION_SUMMARY_SQL,
     }
