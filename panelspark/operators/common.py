@@ -40,3 +40,16 @@ def scalar(df: DataFrame):
     """The single value of a one-row, one-column aggregate, or None."""
     row = df.first()
     return None if row is None else row[0]
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialise the functions of ``module_name`` by value when they are sent
+    to Python workers, so executors need not have this package installed.
+
+    Only modules whose worker functions use nothing but NumPy and pandas are
+    shipped this way."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

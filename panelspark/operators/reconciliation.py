@@ -72,12 +72,16 @@ def settlements_monthly(distinct_settlements: DataFrame, keep_exact: bool = Fals
     return agg.select(*cols)
 
 
-def reconcile(paid_monthly: DataFrame, withdrawn_monthly: DataFrame) -> DataFrame:
+def reconcile(
+    paid_monthly: DataFrame, withdrawn_monthly: DataFrame, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Full outer join of the two monthly sides on entity-month.
 
     Both inputs come out of aggregations hash-partitioned on the same key, so
     the join reuses that partitioning and adds no exchange."""
-    p = paid_monthly.select(*MONTH_KEY, F.col("paid").alias("_paid"), F.lit(True).alias("_hp"))
+    p = paid_monthly.select(
+        *MONTH_KEY, F.col("paid").alias("_paid"), F.lit(True).alias("_hp"), *carry
+    )
     s = withdrawn_monthly.select(
         *MONTH_KEY, F.col("withdrawn").alias("_withdrawn"), F.lit(True).alias("_hs")
     )
@@ -90,6 +94,7 @@ def reconcile(paid_monthly: DataFrame, withdrawn_monthly: DataFrame) -> DataFram
         withdrawn.alias("withdrawn"),
         F.coalesce(F.col("_hp"), F.lit(False)).alias("has_payment"),
         F.coalesce(F.col("_hs"), F.lit(False)).alias("has_settlement"),
+        *carry,
     )
     pct = F.when(F.col("paid") > F.lit(0.0), withdrawal_rate(F.col("withdrawn"), F.col("paid")))
     with_pct = base.select("*", pct.alias("withdrawal_pct"), r2(F.col("paid") - F.col("withdrawn")).alias("gap"))
@@ -102,6 +107,7 @@ def reconcile(paid_monthly: DataFrame, withdrawn_monthly: DataFrame) -> DataFram
         risk_band(F.col("withdrawal_pct")).alias("risk"),
         "has_payment",
         "has_settlement",
+        *carry,
     )
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelspark.plans import feed_jobs, panel_jobs, reconciliation_jobs
+from panelspark.plans import feed_jobs, model_jobs, panel_jobs, reconciliation_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -56,6 +56,26 @@ def jobs() -> dict[str, Job]:
         "reconciliation_summary": reconciliation_jobs.reconciliation_summary,
         "withdrawal_rate_quantiles": reconciliation_jobs.withdrawal_rate_quantiles,
         "settlement_amount_quantiles": reconciliation_jobs.settlement_amount_quantiles,
+        "forecast_features": model_jobs.forecast_features,
+        "forecast_backtest": model_jobs.forecast_backtest,
+        "regression_metrics": model_jobs.regression_metrics,
+        "top_forecast_errors": model_jobs.top_forecast_errors,
+        "segment_features_standardized": model_jobs.segment_features_standardized,
+        "kmeans_fit_k": model_jobs.kmeans_fit_k,
+        "silhouette_exact": model_jobs.silhouette_exact,
+        "silhouette_estimate": model_jobs.silhouette_estimate,
+        "segment_entities": model_jobs.segment_entities,
+        "clustering_metrics": model_jobs.clustering_metrics,
+        "cluster_sizes": model_jobs.cluster_sizes,
+        "cluster_profile_report": model_jobs.cluster_profile_report,
+        "segment_entities_reconciled": model_jobs.segment_entities_reconciled,
+        "isolation_scores": model_jobs.isolation_scores,
+        "detect_anomalies": model_jobs.detect_anomalies,
+        "anomaly_metrics": model_jobs.anomaly_metrics,
+        "anomaly_cut_approx": model_jobs.anomaly_cut_approx,
+        "anomalies_of_year": model_jobs.anomalies_of_year,
+        "anomaly_leaderboard": model_jobs.anomaly_leaderboard,
+        "settlement_anomalies": model_jobs.settlement_anomalies,
     }
 
 
@@ -100,4 +120,5 @@ def reference_sql() -> dict[str, str]:
         "payment_seasonality": reconciliation_jobs.PAYMENT_SEASONALITY_SQL,
         "reconciliation_entity_profile": reconciliation_jobs.RECONCILIATION_ENTITY_PROFILE_SQL,
         "reconciliation_summary": reconciliation_jobs.RECONCILIATION_SUMMARY_SQL,
+        "forecast_features": model_jobs.FORECAST_FEATURES_SQL,
     }
