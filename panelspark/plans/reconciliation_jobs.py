@@ -96,6 +96,12 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 PAYMENT_RECONCILIATION_SQL = RECONCILIATION_INNER_SQL
 
 
+HIGH_RISK_ALERTS_SQL = f"""
+SELECT entity_id, ref_year, ref_month, paid, withdrawn, withdrawal_pct
+FROM ({RECONCILIATION_INNER_SQL}) WHERE has_payment AND risk = 'high'
+"""
+
+
 def reconciliation_risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.risk_by_year(reconciliation_of(spark, data_dir))
 

@@ -7,7 +7,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelspark.plans import feed_jobs, model_jobs, panel_jobs, reconciliation_jobs
+from panelspark.plans import feed_jobs, model_jobs, panel_jobs, pipeline, reconciliation_jobs
+from panelspark.streaming import jobs as stream_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -76,6 +77,13 @@ def jobs() -> dict[str, Job]:
         "anomalies_of_year": model_jobs.anomalies_of_year,
         "anomaly_leaderboard": model_jobs.anomaly_leaderboard,
         "settlement_anomalies": model_jobs.settlement_anomalies,
+        "feed_stream_latest": stream_jobs.feed_stream_latest,
+        "panel_incremental_merge": stream_jobs.panel_incremental_merge,
+        "settlements_stream_monthly": stream_jobs.settlements_stream_monthly,
+        "reconciliation_stream": stream_jobs.reconciliation_stream,
+        "high_risk_alerts": stream_jobs.high_risk_alerts,
+        "full_run": pipeline.full_run,
+        "year_report_bundle": pipeline.year_report_bundle,
     }
 
 
@@ -121,4 +129,9 @@ def reference_sql() -> dict[str, str]:
         "reconciliation_entity_profile": reconciliation_jobs.RECONCILIATION_ENTITY_PROFILE_SQL,
         "reconciliation_summary": reconciliation_jobs.RECONCILIATION_SUMMARY_SQL,
         "forecast_features": model_jobs.FORECAST_FEATURES_SQL,
+        "feed_stream_latest": feed_jobs.FEED_LATEST_VALUES_SQL,
+        "panel_incremental_merge": panel_jobs.ANNUAL_PANEL_SQL,
+        "settlements_stream_monthly": reconciliation_jobs.SETTLEMENTS_MONTHLY_SQL,
+        "reconciliation_stream": reconciliation_jobs.PAYMENT_RECONCILIATION_SQL,
+        "high_risk_alerts": reconciliation_jobs.HIGH_RISK_ALERTS_SQL,
     }

@@ -78,7 +78,11 @@ class Workspace:
         """The newest run whose marker was written, or None."""
         marker_dir = self.path("runs/committed")
         try:
-            markers = self.spark.read.schema("run_id string").json(marker_dir)
+            markers = (
+                self.spark.read.schema("run_id string")
+                .option("recursiveFileLookup", "true")
+                .json(marker_dir)
+            )
             row = markers.agg({"run_id": "max"}).first()
         except Exception:  # no marker folder yet
             return None
