@@ -27,7 +27,7 @@ def forest_forecast(
     depth: int = 10,
     min_leaf: int = 2,
     seed: int = 42,
-    max_bins: int = 64,
+    max_bins: int = 32,
 ) -> DataFrame:
     """Fit on ``train`` and add ``predicted`` (r2 of the forest's output) to
     ``test``. Raises ValueError when there is nothing to train on."""
@@ -44,6 +44,8 @@ def forest_forecast(
         featureSubsetStrategy="all",
         maxBins=max_bins,
         seed=seed,
+        cacheNodeIds=True,
+        maxMemoryInMB=512,
     ).fit(assembler.transform(train))
     scored = model.transform(assembler.transform(test))
     return scored.withColumn("predicted", r2(F.col("_prediction"))).drop("_features", "_prediction")

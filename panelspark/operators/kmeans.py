@@ -25,6 +25,13 @@ from pyspark.sql import functions as F
 from panelspark.operators.common import ship_by_value
 
 SEED_SAMPLE_ROWS = 20_000
+# Points per partition of the cached point table; small tables get one
+# partition, so an iteration is one task instead of many near-empty ones.
+POINTS_PER_PARTITION = 50_000
+# Up to this many partitions, per-partition partial sums (at most
+# partitions x centres rows) are added up on the driver, saving a shuffle
+# stage per iteration; beyond it they are merged by an aggregate.
+DRIVER_MERGE_MAX_PARTITIONS = 64
 
 
 @dataclass
@@ -106,6 +113,32 @@ def _kmeans_pp(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarr
     return np.array(centers, dtype=float)
 
 
+def _merge_partials(pts: DataFrame, fn, total_centers: int, dims: int, parts: int):
+    """Run one assignment pass and return counts, SSE and sums per centre."""
+    partial = pts.mapInPandas(fn, "center long, n long, sse double, sums array<double>")
+    if parts <= DRIVER_MERGE_MAX_PARTITIONS:
+        rows = partial.collect()
+    else:
+        rows = (
+            partial.groupBy("center")
+            .agg(
+                F.sum("n").alias("n"),
+                F.sum("sse").alias("sse"),
+                F.array(*[F.sum(F.col("sums")[j]) for j in range(dims)]).alias("sums"),
+            )
+            .collect()
+        )
+    n_c = np.zeros(total_centers)
+    sse_c = np.zeros(total_centers)
+    sums_c = np.zeros((total_centers, dims))
+    for row in rows:
+        c = row["center"]
+        n_c[c] += row["n"]
+        sse_c[c] += row["sse"]
+        sums_c[c] += np.asarray(row["sums"], dtype=float)
+    return n_c, sse_c, sums_c
+
+
 def feature_points(df: DataFrame, id_col: str, features: Sequence[str]) -> DataFrame:
     """(id, features array<double>) with nulls as 0."""
     return df.select(
@@ -127,9 +160,11 @@ def fit_many(
     of squares). ``points`` has ``id_col`` and an array column ``features``.
     k values not below the number of points are skipped."""
     ship_by_value(__name__)
-    pts = points.select(id_col, "features").persist(StorageLevel.MEMORY_AND_DISK)
+    n = points.count()
+    parts = max(1, -(-n // POINTS_PER_PARTITION))
+    pts = points.select(id_col, "features").repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = pts.count()
+        pts.count()
         ks = [int(k) for k in ks if 0 < k < n]
         if not ks:
             raise ValueError("no k below the number of points")
@@ -157,23 +192,7 @@ def fit_many(
             offsets = np.concatenate([[0], np.cumsum(run_k)[:-1]])
             centers = np.concatenate([run[2] for run in live])
             fn = _partial_sums(centers, offsets, run_k, dims)
-            partial = pts.mapInPandas(fn, "center long, n long, sse double, sums array<double>")
-            agg = (
-                partial.groupBy("center")
-                .agg(
-                    F.sum("n").alias("n"),
-                    F.sum("sse").alias("sse"),
-                    F.array(*[F.sum(F.col("sums")[j]) for j in range(dims)]).alias("sums"),
-                )
-                .collect()
-            )
-            n_c = np.zeros(len(centers))
-            sse_c = np.zeros(len(centers))
-            sums_c = np.zeros((len(centers), dims))
-            for row in agg:
-                n_c[row["center"]] = row["n"]
-                sse_c[row["center"]] = row["sse"]
-                sums_c[row["center"]] = row["sums"]
+            n_c, sse_c, sums_c = _merge_partials(pts, fn, len(centers), dims, parts)
             for i, run in enumerate(live):
                 sl = slice(offsets[i], offsets[i] + run_k[i])
                 old = run[2]
@@ -192,17 +211,7 @@ def fit_many(
         offsets = np.concatenate([[0], np.cumsum(run_k)[:-1]])
         centers = np.concatenate([run[2] for run in runs])
         fn = _partial_sums(centers, offsets, run_k, dims)
-        final = (
-            pts.mapInPandas(fn, "center long, n long, sse double, sums array<double>")
-            .groupBy("center")
-            .agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"))
-            .collect()
-        )
-        n_c = np.zeros(len(centers))
-        sse_c = np.zeros(len(centers))
-        for row in final:
-            n_c[row["center"]] = row["n"]
-            sse_c[row["center"]] = row["sse"]
+        n_c, sse_c, _ = _merge_partials(pts, fn, len(centers), dims, parts)
         best: dict[int, KMeansResult] = {}
         best_used: dict[int, bool] = {}
         for i, run in enumerate(runs):

@@ -134,11 +134,13 @@ def point_scores(points: DataFrame, queries: DataFrame | None = None, n_queries:
     queries = points if queries is None else queries
     if n_queries is None:
         n_queries = queries.count()
+    n_points = points.count()
     if n_queries <= BROADCAST_QUERY_ROWS:
         qpdf = queries.toPandas()
-        sums = points.mapInPandas(_sums_against(qpdf), _SUMS_SCHEMA)
+        # Partition count follows the size: one task per ~20k points.
+        parts = max(1, -(-n_points // 20_000))
+        sums = points.repartition(parts).mapInPandas(_sums_against(qpdf), _SUMS_SCHEMA)
         return _scores(sums)
-    n_points = points.count()
     qb = max(1, -(-n_queries // BLOCK_ROWS))
     pb = max(1, -(-n_points // BLOCK_ROWS))
     q_rep = queries.select(
