@@ -233,6 +233,35 @@ def fit_many(
         pts.unpersist()
 
 
+def _assign_many(center_sets: list, id_col: str):
+    """Worker: nearest-centre label of each point under several centre sets."""
+
+    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.stack(pdf["features"].to_numpy()).astype(float)
+            x2 = (x**2).sum(axis=1)[:, None]
+            labels = []
+            for c in center_sets:
+                d2 = x2 - 2.0 * x @ c.T + (c**2).sum(axis=1)[None, :]
+                labels.append(d2.argmin(axis=1))
+            lab = np.stack(labels, axis=1).astype(np.int32)
+            yield pd.DataFrame({id_col: pdf[id_col].to_numpy(), "features": pdf["features"], "labels": list(lab)})
+
+    return fn
+
+
+def assign_many(points: DataFrame, center_sets: list, id_col: str = "id") -> DataFrame:
+    """(id, features, labels): one label per centre set, in one pass."""
+    ship_by_value(__name__)
+    sets = [np.asarray(c, dtype=float) for c in center_sets]
+    id_type = points.schema[id_col].dataType.simpleString()
+    return points.select(id_col, "features").mapInPandas(
+        _assign_many(sets, id_col), f"{id_col} {id_type}, features array<double>, labels array<int>"
+    )
+
+
 def canonical_order(centers: np.ndarray) -> np.ndarray:
     """Renumber clusters by their centres (first feature descending, then
     the next ones), so labels do not depend on the seeding order."""

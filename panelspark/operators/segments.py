@@ -57,22 +57,30 @@ def choose_k(
     try:
         n = points.count()
         fits = kmeans.fit_many(points, ks, restarts=restarts, seed=seed, id_col="entity_id")
-        best = None
-        for k in sorted(fits):
-            centers = kmeans.canonical_order(fits[k].centers)
-            labels = kmeans.assign(points, centers, "entity_id")
-            lp = labels.join(points, "entity_id").select(
-                F.col("entity_id").cast("long").alias("id"), "cluster", "features"
+        order = sorted(fits)
+        centers = {k: kmeans.canonical_order(fits[k].centers) for k in order}
+        scores: dict[int, float] = {}
+        if n <= silhouette.BROADCAST_QUERY_ROWS:
+            labelled = kmeans.assign_many(points, [centers[k] for k in order], "entity_id")
+            means = silhouette.mean_silhouettes(
+                labelled.select(F.col("entity_id").cast("long").alias("id"), "features", "labels"), len(order)
             )
-            if n <= EXACT_SILHOUETTE_MAX_POINTS:
-                s = silhouette.silhouette_exact(lp).first()
-                score = None if s is None else s["silhouette"]
-            else:
-                s = silhouette.silhouette_estimate(lp).first()
-                score = None if s is None else s["silhouette_estimate"]
-            score = -1.0 if score is None else float(score)
-            if best is None or score > best[1]:
-                best = (k, score, centers)
+            scores = {k: means.get(i, -1.0) for i, k in enumerate(order)}
+        else:
+            for k in order:
+                labels = kmeans.assign(points, centers[k], "entity_id")
+                lp = labels.join(points, "entity_id").select(
+                    F.col("entity_id").cast("long").alias("id"), "cluster", "features"
+                )
+                if n <= EXACT_SILHOUETTE_MAX_POINTS:
+                    row = silhouette.silhouette_exact(lp).first()
+                    scores[k] = -1.0 if row is None else float(row["silhouette"])
+                else:
+                    row = silhouette.silhouette_estimate(lp).first()
+                    scores[k] = -1.0 if row is None else float(row["silhouette_estimate"])
+        # Best silhouette; the smaller k wins ties.
+        k = max(order, key=lambda kk: (scores[kk], -kk))
+        best = (k, scores[k], centers[k])
         k, score, centers = best
         labels = kmeans.assign(points, centers, "entity_id").select("entity_id", "cluster")
         return Segmentation(rows=rows.join(labels, "entity_id"), k=k, silhouette=score)

@@ -178,3 +178,77 @@ def silhouette_estimate(points: DataFrame, sample_rows: int = ESTIMATE_SAMPLE_RO
     scores = point_scores(points, queries, n_queries=min(n, sample_rows))
     out = scores.agg(F.avg("silhouette").alias("silhouette_estimate")).withColumn("points", F.lit(n).cast("bigint"))
     return out.where(F.lit(n_clusters >= 2))
+
+
+def _multi_sums_against(queries: pd.DataFrame, n_sets: int):
+    """Worker: like ``_sums_against`` for several labellings at once; each
+    distance block is computed once and summed under every labelling."""
+    qx = np.stack(queries["features"].to_numpy()).astype(float)
+    qid = queries["id"].to_numpy().astype(np.int64)
+    ql = np.stack(queries["labels"].to_numpy()).astype(np.int64)
+
+    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        max_c = int(ql.max()) + 1 if len(ql) else 1
+        sums = np.zeros((len(qx), n_sets, max_c))
+        counts = np.zeros((n_sets, max_c), dtype=np.int64)
+        step = max(1, _CHUNK_ENTRIES // max(1, len(qx) * max(1, qx.shape[1])))
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.stack(pdf["features"].to_numpy()).astype(float)
+            lab = np.stack(pdf["labels"].to_numpy()).astype(np.int64)
+            for i in range(0, len(x), step):
+                xc, lc = x[i : i + step], lab[i : i + step]
+                d = np.sqrt(((qx[:, None, :] - xc[None, :, :]) ** 2).sum(axis=2))
+                for s in range(n_sets):
+                    for c in np.unique(lc[:, s]):
+                        mask = lc[:, s] == c
+                        sums[:, s, c] += d[:, mask].sum(axis=1)
+                        counts[s, c] += int(mask.sum())
+        rows = []
+        for s in range(n_sets):
+            for c in np.nonzero(counts[s])[0]:
+                rows.append(pd.DataFrame({
+                    "set": np.full(len(qid), s, dtype=np.int32), "qid": qid,
+                    "qcluster": ql[:, s].astype(np.int32), "cluster": np.full(len(qid), c, dtype=np.int32),
+                    "dist_sum": sums[:, s, c], "n": np.full(len(qid), counts[s, c], dtype=np.int64),
+                }))
+        if rows:
+            yield pd.concat(rows, ignore_index=True)
+
+    return fn
+
+
+def mean_silhouettes(points: DataFrame, n_sets: int) -> dict[int, float]:
+    """Exact mean silhouette of each of ``n_sets`` labellings in one pass.
+
+    ``points`` has id, features and ``labels`` (one label per labelling);
+    the points are broadcast as queries, so their number must be at most
+    ``BROADCAST_QUERY_ROWS``."""
+    ship_by_value(__name__)
+    n = points.count()
+    if n > BROADCAST_QUERY_ROWS:
+        raise ValueError("too many points to broadcast; score one labelling at a time")
+    qpdf = points.select("id", "features", "labels").toPandas()
+    parts = max(1, -(-n // 20_000))
+    sums = points.repartition(parts).mapInPandas(
+        _multi_sums_against(qpdf, n_sets),
+        "set int, qid long, qcluster int, cluster int, dist_sum double, n long",
+    )
+    per = sums.groupBy("set", "qid", "qcluster", "cluster").agg(F.sum("dist_sum").alias("s"), F.sum("n").alias("n"))
+    own = F.col("cluster") == F.col("qcluster")
+    agg = per.groupBy("set", "qid").agg(
+        F.max(F.when(own, F.col("s"))).alias("own_sum"),
+        F.max(F.when(own, F.col("n"))).alias("own_n"),
+        F.min(F.when(~own, F.col("s") / F.col("n"))).alias("b"),
+    )
+    a = F.col("own_sum") / (F.col("own_n") - F.lit(1))
+    b = F.col("b")
+    denom = F.greatest(a, b)
+    s = (
+        F.when((F.col("own_n") <= 1) | b.isNull(), F.lit(0.0))
+        .when(denom == F.lit(0.0), F.lit(0.0))
+        .otherwise((b - a) / denom)
+    )
+    means = agg.groupBy("set").agg(F.avg(s).alias("m")).collect()
+    return {int(r["set"]): float(r["m"]) for r in means}
