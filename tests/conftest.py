@@ -36,11 +36,13 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
     )
-    existing = SparkSession.getActiveSession()
-    if existing is None:
-        # A fresh scratch folder stands in for the cluster's shared folder.
-        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="panelspark-ckpt-"))
     session = builder.getOrCreate()
+    if not session.conf.get("spark.checkpoint.dir", None):
+        # No shared folder configured: a fresh scratch folder stands in for it.
+        session.stop()
+        session = builder.config(
+            "spark.checkpoint.dir", tempfile.mkdtemp(prefix="panelspark-ckpt-")
+        ).getOrCreate()
     yield session
 
 

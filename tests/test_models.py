@@ -151,3 +151,16 @@ def test_forecast_ignores_test_targets(spark):
     assert [r.predicted for r in a] == [r.predicted for r in b]
     lo, hi = train.agg(F.min("target"), F.max("target")).first()
     assert all(lo <= r.predicted <= hi for r in a)
+
+
+def test_one_pass_silhouettes_equal_separate_ones(spark):
+    rng = np.random.default_rng(23)
+    rows = []
+    for i in range(240):
+        x = rng.normal(size=2).tolist()
+        rows.append((i, x, [i % 2, i % 3, int(x[0] > 0) + 2 * int(x[1] > 0)]))
+    df = spark.createDataFrame(rows, "id long, features array<double>, labels array<int>")
+    means = silhouette.mean_silhouettes(df, 3)
+    for s in range(3):
+        one = df.select("id", F.col("labels")[s].alias("cluster"), "features")
+        assert means[s] == pytest.approx(silhouette.silhouette_exact(one).first().silhouette, abs=1e-9)
