@@ -262,6 +262,30 @@ def assign_many(points: DataFrame, center_sets: list, id_col: str = "id") -> Dat
     )
 
 
+def refine(points: DataFrame, centers: np.ndarray, max_iter: int = 100) -> np.ndarray:
+    """Lloyd steps on one set of centres until they stop moving, so every
+    centre is the mean of the points nearest to it (a fixed point)."""
+    ship_by_value(__name__)
+    centers = np.asarray(centers, dtype=float)
+    k, dims = centers.shape
+    n = points.count()
+    parts = max(1, -(-n // POINTS_PER_PARTITION))
+    pts = points.select("features").repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for _ in range(max_iter):
+            fn = _partial_sums(centers, np.array([0]), np.array([k]), dims)
+            n_c, _, sums_c = _merge_partials(pts, fn, k, dims, parts)
+            new = centers.copy()
+            nonempty = n_c > 0
+            new[nonempty] = sums_c[nonempty] / n_c[nonempty][:, None]
+            if np.array_equal(new, centers):
+                break
+            centers = new
+        return centers
+    finally:
+        pts.unpersist()
+
+
 def canonical_order(centers: np.ndarray) -> np.ndarray:
     """Renumber clusters by their centres (first feature descending, then
     the next ones), so labels do not depend on the seeding order."""

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions import r0, r2, r4, safe_divide
-from panelspark.operators.panel import PANEL_COLUMNS
+from panelspark.operators.panel import PANEL_COLUMNS, filter_years
 
 # Months with a seasonal weight other than 1.0: January-February pay 0.96 of
 # an average month and November-December 1.05. The weights add up to 12.02
@@ -123,7 +123,7 @@ def monthly_operations(panel: DataFrame, start_year: int = MONTHLY_START_YEAR) -
 
     Growth must already be on the panel: filtering years first would change
     the rows growth compares."""
-    months = expand_months(panel.where(F.col("year") >= F.lit(start_year)))
+    months = expand_months(filter_years(panel, start=start_year))
     step1 = months.select("*", season_weight(F.col("month")).alias("season_weight"))
     step2 = step1.select(
         "*",

@@ -241,3 +241,33 @@ def latest_year_rows(panel: DataFrame) -> DataFrame:
     plan stays lazy and the tiny side is broadcast."""
     latest = panel.agg(F.max("year").alias("year"))
     return panel.join(F.broadcast(latest), "year", "left_semi")
+
+
+def normalize_schema(df: DataFrame, renames: Mapping[str, str], types: Mapping[str, str]) -> DataFrame:
+    """Rename source columns and cast them in one projection.
+
+    ``renames`` maps source to target names; ``types`` maps target names to
+    Spark SQL types. Casts are ``try_cast``, so a malformed value becomes
+    null instead of failing the job; unlisted columns are dropped."""
+    cols = []
+    for src, dst in renames.items():
+        c = F.col(src)
+        if dst in types:
+            c = c.try_cast(types[dst])
+        cols.append(c.alias(dst))
+    return df.select(*cols)
+
+
+def filter_category(df: DataFrame, category: str = MAIN_CATEGORY) -> DataFrame:
+    """Rows of one programme, by exact string match (case and spaces count)."""
+    return df.where(F.col("category") == F.lit(category))
+
+
+def filter_years(df: DataFrame, start: int | None = None, end: int | None = None) -> DataFrame:
+    """Rows with start <= year <= end (either bound optional)."""
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col("year") >= F.lit(int(start)))
+    if end is not None:
+        cond = cond & (F.col("year") <= F.lit(int(end)))
+    return df.where(cond)

@@ -27,12 +27,16 @@ class Segmentation:
     silhouette: float
 
 
+def attach_profile(latest: DataFrame, profile: DataFrame) -> DataFrame:
+    """Left join of latest-year rows to the per-entity withdrawal profile;
+    entities without monthly rows keep null profile columns."""
+    return latest.join(profile.select("entity_id", "avg_withdrawal_pct", "avg_gap"), "entity_id", "left")
+
+
 def segment_inputs(panel: DataFrame, profile: DataFrame) -> DataFrame:
-    """Latest-year panel rows left-joined to each entity's withdrawal
-    profile (avg_withdrawal_pct, avg_gap), features zero-filled."""
-    latest = latest_year_rows(panel)
-    joined = latest.join(profile.select("entity_id", "avg_withdrawal_pct", "avg_gap"), "entity_id", "left")
-    return fill_zero(joined, SEGMENT_FEATURES)
+    """Latest-year panel rows with each entity's withdrawal profile
+    (avg_withdrawal_pct, avg_gap), features zero-filled."""
+    return fill_zero(attach_profile(latest_year_rows(panel), profile), SEGMENT_FEATURES)
 
 
 def standardized_points(rows: DataFrame, features: Sequence[str] = SEGMENT_FEATURES) -> DataFrame:

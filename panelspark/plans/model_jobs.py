@@ -117,7 +117,8 @@ def kmeans_fit_k(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     z = segment_features_standardized(spark, data_dir)
     points = kmeans.feature_points(z, "entity_id", [c for c in z.columns if c.startswith("z_")])
     fit = kmeans.fit_many(points, [k], restarts=20, seed=42, id_col="entity_id")[k]
-    return kmeans.assign(points, kmeans.canonical_order(fit.centers), "entity_id")
+    centers = kmeans.canonical_order(kmeans.refine(points, fit.centers))
+    return kmeans.assign(points, centers, "entity_id")
 
 
 def _mod3_points(spark: SparkSession, data_dir: str) -> DataFrame:

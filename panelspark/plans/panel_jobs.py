@@ -4,7 +4,6 @@ layer, from the raw indicator feed."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelspark.operators import monthly as monthly_ops
 from panelspark.operators import panel as panel_ops

@@ -5,7 +5,6 @@ scan instead of silently changing column types downstream.
 """
 
 from pyspark.sql.types import (
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -74,5 +73,4 @@ __all__ = [
     "INDICATOR_CATALOG",
     "PAYMENT_BATCHES",
     "WITHDRAWAL_SETTLEMENTS",
-    "BooleanType",
 ]

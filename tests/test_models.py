@@ -164,3 +164,19 @@ def test_one_pass_silhouettes_equal_separate_ones(spark):
     for s in range(3):
         one = df.select("id", F.col("labels")[s].alias("cluster"), "features")
         assert means[s] == pytest.approx(silhouette.silhouette_exact(one).first().silhouette, abs=1e-9)
+
+
+def test_kmeans_fit_k_distance_is_to_the_cluster_mean(spark, sf001):
+    from panelspark.plans import model_jobs
+
+    out = model_jobs.kmeans_fit_k(spark, sf001, k=3)
+    z = model_jobs.segment_features_standardized(spark, sf001)
+    zc = [c for c in z.columns if c.startswith("z_")]
+    pdf = out.join(z, "entity_id").toPandas()
+    assert set(pdf["cluster"]) == {0, 1, 2}
+    means = pdf.groupby("cluster")[zc].mean()
+    for _, row in pdf.iterrows():
+        x = row[zc].to_numpy(dtype=float)
+        d = np.sqrt(((means.to_numpy() - x) ** 2).sum(axis=1))
+        assert d[int(row["cluster"])] == pytest.approx(row["distance"], abs=1e-9)
+        assert d[int(row["cluster"])] <= d.min() + 1e-9

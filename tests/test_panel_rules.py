@@ -138,3 +138,24 @@ def test_all_null_year_totals_zero(spark):
 def test_empty_panel_gives_no_summary(spark):
     empty = spark.createDataFrame([], panel_ops.build_panel(spark.createDataFrame([], INDICATOR_FEED)).schema)
     assert reports.panel_summary(empty, monthly_ops.monthly_operations(empty)).count() == 0
+
+
+def test_normalize_schema_renames_and_try_casts(spark):
+    df = spark.createDataFrame([("7", "2020", "1.5"), ("x", "2021", "bad")], "co string, ano string, valor string")
+    out = panel_ops.normalize_schema(df, {"co": "entity_id", "ano": "year", "valor": "value"},
+                                     {"entity_id": "bigint", "year": "int", "value": "double"})
+    assert [tuple(r) for r in out.orderBy("year").collect()] == [(7, 2020, 1.5), (None, 2021, None)]
+
+
+def test_entity_without_monthly_rows_keeps_zero_profile(spark):
+    from panelspark.operators import segments as seg
+
+    panel = spark.createDataFrame(
+        [(1, "A", 2023, 10.0, 1.0, 1.0, 0.0, 0.0), (2, "B", 2023, 20.0, 2.0, 1.0, 0.0, 0.0)],
+        "entity_id long, entity_name string, year int, amount double, recipients double, avg_benefit double, "
+        "amount_growth_pct double, recipients_growth_pct double",
+    )
+    profile = spark.createDataFrame([(1, 97.0, 3.0)], "entity_id long, avg_withdrawal_pct double, avg_gap double")
+    rows = {r.entity_id: r for r in seg.segment_inputs(panel, profile).collect()}
+    assert (rows[2].avg_withdrawal_pct, rows[2].avg_gap) == (0.0, 0.0)
+    assert rows[1].avg_withdrawal_pct == 97.0
