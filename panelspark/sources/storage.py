@@ -36,8 +36,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession, data_dir: str) -> str:
+    """``<shared>/panelspark/<version>/<hash of data_dir>``: outputs, stream
+    checkpoints and runs of one library version over one input folder, so a
+    new release never resumes from state another version wrote."""
+    from panelspark import __version__
+
     tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{shared_folder(spark)}/panelspark/{tag}"
+    return f"{shared_folder(spark)}/panelspark/{__version__}/{tag}"
 
 
 class Workspace:
