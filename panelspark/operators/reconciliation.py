@@ -278,3 +278,35 @@ def approx_quantiles(df: DataFrame, group: list[str], column: str, probs: list[f
         q.alias("_q"), F.count(F.lit(1)).alias(count_name)
     )
     return agg.select(*group, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)], count_name)
+
+
+def outlet_concentration(distinct_settlements: DataFrame) -> DataFrame:
+    """How concentrated an entity-year's withdrawals are across outlets.
+
+    Per (entity_id, ref_year): outlets used, total withdrawn, the share of
+    the largest outlet in percent and the Herfindahl index of outlet shares
+    (1 when one outlet takes everything). Shares are null when the total is
+    0 or below. Outlet totals are exact decimals; only the shares are
+    doubles."""
+    per_outlet = distinct_settlements.groupBy("entity_id", "ref_year", "outlet_code").agg(
+        F.coalesce(F.sum(money("amount")), _money_zero()).alias("_w")
+    )
+    per_year = per_outlet.groupBy("entity_id", "ref_year").agg(
+        F.count(F.lit(1)).alias("outlets"),
+        F.sum("_w").alias("_t"),
+        F.max("_w").alias("_top"),
+        F.collect_list(F.col("_w").cast("double")).alias("_ws"),
+    )
+    total = F.col("_t").cast("double")
+    positive = total > F.lit(0.0)
+    hhi = F.aggregate(
+        F.col("_ws"), F.lit(0.0), lambda acc, w: acc + (w / total) * (w / total)
+    )
+    return per_year.select(
+        "entity_id",
+        "ref_year",
+        "outlets",
+        total.alias("withdrawn"),
+        F.when(positive, r2(F.col("_top").cast("double") / total * F.lit(100.0))).alias("top_outlet_share_pct"),
+        F.when(positive, r4(hhi)).alias("hhi"),
+    )

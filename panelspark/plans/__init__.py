@@ -1,7 +1,7 @@
 """Jobs: one function per table or report, each taking ``(spark, data_dir)``.
 
 ``data_dir`` is the folder holding the raw tables as ``<name>.parquet``.
-Jobs that the contract of the table requires to write do so into the
+Jobs whose output is a maintained table or record write it into the
 workspace under the session's shared checkpoint folder (see
 ``panelspark.sources.storage``) and return the written table.
 

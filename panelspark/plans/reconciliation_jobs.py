@@ -271,6 +271,29 @@ HAVING count(*) > 0
 """
 
 
+def outlet_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Concentration of each entity-year's withdrawals across outlets."""
+    return rec.outlet_concentration(distinct_settlements(spark, data_dir))
+
+
+OUTLET_CONCENTRATION_SQL = f"""
+SELECT entity_id, ref_year, outlets, t::DOUBLE AS withdrawn,
+       CASE WHEN t > 0 THEN {q.r('top::DOUBLE / t::DOUBLE * 100.0::DOUBLE', 2)} END AS top_outlet_share_pct,
+       CASE WHEN t > 0 THEN {q.r('hhi', 4)} END AS hhi
+FROM (
+  SELECT entity_id, ref_year, count(*) AS outlets, sum(w) AS t, max(w) AS top,
+         sum((w::DOUBLE / tt::DOUBLE) * (w::DOUBLE / tt::DOUBLE)) AS hhi
+  FROM (
+    SELECT *, sum(w) OVER (PARTITION BY entity_id, ref_year) AS tt
+    FROM (SELECT entity_id, ref_year, outlet_code,
+                 coalesce(sum(amount::DECIMAL(20,2)), 0::DECIMAL(20,2)) AS w
+          FROM {q.DISTINCT_SETTLEMENTS_SQL} GROUP BY entity_id, ref_year, outlet_code)
+  )
+  GROUP BY entity_id, ref_year
+)
+"""
+
+
 def withdrawal_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 1%, 3% and median withdrawal rate per year."""
     return rec.approx_quantiles(

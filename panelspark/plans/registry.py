@@ -55,6 +55,7 @@ def jobs() -> dict[str, Job]:
         "payment_seasonality": reconciliation_jobs.payment_seasonality,
         "reconciliation_entity_profile": reconciliation_jobs.reconciliation_entity_profile,
         "reconciliation_summary": reconciliation_jobs.reconciliation_summary,
+        "outlet_concentration": reconciliation_jobs.outlet_concentration,
         "withdrawal_rate_quantiles": reconciliation_jobs.withdrawal_rate_quantiles,
         "settlement_amount_quantiles": reconciliation_jobs.settlement_amount_quantiles,
         "forecast_features": model_jobs.forecast_features,
@@ -129,6 +130,7 @@ def reference_sql() -> dict[str, str]:
         "reconciliation_entity_profile": reconciliation_jobs.RECONCILIATION_ENTITY_PROFILE_SQL,
         "reconciliation_summary": reconciliation_jobs.RECONCILIATION_SUMMARY_SQL,
         "forecast_features": model_jobs.FORECAST_FEATURES_SQL,
+        "outlet_concentration": reconciliation_jobs.OUTLET_CONCENTRATION_SQL,
         "feed_stream_latest": feed_jobs.FEED_LATEST_VALUES_SQL,
         "panel_incremental_merge": panel_jobs.ANNUAL_PANEL_SQL,
         "settlements_stream_monthly": reconciliation_jobs.SETTLEMENTS_MONTHLY_SQL,
