@@ -17,7 +17,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from panelspark.functions import parse_plain_decimal, r2, safe_divide, utc_date
-from panelspark.operators.common import bounded_broadcast
+from panelspark.operators.common import bounded_broadcast, ship_by_value
 
 RAW_COLUMNS = [
     "line_id",
@@ -154,6 +154,7 @@ def shared_names(feed: DataFrame) -> DataFrame:
 
     Names are first reduced to distinct (entity_id, entity_name) pairs, so the
     Python normalisation runs once per spelling, not once per feed line."""
+    ship_by_value(__name__)
     spellings = (
         feed.select("entity_id", "entity_name")
         .where(F.col("entity_id").isNotNull() & F.col("entity_name").isNotNull())
