@@ -141,6 +141,20 @@ def score_quality(documents: DataFrame, network: Network) -> DataFrame:
 GOOD_FROM = 0.3
 
 
+def keep_good(documents: DataFrame, network: Network, good_from: float = GOOD_FROM) -> DataFrame:
+    """The rows of ``documents`` whose ``text`` scores at least ``good_from``,
+    with all their columns."""
+    text = documents.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, len(batch), 2_000):
+                part = batch.slice(begin, 2_000)
+                yield part.filter(pa.array(network.score(features(part.column(text))) >= good_from))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Every fifth document, by a hash of its id, is kept for testing."""
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0

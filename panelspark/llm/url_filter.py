@@ -101,9 +101,12 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"), rules)
 
 
-# Verdicts of CRAWL_RULES, as a table ``rules``, for every row of ``pages``.
+# Verdicts of the crawl's standing rules for every row of ``pages``.
 PAGE_VERDICTS_SQL = r"""
-WITH u AS (
+WITH rules(host, prefix, verdict) AS (
+  VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
+         ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
+), u AS (
   SELECT page_id,
          lower(coalesce(regexp_extract(url, '^.*?://([^/?#]*)', 1, 's'), '')) AS host,
          coalesce(regexp_extract(url, '^.*?://[^/?#]*([^?#]*)', 1, 's'), '') AS path
