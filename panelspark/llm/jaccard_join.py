@@ -20,6 +20,7 @@ Identical sets are merged before, so exact copies cost nothing further.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -40,6 +41,8 @@ FREQUENT_IN_TASK = 8
 BUFFER_SHINGLES = 4_000_000
 # Sets compared with each other at once.
 BLOCK_SETS = 512
+# Size classes between two sets that can just link.
+SIZE_STEPS = 4
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
@@ -61,8 +64,10 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, shingle_words
     key = ["n_shingles", "key_a", "key_b"]
     sets = prefixes.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("set_id"))
     first = F.min_by("entries", "doc_id").alias("entries")
+    # Linked sets are at most SIZE_STEPS size classes apart.
+    size_class = F.floor(F.log("n_shingles") * (SIZE_STEPS / math.log(100 / percent))).cast("int").alias("size_class")
     entries = prefixes.where("n_shingles > 3").groupBy(*key).agg(F.min("doc_id").alias("set_id"), first)
-    lists = stored(_lists(entries.select("set_id", F.explode("entries").alias("entry"))), "lists")
+    lists = stored(_lists(entries.select("set_id", size_class, F.explode("entries").alias("entry"))), "lists")
     links = _links(documents, lists, percent, shingle_words)
     groups = connected_components(links)
     of_set = sets.join(groups, sets.set_id == groups.node, "left").select(*key, F.coalesce("component", "set_id").alias("component_id"))
@@ -148,9 +153,15 @@ def _prefixes(by_rank: np.ndarray, percent: int, shingle_words: int) -> Callable
 
 def _lists(entries: DataFrame) -> DataFrame:
     """``head, set_id``: the sets that share an index entry, listed under the
-    smallest of them; a head is a member of its own list."""
-    heads = entries.groupBy("entry").agg(F.min("set_id").alias("head"), F.max("set_id").alias("last")).where("head < last")
-    return entries.join(heads.select("entry", "head"), "entry").select("head", "set_id").distinct()
+    smallest of them; a head is a member of its own list. Sets are left out
+    where no other one of the list has a similar size."""
+    shared = entries.groupBy("entry").agg(F.min("set_id").alias("head"), F.max("set_id").alias("last")).where("head < last")
+    heads = bounded_broadcast(stored(shared.select("entry", "head"), "heads"))
+    lists = stored(entries.join(heads, "entry").select("head", "set_id", "size_class").distinct(), "all-lists")
+    reach = F.sequence(F.col("size_class") - SIZE_STEPS, F.col("size_class") + SIZE_STEPS)
+    sizes = lists.groupBy("head", "size_class").agg(F.count("*").alias("n")).select("head", F.explode(reach).alias("size_class"), "n")
+    in_company = sizes.groupBy("head", "size_class").agg(F.sum("n").alias("n")).where("n > 1").drop("n")
+    return lists.join(in_company, ["head", "size_class"], "left_semi").select("head", "set_id")
 
 
 def _links(documents: DataFrame, lists: DataFrame, percent: int, shingle_words: int) -> DataFrame:
@@ -171,12 +182,12 @@ def _links(documents: DataFrame, lists: DataFrame, percent: int, shingle_words:
     part = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
     meetings = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.struct(F.least(i, "part").alias("low"), F.greatest(i, "part").alias("high")))
     placed = lists.join(parts, "head").withColumn("part", part).select("head", "set_id", "part", F.explode(meetings).alias("block"))
-    placed = placed.select("set_id", "head", "part", "block.low", "block.high")
+    placed = bounded_broadcast(placed.select("set_id", "head", "block.low", "block.high"))
 
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(spanning_links(rows["set_id"].to_numpy(), rows["shingles"].tolist(), percent), columns=["a", "b"])
 
-    return placed.join(members, "set_id").groupBy("head", "low", "high").applyInPandas(compare, "a bigint, b bigint")
+    return members.join(placed, "set_id").groupBy("head", "low", "high").applyInPandas(compare, "a bigint, b bigint")
 
 
 def spanning_links(ids: np.ndarray, shingles: list[bytes], percent: int) -> np.ndarray:
