@@ -41,6 +41,8 @@ FREQUENT_IN_TASK = 8
 BUFFER_SHINGLES = 4_000_000
 # Sets compared with each other at once.
 BLOCK_SETS = 512
+# Shared index entries that may be sent to every executor, 16 bytes each.
+HEAD_ROWS = 2_000_000
 # Size classes between two sets that can just link.
 SIZE_STEPS = 4
 
@@ -156,7 +158,7 @@ def _lists(entries: DataFrame) -> DataFrame:
     smallest of them; a head is a member of its own list. Sets are left out
     where no other one of the list has a similar size."""
     shared = entries.groupBy("entry").agg(F.min("set_id").alias("head"), F.max("set_id").alias("last")).where("head < last")
-    heads = bounded_broadcast(stored(shared.select("entry", "head"), "heads"))
+    heads = bounded_broadcast(stored(shared.select("entry", "head"), "heads"), max_rows=HEAD_ROWS)
     lists = stored(entries.join(heads, "entry").select("head", "set_id", "size_class").distinct(), "all-lists")
     reach = F.sequence(F.col("size_class") - SIZE_STEPS, F.col("size_class") + SIZE_STEPS)
     sizes = lists.groupBy("head", "size_class").agg(F.count("*").alias("n")).select("head", F.explode(reach).alias("size_class"), "n")
