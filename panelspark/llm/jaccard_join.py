@@ -28,6 +28,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from panelspark.llm.components import connected_components
 from panelspark.llm.scratch import stored
@@ -41,6 +42,8 @@ FREQUENT_IN_TASK = 8
 BUFFER_SHINGLES = 4_000_000
 # Sets compared with each other at once.
 BLOCK_SETS = 512
+# Every so many shingles are compared first.
+SAMPLED_PART = 4
 # Shared index entries that may be sent to every executor, 16 bytes each.
 HEAD_ROWS = 2_000_000
 # Size classes between two sets that can just link.
@@ -167,44 +170,54 @@ def _lists(entries: DataFrame) -> DataFrame:
 
 
 def _links(documents: DataFrame, lists: DataFrame, percent: int, shingle_words: int) -> DataFrame:
-    """Links that connect all similar sets of each list.
+    """Links that connect all similar sets of each list. Most sets of a list
+    share only a passage; a part of each set is enough to rule them out."""
 
-    A list is cut into parts of ``BLOCK_SETS`` sets, and every two parts meet
-    in one task, so no task holds more than two parts whatever the length."""
+    def likely(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"head": key[0], "set_id": possible_members(rows, percent)})
+
+    def link(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(spanning_links(rows, percent), columns=["a", "b"])
+
+    left = _meetings(documents, lists, shingle_words, SAMPLED_PART).applyInPandas(likely, "head bigint, set_id bigint")
+    left = stored(left.distinct(), "likely-lists")
+    return _meetings(documents, left, shingle_words, 1).applyInPandas(link, "a bigint, b bigint")
+
+
+def _meetings(documents: DataFrame, lists: DataFrame, shingle_words: int, part_of_set: int) -> GroupedData:
+    """``set_id, n_shingles, shingles`` of the sets that meet in one task, with
+    every ``part_of_set``-th shingle by hash. A list is cut into parts of
+    ``BLOCK_SETS`` sets and every two parts meet, so no task holds more than
+    two parts whatever the length."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in words_of(batch.column(1)):
-                found = [x.tobytes() for x in shingle_sets(words, shingle_words)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(words.first, words.rows), pa.array(found, pa.binary())], ["set_id", "shingles"])
+                found = list(shingle_sets(words, shingle_words))
+                part = [x[x % np.uint64(part_of_set) == 0].tobytes() for x in found]
+                ids = batch.column(0).slice(words.first, words.rows)
+                yield pa.RecordBatch.from_arrays([ids, pa.array(list(map(len, found)), pa.int64()), pa.array(part, pa.binary())], ["set_id", "n_shingles", "shingles"])
 
     wanted = bounded_broadcast(lists.select(F.col("set_id").alias("doc_id")).distinct())
-    members = documents.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "set_id bigint, shingles binary")
+    members = documents.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "set_id bigint, n_shingles bigint, shingles binary")
     parts = lists.groupBy("head").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
-    meetings = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.struct(F.least(i, "part").alias("low"), F.greatest(i, "part").alias("high")))
-    placed = lists.join(parts, "head").withColumn("part", part).select("head", "set_id", "part", F.explode(meetings).alias("block"))
+    blocks = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.struct(F.least(i, "part").alias("low"), F.greatest(i, "part").alias("high")))
+    placed = lists.join(parts, "head").withColumn("part", part).select("head", "set_id", F.explode(blocks).alias("block"))
     placed = bounded_broadcast(placed.select("set_id", "head", "block.low", "block.high"))
+    return members.join(placed, "set_id").groupBy("head", "low", "high")
 
-    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(spanning_links(rows["set_id"].to_numpy(), rows["shingles"].tolist(), percent), columns=["a", "b"])
 
-    return members.join(placed, "set_id").groupBy("head", "low", "high").applyInPandas(compare, "a bigint, b bigint")
-
-
-def spanning_links(ids: np.ndarray, shingles: list[bytes], percent: int) -> np.ndarray:
-    """For each set the smallest id that it reaches by links within this
-    block, as rows ``(id, smallest id)`` without those that reach none."""
-    order = np.argsort(ids, kind="stable")
-    ids, sets = ids[order], [np.frombuffer(shingles[i], np.uint64) for i in order]
+def common_members(sets: list[np.ndarray]) -> np.ndarray:
+    """How many members every two of the ``sets`` share."""
     sizes = np.array([len(x) for x in sets])
     _, token, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     row, shared = np.repeat(np.arange(len(sets)), sizes), times[token] > 1
     column = np.cumsum(times > 1) - 1
-    common = np.zeros((len(sets), len(sets)), np.float32)
     row, token = row[shared], column[token[shared]]
     by_token = np.argsort(token, kind="stable")
     row, token = row[by_token], token[by_token]
+    common = np.zeros((len(sets), len(sets)), np.float32)
     tokens = int(token[-1]) + 1 if len(token) else 0
     step = max(1, min(tokens, 8_000_000 // len(sets)))
     for begin in range(0, tokens, step):
@@ -213,15 +226,37 @@ def spanning_links(ids: np.ndarray, shingles: list[bytes], percent: int) -> np.n
         has[row[a:b], token[a:b] - begin] = 1
         common += has @ has.T
     common = np.rint(common).astype(np.int64)
+    np.fill_diagonal(common, sizes)
+    return common
+
+
+def possible_members(rows: pd.DataFrame, percent: int) -> np.ndarray:
+    """Ids of the sets that may link with another one, judged by parts of
+    them. Two sets of a similarity t differ in (1 - t) / (1 + t) of the sum of
+    their sizes; where their parts alone differ more, they cannot link."""
+    common = common_members([np.frombuffer(x, np.uint64) for x in rows["shingles"]])
+    part, size = np.diag(common), rows["n_shingles"].to_numpy()
+    differ = part[:, None] + part[None, :] - 2 * common
+    possible = (100 + percent) * differ <= (100 - percent) * (size[:, None] + size[None, :])
+    np.fill_diagonal(possible, False)
+    return rows["set_id"].to_numpy()[possible.any(axis=1)]
+
+
+def spanning_links(rows: pd.DataFrame, percent: int) -> np.ndarray:
+    """For each set the smallest id that it reaches by links within this
+    block, as rows ``(id, smallest id)`` without those that reach none."""
+    rows = rows.sort_values("set_id")
+    ids, sizes = rows["set_id"].to_numpy(), rows["n_shingles"].to_numpy()
+    common = common_members([np.frombuffer(x, np.uint64) for x in rows["shingles"]])
     linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-    root = np.arange(len(sets))
+    root = np.arange(len(ids))
     while True:
-        least = np.where(linked, root[None, :], len(sets)).min(axis=1)
-        least = np.minimum(least, root)[np.minimum(least, root)]
+        least = np.minimum(np.where(linked, root[None, :], len(ids)).min(axis=1), root)
+        least = least[least]
         if (least == root).all():
             break
         root = least
-    moved = root != np.arange(len(sets))
+    moved = root != np.arange(len(ids))
     return np.stack([ids[moved], ids[root[moved]]], axis=1)
 
 
