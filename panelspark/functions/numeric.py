@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional '.' part,
 # optional exponent. Comma decimals, 'NaN', '-' and 'n/d' do not match.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Money values carry two decimals; sums are taken in this exact type.
 MONEY_TYPE = "decimal(20,2)"

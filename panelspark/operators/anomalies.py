@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions import r2
@@ -91,3 +91,13 @@ def leaderboard(flagged_of_year: DataFrame, k: int = 20) -> DataFrame:
         F.col("entity_name").asc(),
     ]
     return per.orderBy(*order).limit(int(k))
+
+
+def yearly_leaderboard(flagged: DataFrame, k: int) -> DataFrame:
+    """In each ``ref_year`` the ``k`` entities with the most flagged months;
+    ties by the larger mean gap, then by the smaller ``entity_id``."""
+    entities = flagged.groupBy("ref_year", "entity_id").agg(
+        F.count("*").alias("occurrences"), F.avg("gap").alias("avg_gap"), F.avg("withdrawal_pct").alias("avg_withdrawal_pct")
+    )
+    order = Window.partitionBy("ref_year").orderBy(F.desc("occurrences"), F.desc("avg_gap"), "entity_id")
+    return entities.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

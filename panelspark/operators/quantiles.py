@@ -56,10 +56,12 @@ def exact_quantile(
         if not (below + b_add <= lo_rank and hi_rank < below + b_add + m_new):
             accuracy = max(100, accuracy // 4)
             continue
-        if m_new >= m:  # no progress: all remaining values are tied
-            vals_row = inside.agg(F.min("v"), F.max("v")).first()
-            if vals_row[0] == vals_row[1]:
-                return float(vals_row[0])
+        if m_new >= m:
+            # Ties fill the bracket: few distinct values, so their counts tell the ranks.
+            ties = inside.groupBy("v").count().limit(max_collect + 1).collect()
+            if len(ties) <= max_collect:
+                a, b = (_at_rank(ties, rank - below) for rank in (lo_rank, hi_rank))
+                return a + (b - a) * (pos - lo_rank)
         lo, hi, below, m = new_lo, new_hi, below + b_add, m_new
         cond = F.lit(True)
         if lo != -math.inf:
@@ -70,6 +72,15 @@ def exact_quantile(
     raise RuntimeError("quantile selection did not converge")
 
 
+def _at_rank(ties: list, rank: int) -> float:
+    """The value at ``rank``, counted from 0, among ``(value, count)`` rows."""
+    for value, count in sorted(ties):
+        if rank < count:
+            return float(value)
+        rank -= count
+    raise IndexError("rank beyond the last value")
+
+
 def approx_quantile(df: DataFrame, column: str, q: float, accuracy: int = 10_000) -> float | None:
     """The q-quantile to within a rank error of n / accuracy (one pass)."""
     row = df.where(F.col(column).isNotNull()).agg(F.percentile_approx(column, q, accuracy)).first()

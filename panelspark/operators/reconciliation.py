@@ -25,9 +25,12 @@ def _money_zero():
     return F.lit(0).cast("decimal(20,2)")
 
 
-def dedupe_settlements(settlements: DataFrame) -> DataFrame:
-    """One row per settlement_id; copies are identical."""
-    return settlements.dropDuplicates(["settlement_id"])
+def dedupe_settlements(settlements: DataFrame, *columns: str) -> DataFrame:
+    """One row per settlement_id with the named columns (default: all).
+
+    Copies are identical, so distinct rows are distinct settlements. That is
+    a hash aggregate, and only the columns that are needed are shuffled."""
+    return settlements.select("settlement_id", *(columns or settlements.drop("settlement_id").columns)).distinct()
 
 
 def payments_monthly(payments: DataFrame, keep_exact: bool = False) -> DataFrame:
@@ -138,7 +141,7 @@ def channel_mix(distinct_settlements: DataFrame) -> DataFrame:
     entity-year's total. The share window runs over aggregated rows (a few
     channels per entity-year), not over settlements."""
     per_channel = distinct_settlements.groupBy("entity_id", "ref_year", "channel").agg(
-        F.sum(money("amount")).alias("_w"), F.count(F.lit(1)).alias("settlements")
+        F.coalesce(F.sum(money("amount")), _money_zero()).alias("_w"), F.count(F.lit(1)).alias("settlements")
     )
     total = F.sum("_w").over(Window.partitionBy("entity_id", "ref_year"))
     share = r2(safe_divide(F.col("_w").cast("double"), total.cast("double")) * F.lit(100.0))
@@ -295,13 +298,11 @@ def outlet_concentration(distinct_settlements: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("outlets"),
         F.sum("_w").alias("_t"),
         F.max("_w").alias("_top"),
-        F.collect_list(F.col("_w").cast("double")).alias("_ws"),
+        F.sum(F.col("_w").cast("double") * F.col("_w").cast("double")).alias("_squares"),
     )
     total = F.col("_t").cast("double")
     positive = total > F.lit(0.0)
-    hhi = F.aggregate(
-        F.col("_ws"), F.lit(0.0), lambda acc, w: acc + (w / total) * (w / total)
-    )
+    hhi = F.col("_squares") / (total * total)
     return per_year.select(
         "entity_id",
         "ref_year",
@@ -310,3 +311,20 @@ def outlet_concentration(distinct_settlements: DataFrame) -> DataFrame:
         F.when(positive, r2(F.col("_top").cast("double") / total * F.lit(100.0))).alias("top_outlet_share_pct"),
         F.when(positive, r4(hhi)).alias("hhi"),
     )
+
+
+def rate_maturity(distinct_settlements: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per reference month and ``lag``, the months from it to the arrival of a
+    settlement: the sum received at that lag and up to it, and the latter in
+    percent of all that was paid for the month (null without a positive sum).
+    Only sums per month and lag are put in order."""
+    month = ["ref_year", "ref_month"]
+    arrived = utc_date("received_at")
+    lag = (F.year(arrived) * 12 + F.month(arrived) - F.col("ref_year") * 12 - F.col("ref_month")).cast("int")
+    received = distinct_settlements.groupBy(*month, lag.alias("lag")).agg(F.coalesce(F.sum(money("amount")), _money_zero()).alias("_r"))
+    paid = payments.groupBy(*month).agg(F.sum(money("paid_amount")).cast("double").alias("_paid"))
+    to_date = F.sum("_r").over(Window.partitionBy(*month).orderBy("lag")).cast("double")
+    rate = F.when(F.col("_paid") > 0, r2(F.col("received_to_date") / F.col("_paid") * F.lit(100.0)))
+    return received.withColumn("received_to_date", to_date).join(paid, month, "left").select(
+        *month, "lag", F.col("_r").cast("double").alias("received"), "received_to_date", rate.alias("rate_to_date_pct")
+    )

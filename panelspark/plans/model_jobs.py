@@ -17,7 +17,7 @@ from panelspark.operators.monthly import MONTHLY_COLUMNS, monthly_operations
 from panelspark.operators.panel import PANEL_COLUMNS
 from panelspark.plans import sqlparts as q
 from panelspark.plans.panel_jobs import monthly_of, panel_of
-from panelspark.plans.reconciliation_jobs import distinct_settlements
+from panelspark.plans.reconciliation_jobs import MONTHLY_INPUT, distinct_settlements
 from panelspark.sources.storage import Workspace
 from panelspark.sources.tables import read_payments
 
@@ -216,9 +216,9 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = monthly_scores(spark, data_dir, ws)
     cut = anom.score_cut(scored, exact=True)
     flagged = anom.flag_below(scored, cut).select(*MONTHLY_COLUMNS, "anomaly_flag", "anomaly_score")
-    written = ws.write_table(flagged.orderBy("anomaly_score", "entity_id", "year", "month"), ANOMALIES_TABLE)
+    written = ws.write_table(flagged, ANOMALIES_TABLE)
     ws.write_record(anom.anomaly_record(scored.count(), written.count(), spark), ANOMALY_RECORD)
-    return written
+    return written.orderBy("anomaly_score", "entity_id", "year", "month")
 
 
 def anomaly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,12 +254,21 @@ def anomaly_leaderboard(spark: SparkSession, data_dir: str, year: int | None = N
     return anom.leaderboard(reports.of_year(flagged, panel_of(spark, data_dir), year), k)
 
 
+def reconciliation_anomaly_leaderboard(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Entities with the most flagged real entity-months in each year."""
+    latest = panel_of(spark, data_dir).groupBy("entity_id").agg(F.max_by("entity_name", "year").alias("entity_name"))
+    flagged = settlement_anomalies(spark, data_dir)
+    return anom.yearly_leaderboard(flagged, k).join(latest, "entity_id", "left").select(
+        "ref_year", "rank", "entity_id", "entity_name", "occurrences", "avg_gap", "avg_withdrawal_pct"
+    )
+
+
 def settlement_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusual real entity-months of the reconciliation at 3% contamination;
     writes the flagged rows and an anomaly metrics record."""
     ws = Workspace(spark, data_dir)
     paid = rec.payments_monthly(read_payments(spark, data_dir))
-    withdrawn = rec.settlements_monthly(distinct_settlements(spark, data_dir))
+    withdrawn = rec.settlements_monthly(distinct_settlements(spark, data_dir, *MONTHLY_INPUT))
     reconciled = rec.reconcile(paid, withdrawn, carry=("families_paid",)).withColumn(
         "families_paid", F.coalesce(F.col("families_paid"), F.lit(0)).cast("bigint")
     )
@@ -269,6 +278,6 @@ def settlement_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = anom.flag_below(scored, cut).select(
         *RECON_KEYS, "paid", "withdrawn", "withdrawal_pct", "gap", "anomaly_flag", "anomaly_score"
     )
-    written = ws.write_table(flagged.orderBy("anomaly_score", *RECON_KEYS), SETTLEMENT_ANOMALIES_TABLE)
+    written = ws.write_table(flagged, SETTLEMENT_ANOMALIES_TABLE)
     ws.write_record(anom.anomaly_record(scored.count(), written.count(), spark), SETTLEMENT_ANOMALY_RECORD)
-    return written
+    return written.orderBy("anomaly_score", *RECON_KEYS)

@@ -10,7 +10,7 @@ one, and reports always read one complete run.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ from panelspark.operators import reports
 from panelspark.operators import segments as seg
 from panelspark.operators.features import with_scalar
 from panelspark.plans.model_jobs import SEGMENT_COLUMNS, backtest_predictions
-from panelspark.sources.storage import Run, Workspace
+from panelspark.sources.storage import Run, Workspace, is_missing_path
 from panelspark.sources.tables import read_feed
 
 TABLES = ["panel", "monthly", "timeseries", "predictions", "segments", "anomalies"]
@@ -81,8 +81,9 @@ def ensure_outputs(spark: SparkSession, data_dir: str, workspace: Workspace | No
             for name in RECORDS:
                 spark.read.json(run.path(name)).columns
             return run
-        except Exception:
-            pass
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
     return run_pipeline(spark, data_dir, ws)
 
 
@@ -128,12 +129,11 @@ def year_report_bundle(
 ) -> DataFrame:
     """All report views of one year in one long table (``view`` names the
     view): monthly totals, top gaps, risk bands, flagged entity-months and
-    the anomaly leaderboard. The year's monthly slice is read once and
-    cached for the three monthly views; outputs are rebuilt first if any is
-    missing."""
+    the anomaly leaderboard. Outputs are rebuilt first if any
+    is missing."""
     run = ensure_outputs(spark, data_dir)
     panel = run.read_table("panel")
-    monthly = reports.of_year(run.read_table("monthly"), panel, year).persist(StorageLevel.MEMORY_AND_DISK)
+    monthly = reports.of_year(run.read_table("monthly"), panel, year)
     flagged = reports.of_year(run.read_table("anomalies"), panel, year)
     gaps = monthly.groupBy("entity_id", "entity_name").agg(exact_sum("gap").alias("total_gap"))
     gap_order = [F.col("total_gap").desc(), F.col("entity_id").asc(), F.col("entity_name").asc()]

@@ -15,14 +15,18 @@ RECONCILIATION_TABLE = "reconciliation"
 RECONCILIATION_SUMMARY_RECORD = "reconciliation_summary"
 
 
-def distinct_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rec.dedupe_settlements(read_settlements(spark, data_dir))
+MONTHLY_INPUT = ("entity_id", "ref_year", "ref_month", "outlet_code", "amount", "withdrawals", "settled_at")
+
+
+def distinct_settlements(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Settlements without repeated deliveries, with the named columns."""
+    return rec.dedupe_settlements(read_settlements(spark, data_dir), *columns)
 
 
 def reconciliation_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reconciliation as a lazy plan over the raw tables."""
     paid = rec.payments_monthly(read_payments(spark, data_dir))
-    withdrawn = rec.settlements_monthly(distinct_settlements(spark, data_dir))
+    withdrawn = rec.settlements_monthly(distinct_settlements(spark, data_dir, *MONTHLY_INPUT))
     return rec.reconcile(paid, withdrawn)
 
 
@@ -51,7 +55,7 @@ SETTLEMENTS_DEDUPE_SQL = f"SELECT * FROM {q.DISTINCT_SETTLEMENTS_SQL}"
 
 def settlements_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdrawn, withdrawals, settlements and outlets per entity-month."""
-    return rec.settlements_monthly(distinct_settlements(spark, data_dir))
+    return rec.settlements_monthly(distinct_settlements(spark, data_dir, *MONTHLY_INPUT))
 
 
 SETTLEMENTS_MONTHLY_INNER_SQL = f"""
@@ -139,7 +143,7 @@ WHERE paid > 0 AND NOT EXISTS (SELECT 1 FROM withdrawal_settlements s WHERE s.en
 
 def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each entity's yearly withdrawals per channel."""
-    return rec.channel_mix(distinct_settlements(spark, data_dir))
+    return rec.channel_mix(distinct_settlements(spark, data_dir, "entity_id", "ref_year", "channel", "amount"))
 
 
 CHANNEL_MIX_SQL = f"""
@@ -148,12 +152,37 @@ SELECT entity_id, ref_year, channel, w::DOUBLE AS withdrawn,
        settlements
 FROM (
   SELECT *, sum(w) OVER (PARTITION BY entity_id, ref_year) AS t
-  FROM (SELECT entity_id, ref_year, channel, sum(amount::DECIMAL(20,2)) AS w, count(*) AS settlements
+  FROM (SELECT entity_id, ref_year, channel, coalesce(sum(amount::DECIMAL(20,2)), 0) AS w, count(*) AS settlements
         FROM {q.DISTINCT_SETTLEMENTS_SQL} GROUP BY entity_id, ref_year, channel)
 )
 """
 
 
+def withdrawal_rate_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each payment month's withdrawal rate grows with the months that
+    pass until settlements arrive."""
+    settlements = distinct_settlements(spark, data_dir, "ref_year", "ref_month", "amount", "received_at")
+    return rec.rate_maturity(settlements, read_payments(spark, data_dir))
+
+
+WITHDRAWAL_RATE_MATURITY_SQL = f"""
+SELECT ref_year, ref_month, lag, received::DOUBLE AS received, to_date::DOUBLE AS received_to_date,
+       {q.r('CASE WHEN paid > 0 THEN to_date::DOUBLE / paid::DOUBLE END * 100.0::DOUBLE', 2)} AS rate_to_date_pct
+FROM (
+  SELECT *, sum(received) OVER (PARTITION BY ref_year, ref_month ORDER BY lag) AS to_date
+  FROM (
+    SELECT ref_year, ref_month,
+           ((year(received_at AT TIME ZONE 'UTC') * 12 + month(received_at AT TIME ZONE 'UTC'))
+             - (ref_year * 12 + ref_month))::INTEGER AS lag,
+           coalesce(sum(amount::DECIMAL(20,2)), 0) AS received
+    FROM {q.DISTINCT_SETTLEMENTS_SQL} GROUP BY ALL
+  )
+) LEFT JOIN (
+  SELECT ref_year, ref_month, coalesce(sum(paid_amount::DECIMAL(20,2)), 0) AS paid FROM payment_batches GROUP BY ALL
+) USING (ref_year, ref_month)
+"""
+
+
 def late_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settlements two or more calendar months after their reference month."""
     return rec.late_settlements(distinct_settlements(spark, data_dir))
@@ -191,7 +220,7 @@ FROM (
 
 def top_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three outlets with the most withdrawn per entity and year."""
-    return rec.top_outlets(distinct_settlements(spark, data_dir))
+    return rec.top_outlets(distinct_settlements(spark, data_dir, *MONTHLY_INPUT))
 
 
 TOP_OUTLETS_SQL = f"""
@@ -273,7 +302,7 @@ HAVING count(*) > 0
 
 def outlet_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Concentration of each entity-year's withdrawals across outlets."""
-    return rec.outlet_concentration(distinct_settlements(spark, data_dir))
+    return rec.outlet_concentration(distinct_settlements(spark, data_dir, "entity_id", "ref_year", "outlet_code", "amount"))
 
 
 OUTLET_CONCENTRATION_SQL = f"""

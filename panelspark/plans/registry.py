@@ -49,6 +49,7 @@ def jobs() -> dict[str, Job]:
         "unclaimed_payment_months": reconciliation_jobs.unclaimed_payment_months,
         "channel_mix": reconciliation_jobs.channel_mix,
         "late_settlements": reconciliation_jobs.late_settlements,
+        "withdrawal_rate_maturity": reconciliation_jobs.withdrawal_rate_maturity,
         "monthly_vs_annual_check": reconciliation_jobs.monthly_vs_annual_check,
         "top_outlets": reconciliation_jobs.top_outlets,
         "late_arrivals": reconciliation_jobs.late_arrivals,
@@ -78,6 +79,7 @@ def jobs() -> dict[str, Job]:
         "anomalies_of_year": model_jobs.anomalies_of_year,
         "anomaly_leaderboard": model_jobs.anomaly_leaderboard,
         "settlement_anomalies": model_jobs.settlement_anomalies,
+        "reconciliation_anomaly_leaderboard": model_jobs.reconciliation_anomaly_leaderboard,
         "feed_stream_latest": stream_jobs.feed_stream_latest,
         "panel_incremental_merge": stream_jobs.panel_incremental_merge,
         "settlements_stream_monthly": stream_jobs.settlements_stream_monthly,
@@ -123,6 +125,7 @@ def reference_sql() -> dict[str, str]:
         "unclaimed_payment_months": reconciliation_jobs.UNCLAIMED_PAYMENT_MONTHS_SQL,
         "channel_mix": reconciliation_jobs.CHANNEL_MIX_SQL,
         "late_settlements": reconciliation_jobs.LATE_SETTLEMENTS_SQL,
+        "withdrawal_rate_maturity": reconciliation_jobs.WITHDRAWAL_RATE_MATURITY_SQL,
         "monthly_vs_annual_check": reconciliation_jobs.MONTHLY_VS_ANNUAL_CHECK_SQL,
         "top_outlets": reconciliation_jobs.TOP_OUTLETS_SQL,
         "late_arrivals": reconciliation_jobs.LATE_ARRIVALS_SQL,

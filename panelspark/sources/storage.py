@@ -16,6 +16,7 @@ import hashlib
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -45,6 +46,10 @@ def output_root(spark: SparkSession, data_dir: str) -> str:
     return f"{shared_folder(spark)}/panelspark/{__version__}/{tag}"
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 class Workspace:
     """Output locations of the jobs over one input folder."""
 
@@ -89,8 +94,10 @@ class Workspace:
                 .json(marker_dir)
             )
             row = markers.agg({"run_id": "max"}).first()
-        except Exception:  # no marker folder yet
-            return None
+        except AnalysisException as error:
+            if not is_missing_path(error):
+                raise
+            return None  # no run was ever committed
         if row is None or row[0] is None:
             return None
         return Run(self, row[0])
