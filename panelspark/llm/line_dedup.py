@@ -25,7 +25,7 @@ def drop_boilerplate(pages: DataFrame, ratio: float = 0.05, min_pages: int = 10)
     the site is. They come to the pages as one short list per site."""
     pages = pages.select("doc_id", "site", "text", F.coalesce("site", F.lit("")).alias("site_key"))
     lines = F.split("text", "\n")
-    seen = pages.select("site_key", F.explode(F.array_distinct(F.transform(lines, F.trim))).alias("line")).where("line <> ''")
+    seen = pages.select("site_key", F.explode(F.array_distinct(F.transform(lines, lambda line: F.trim(line)))).alias("line")).where("line <> ''")
     carried = seen.groupBy("site_key", F.md5("line").alias("line")).agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
     totals = pages.groupBy("site_key").agg(F.count("*").alias("pages"))
     frequent = stored(carried.join(totals, "site_key").where(F.col("n") > ratio * F.col("pages")).select("site_key", "line"), "boilerplate")
