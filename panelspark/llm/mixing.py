@@ -23,10 +23,13 @@ def topic_of(text: Column) -> Column:
     return F.when(bars * 50 > F.length(text), "tables").when(F.length(text) < 600, "notes").otherwise("articles")
 
 
-def rake(tokens: np.ndarray, targets: list[np.ndarray]) -> np.ndarray:
+def rake(tokens: np.ndarray, targets: list[np.ndarray], keep: float = 0.0) -> np.ndarray:
     """Iterative proportional fitting: scale the table ``tokens`` along one
     axis after another until its shares along every axis meet ``targets``.
-    Values that have a target but no tokens pass theirs on to the others."""
+    Values that have a target but no tokens pass theirs on to the others. No
+    cell gets more than it has when ``keep`` of all tokens are taken; where
+    that makes the targets impossible, the shares come as near as they can."""
+    most = tokens / max(tokens.sum() * keep, 1e-9)
     table = tokens / max(tokens.sum(), 1)
     for _ in range(MAX_PASSES):
         before = table.copy()
@@ -37,22 +40,23 @@ def rake(tokens: np.ndarray, targets: list[np.ndarray]) -> np.ndarray:
             want = want / want.sum() if want.sum() else want
             factor = np.divide(want, have, out=np.zeros_like(have), where=have > 0)
             table *= np.expand_dims(factor, others)
+        table = np.minimum(table, most)
         if np.abs(table - before).max() < 1e-12:
             break
     return table
 
 
-def mixture(documents: DataFrame, targets: dict[str, dict[str, float]], tokens: Column, seed: int = 11) -> DataFrame:
+def mixture(documents: DataFrame, targets: dict[str, dict[str, float]], tokens: Column, keep: float = 0.7, seed: int = 11) -> DataFrame:
     """The sampled rows of ``documents`` with all their columns, ``n_tokens``
     and ``probability``, with which the row was taken.
 
     ``targets`` gives, for some columns, the share of the tokens that each
     value should have; what is left to one goes to all other values, null
-    included, together. The shares are met in expectation, exactly. No row is
-    taken twice, so the scarcest combination of values, of which everything
-    is taken, sets the size. Which rows are taken depends on ``doc_id`` and
+    included, together. ``keep`` is the share of all tokens to take. The
+    targets are met in expectation as far as the tokens of each combination of
+    values allow, since no row is taken twice. Which rows are taken depends on ``doc_id`` and
     ``seed`` only. Rows without tokens, such as null and empty texts, have
-    the probability of their combination. An empty table gives an empty result.
+    the probability of their combination, 0 if it has no tokens at all. An empty table gives an empty result.
 
     Only sums over combinations of listed values reach the driver; their
     number is bounded by ``targets``."""
@@ -62,9 +66,8 @@ def mixture(documents: DataFrame, targets: dict[str, dict[str, float]], tokens:
     sums = np.zeros([len(v) for v in values.values()])
     for row in counted.groupBy(*listed).agg(F.sum("n_tokens").alias("n")).collect():
         sums[tuple(v.index(row[f"_{c}"]) for c, v in values.items())] = row.n
-    wanted = rake(sums, [np.array([*s.values(), max(0.0, 1 - sum(s.values()))]) for s in targets.values()])
-    rate = np.divide(wanted, sums, out=np.zeros_like(sums), where=sums > 0)
-    rate = rate / (rate.max() or 1)
+    wanted = rake(sums, [np.array([*s.values(), max(0.0, 1 - sum(s.values()))]) for s in targets.values()], keep)
+    rate = np.divide(wanted * sums.sum() * keep, sums, out=np.zeros_like(sums), where=sums > 0)
     key = F.concat_ws("\u0001", *listed)
     rates = {"\u0001".join(v[i] for v, i in zip(values.values(), at)): float(r) for at, r in np.ndenumerate(rate)}
     chance = F.element_at(F.create_map(*[F.lit(x) for pair in rates.items() for x in pair]), key)

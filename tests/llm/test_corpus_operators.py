@@ -145,10 +145,12 @@ def test_mixture_meets_its_targets():
     tokens = np.array([[900.0, 50.0], [30.0, 20.0]])
     table = mixing.rake(tokens, [np.array([0.5, 0.5]), np.array([0.7, 0.3])])
     assert np.allclose(table.sum(axis=1), 0.5) and np.allclose(table.sum(axis=0), [0.7, 0.3])
+    scarce = mixing.rake(tokens, [np.array([0.94, 0.06]), np.array([0.95, 0.05])], keep=0.8)
+    assert np.allclose(scarce.sum(axis=1), [0.94, 0.06], atol=1e-4) and (scarce * tokens.sum() * 0.8 <= tokens + 1e-9).all()
 
 
 def test_mixture_of_odd_rows(odd, empty):
-    mixed = mixing.mixture(odd, {"source": {"s": 1.0}}, mixing.word_count())
+    mixed = mixing.mixture(odd, {"source": {"s": 1.0}}, mixing.word_count(), keep=1.0)
     assert mixed.count() == len(TEXTS) and set(odd.columns) < set(mixed.columns)
     assert mixing.mixture(empty, {"source": {"s": 1.0}}, mixing.word_count()).count() == 0
 
