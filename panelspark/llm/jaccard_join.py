@@ -35,10 +35,10 @@ from panelspark.llm.scratch import stored
 from panelspark.llm.words import SHINGLE_VALUE, mix, shingle_sets, words_of
 from panelspark.operators.common import bounded_broadcast, ship_by_value
 
-# Shingles in the class of frequent ones, at most: 1 MB on each executor.
-FREQUENT_SHINGLES = 1 << 17
+# Shingles in the class of frequent ones, at most: 4 MB on each executor.
+FREQUENT_SHINGLES = 1 << 19
 # A shingle is counted when a task meets it this often within one buffer.
-FREQUENT_IN_TASK = 8
+FREQUENT_IN_TASK = 3
 BUFFER_SHINGLES = 4_000_000
 # Sets compared with each other at once.
 BLOCK_SETS = 512
