@@ -37,6 +37,24 @@ def lag_features(panel: DataFrame, entity_key: str = "entity_id") -> DataFrame:
     return panel.select("*", *lags, F.col("amount").alias("target"))
 
 
+def next_year_features(panel: DataFrame) -> DataFrame:
+    """One row per entity for the year after the panel's last one, with the
+    lags that its latest rows give; entities that stopped earlier included."""
+    w = Window.partitionBy("entity_id").orderBy("year")
+    lags = [
+        (F.lag(src, n - 1).over(w) if n > 1 else F.col(src)).cast("double").alias(name)
+        for name, src, n in FORECAST_LAGS
+    ]
+    names = ["entity_name", *[name for name, _, _ in FORECAST_LAGS]]
+    last = (
+        panel.select("entity_id", "entity_name", "year", *lags)
+        .groupBy("entity_id")
+        .agg(F.max_by(F.struct(*names), "year").alias("_last"))
+    )
+    next_year = panel.agg((F.max("year") + 1).cast("int").alias("year"))
+    return with_scalar(last, next_year).select("entity_id", "_last.entity_name", "year", *[f"_last.{n}" for n in names[1:]])
+
+
 def drop_incomplete(df: DataFrame) -> DataFrame:
     """Drop rows with a null in any column, feature or not."""
     return df.na.drop("any")

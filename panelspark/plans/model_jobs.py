@@ -22,6 +22,8 @@ from panelspark.sources.storage import Workspace
 from panelspark.sources.tables import read_payments
 
 PREDICTIONS_TABLE = "predictions"
+FORECAST_PANEL_TABLE = "forecast_panel"
+FORECAST_TABLE = "forecast_next_year"
 REGRESSION_RECORD = "regression_metrics"
 SEGMENTS_TABLE = "segments"
 CLUSTERING_RECORD = "clustering_metrics"
@@ -80,6 +82,27 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions
 
 
+def next_year_predictions(panel: DataFrame, trees: int = 250) -> DataFrame:
+    """Predicted amount of every entity for the year after the panel's last
+    one, learnt from all years; null where an entity lacks a lagged value."""
+    rows = feat.next_year_features(panel)
+    train = feat.drop_incomplete(feat.lag_features(panel))
+    complete = F.lit(True)
+    for name, _, _ in feat.FORECAST_LAGS:
+        complete = complete & F.col(name).isNotNull()
+    predicted = forest.forest_forecast(train, rows.where(complete), feat.FORECAST_FEATURES, trees=trees)
+    return predicted.unionByName(rows.where(~complete).withColumn("predicted", F.lit(None).cast("double")))
+
+
+def forecast_next_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast of the coming year with the forest that the backtest
+    validates; writes the forecast table. The panel is written first, so the
+    raw feed is read once."""
+    ws = Workspace(spark, data_dir)
+    panel = ws.write_table(panel_of(spark, data_dir), FORECAST_PANEL_TABLE)
+    return ws.write_table(next_year_predictions(panel), FORECAST_TABLE)
+
+
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality record of the forecast backtest."""
     forecast_backtest(spark, data_dir)

@@ -61,6 +61,7 @@ def jobs() -> dict[str, Job]:
         "settlement_amount_quantiles": reconciliation_jobs.settlement_amount_quantiles,
         "forecast_features": model_jobs.forecast_features,
         "forecast_backtest": model_jobs.forecast_backtest,
+        "forecast_next_year": model_jobs.forecast_next_year,
         "regression_metrics": model_jobs.regression_metrics,
         "top_forecast_errors": model_jobs.top_forecast_errors,
         "segment_features_standardized": model_jobs.segment_features_standardized,

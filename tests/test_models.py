@@ -10,6 +10,7 @@ from panelspark.operators import anomalies as anom
 from panelspark.operators import features as feat
 from panelspark.operators import forest, kmeans, silhouette
 from panelspark.operators.quantiles import exact_quantile
+from panelspark.plans import model_jobs
 
 
 def test_standardize_uses_population_deviation(spark):
@@ -180,3 +181,18 @@ def test_kmeans_fit_k_distance_is_to_the_cluster_mean(spark, sf001):
         d = np.sqrt(((means.to_numpy() - x) ** 2).sum(axis=1))
         assert d[int(row["cluster"])] == pytest.approx(row["distance"], abs=1e-9)
         assert d[int(row["cluster"])] <= d.min() + 1e-9
+
+
+def test_next_year_forecast_uses_each_entitys_latest_rows(spark):
+    rows = [(e, f"n{e}", y, 100.0 * e + y - 2015, 10.0, 5.0, 1.0) for e in range(1, 9) for y in range(2015, 2021)]
+    rows += [(20, "stopped", 2017, 101.0, 10.0, 5.0, 1.0), (20, "stopped", 2018, 102.0, 10.0, 5.0, 1.0)]
+    rows += [(21, "new", 2020, 50.0, 10.0, 5.0, None)]
+    panel = spark.createDataFrame(
+        rows, "entity_id long, entity_name string, year int, amount double, recipients double, avg_benefit double, amount_growth_pct double"
+    )
+    got = {r.entity_id: r for r in model_jobs.next_year_predictions(panel, trees=10).collect()}
+    assert len(got) == 10 and {r.year for r in got.values()} == {2021}
+    assert (got[3].lag_amount_1, got[3].lag_amount_2) == (305.0, 304.0)
+    assert (got[20].entity_name, got[20].lag_amount_1, got[20].lag_amount_2) == ("stopped", 102.0, 101.0)
+    assert got[21].lag_amount_2 is None and got[21].predicted is None
+    assert all(102.0 <= r.predicted <= 805.0 for e, r in got.items() if e != 21)
