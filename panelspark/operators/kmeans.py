@@ -1,304 +1,60 @@
-"""K-means with restarts, all runs advanced together.
+"""K-means with restarts, on MLlib.
 
-Every restart of every k is an independent Lloyd run. Instead of one Spark
-job per run and iteration, all live runs share one pass over the cached
-points per iteration: each task assigns its points to the nearest centre of
-every run and emits partial sums per (run, cluster); a small aggregate
-merges them. The centres (runs x k x features numbers) are the only state on
-the driver, whatever the number of points.
-
-Seeding is k-means++ on a bounded hash sample of the points, one seeded
-random stream per (k, restart).
-"""
+Points are rows with an id column and ``features``, an array of doubles."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
 
-import numpy as np
-import pandas as pd
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.operators.common import ship_by_value
-
-SEED_SAMPLE_ROWS = 20_000
-# Points per partition of the cached point table; small tables get one
-# partition, so an iteration is one task instead of many near-empty ones.
+# Restarts that run at the same time; each is a chain of short jobs.
+PARALLEL_FITS = 8
+# A small table is one partition, so that a pass over it is one task.
 POINTS_PER_PARTITION = 50_000
-# Up to this many partitions, per-partition partial sums (at most
-# partitions x centres rows) are added up on the driver, saving a shuffle
-# stage per iteration; beyond it they are merged by an aggregate.
-DRIVER_MERGE_MAX_PARTITIONS = 64
-
-
-@dataclass
-class KMeansResult:
-    k: int
-    centers: np.ndarray  # k x d
-    cost: float  # within-cluster sum of squared distances
-    iterations: int
-
-
-def _partial_sums(centers: np.ndarray, run_offsets: np.ndarray, run_k: np.ndarray, dims: int):
-    """Worker: per batch, nearest centre of every run and partial sums."""
-
-    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n_runs = len(run_k)
-        total_centers = centers.shape[0]
-        sums = np.zeros((total_centers, dims))
-        counts = np.zeros(total_centers, dtype=np.int64)
-        sse = np.zeros(total_centers)
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf["features"].to_numpy()).astype(float)
-            # x2 - 2 x.c + c2 avoids a points x centres x features array.
-            x2 = (x**2).sum(axis=1)[:, None]
-            for r in range(n_runs):
-                c = centers[run_offsets[r] : run_offsets[r] + run_k[r]]
-                d2 = np.maximum(x2 - 2.0 * x @ c.T + (c**2).sum(axis=1)[None, :], 0.0)
-                lab = d2.argmin(axis=1)
-                best = d2[np.arange(len(x)), lab]
-                idx = run_offsets[r] + lab
-                np.add.at(sums, idx, x)
-                np.add.at(counts, idx, 1)
-                np.add.at(sse, idx, best)
-        nz = np.nonzero(counts)[0]
-        if len(nz):
-            yield pd.DataFrame(
-                {
-                    "center": nz.astype(np.int64),
-                    "n": counts[nz],
-                    "sse": sse[nz],
-                    "sums": [sums[i].tolist() for i in nz],
-                }
-            )
-
-    return fn
-
-
-def _assign(centers: np.ndarray, id_col: str):
-    """Worker: label and distance of each point against one set of centres."""
-
-    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf["features"].to_numpy()).astype(float)
-            d2 = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
-            lab = d2.argmin(axis=1)
-            dist = np.sqrt(d2[np.arange(len(x)), lab])
-            yield pd.DataFrame({id_col: pdf[id_col].to_numpy(), "cluster": lab.astype(np.int32), "distance": dist})
-
-    return fn
-
-
-def _kmeans_pp(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding on the sample (distinct points preferred)."""
-    n = len(sample)
-    first = rng.integers(n)
-    centers = [sample[first]]
-    d2 = ((sample - centers[0]) ** 2).sum(axis=1)
-    for _ in range(1, k):
-        total = d2.sum()
-        if total <= 0:
-            idx = rng.integers(n)
-        else:
-            idx = rng.choice(n, p=d2 / total)
-        centers.append(sample[idx])
-        d2 = np.minimum(d2, ((sample - sample[idx]) ** 2).sum(axis=1))
-    return np.array(centers, dtype=float)
-
-
-def _merge_partials(pts: DataFrame, fn, total_centers: int, dims: int, parts: int):
-    """Run one assignment pass and return counts, SSE and sums per centre."""
-    partial = pts.mapInPandas(fn, "center long, n long, sse double, sums array<double>")
-    if parts <= DRIVER_MERGE_MAX_PARTITIONS:
-        rows = partial.collect()
-    else:
-        rows = (
-            partial.groupBy("center")
-            .agg(
-                F.sum("n").alias("n"),
-                F.sum("sse").alias("sse"),
-                F.array(*[F.sum(F.col("sums")[j]) for j in range(dims)]).alias("sums"),
-            )
-            .collect()
-        )
-    n_c = np.zeros(total_centers)
-    sse_c = np.zeros(total_centers)
-    sums_c = np.zeros((total_centers, dims))
-    for row in rows:
-        c = row["center"]
-        n_c[c] += row["n"]
-        sse_c[c] += row["sse"]
-        sums_c[c] += np.asarray(row["sums"], dtype=float)
-    return n_c, sse_c, sums_c
+# Centres that move less than this have become their clusters' means.
+TOLERANCE = 1e-9
+MAX_ITERATIONS = 1_000
 
 
 def feature_points(df: DataFrame, id_col: str, features: Sequence[str]) -> DataFrame:
-    """(id, features array<double>) with nulls as 0."""
-    return df.select(
-        F.col(id_col),
-        F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features]).alias("features"),
-    )
-
-
-def fit_many(
-    points: DataFrame,
-    ks: Sequence[int],
-    restarts: int = 20,
-    seed: int = 42,
-    max_iter: int = 300,
-    tol: float = 1e-4,
-    id_col: str = "id",
-) -> dict[int, KMeansResult]:
-    """Best of ``restarts`` Lloyd runs for every k (least within-cluster sum
-    of squares). ``points`` has ``id_col`` and an array column ``features``.
-    k values not below the number of points are skipped."""
-    ship_by_value(__name__)
-    n = points.count()
-    parts = max(1, -(-n // POINTS_PER_PARTITION))
-    pts = points.select(id_col, "features").repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        pts.count()
-        ks = [int(k) for k in ks if 0 < k < n]
-        if not ks:
-            raise ValueError("no k below the number of points")
-        # Bounded, seeded hash sample for seeding and for the tolerance scale.
-        sample_rows = (
-            pts.withColumn("_h", F.xxhash64(F.col(id_col), F.lit(seed)))
-            .orderBy("_h")
-            .limit(SEED_SAMPLE_ROWS)
-            .select("features")
-            .collect()
-        )
-        sample = np.array([r[0] for r in sample_rows], dtype=float)
-        dims = sample.shape[1]
-        tol_abs = tol * float(np.mean(np.var(sample, axis=0)))
-        runs = []  # (k, restart, centers)
-        for k in ks:
-            for r in range(restarts):
-                rng = np.random.default_rng([seed, k, r])
-                runs.append([k, r, _kmeans_pp(sample, k, rng), None, 0, False])
-        for it in range(max_iter):
-            live = [run for run in runs if not run[5]]
-            if not live:
-                break
-            run_k = np.array([run[0] for run in live])
-            offsets = np.concatenate([[0], np.cumsum(run_k)[:-1]])
-            centers = np.concatenate([run[2] for run in live])
-            fn = _partial_sums(centers, offsets, run_k, dims)
-            n_c, sse_c, sums_c = _merge_partials(pts, fn, len(centers), dims, parts)
-            for i, run in enumerate(live):
-                sl = slice(offsets[i], offsets[i] + run_k[i])
-                old = run[2]
-                cnt = n_c[sl]
-                new = old.copy()
-                nonempty = cnt > 0
-                new[nonempty] = sums_c[sl][nonempty] / cnt[nonempty][:, None]
-                run[3] = (float(sse_c[sl].sum()), int((cnt > 0).sum()))
-                run[4] = it + 1
-                shift = float(((new - old) ** 2).sum())
-                run[2] = new
-                if shift <= tol_abs:
-                    run[5] = True
-        # Final cost of every run against its final centres: one more pass.
-        run_k = np.array([run[0] for run in runs])
-        offsets = np.concatenate([[0], np.cumsum(run_k)[:-1]])
-        centers = np.concatenate([run[2] for run in runs])
-        fn = _partial_sums(centers, offsets, run_k, dims)
-        n_c, sse_c, _ = _merge_partials(pts, fn, len(centers), dims, parts)
-        best: dict[int, KMeansResult] = {}
-        best_used: dict[int, bool] = {}
-        for i, run in enumerate(runs):
-            k = run[0]
-            sl = slice(offsets[i], offsets[i] + run_k[i])
-            cost = float(sse_c[sl].sum())
-            all_used = bool((n_c[sl] > 0).all())
-            cand = KMeansResult(k=k, centers=run[2], cost=cost, iterations=run[4])
-            # Prefer runs that use all k clusters, then the least cost.
-            if (
-                k not in best
-                or (all_used and not best_used[k])
-                or (all_used == best_used[k] and cost < best[k].cost)
-            ):
-                best[k] = cand
-                best_used[k] = all_used
-        return best
-    finally:
-        pts.unpersist()
-
-
-def _assign_many(center_sets: list, id_col: str):
-    """Worker: nearest-centre label of each point under several centre sets."""
-
-    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf["features"].to_numpy()).astype(float)
-            x2 = (x**2).sum(axis=1)[:, None]
-            labels = []
-            for c in center_sets:
-                d2 = x2 - 2.0 * x @ c.T + (c**2).sum(axis=1)[None, :]
-                labels.append(d2.argmin(axis=1))
-            lab = np.stack(labels, axis=1).astype(np.int32)
-            yield pd.DataFrame({id_col: pdf[id_col].to_numpy(), "features": pdf["features"], "labels": list(lab)})
-
-    return fn
-
-
-def assign_many(points: DataFrame, center_sets: list, id_col: str = "id") -> DataFrame:
-    """(id, features, labels): one label per centre set, in one pass."""
-    ship_by_value(__name__)
-    sets = [np.asarray(c, dtype=float) for c in center_sets]
-    id_type = points.schema[id_col].dataType.simpleString()
-    return points.select(id_col, "features").mapInPandas(
-        _assign_many(sets, id_col), f"{id_col} {id_type}, features array<double>, labels array<int>"
-    )
-
-
-def refine(points: DataFrame, centers: np.ndarray, max_iter: int = 100) -> np.ndarray:
-    """Lloyd steps on one set of centres until they stop moving, so every
-    centre is the mean of the points nearest to it (a fixed point)."""
-    ship_by_value(__name__)
-    centers = np.asarray(centers, dtype=float)
-    k, dims = centers.shape
-    n = points.count()
-    parts = max(1, -(-n // POINTS_PER_PARTITION))
-    pts = points.select("features").repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for _ in range(max_iter):
-            fn = _partial_sums(centers, np.array([0]), np.array([k]), dims)
-            n_c, _, sums_c = _merge_partials(pts, fn, k, dims, parts)
-            new = centers.copy()
-            nonempty = n_c > 0
-            new[nonempty] = sums_c[nonempty] / n_c[nonempty][:, None]
-            if np.array_equal(new, centers):
-                break
-            centers = new
-        return centers
-    finally:
-        pts.unpersist()
-
-
-def canonical_order(centers: np.ndarray) -> np.ndarray:
-    """Renumber clusters by their centres (first feature descending, then
-    the next ones), so labels do not depend on the seeding order."""
-    keys = tuple(-centers[:, j] for j in reversed(range(centers.shape[1])))
-    order = np.lexsort(keys)
-    return centers[order]
-
-
-def assign(points: DataFrame, centers: np.ndarray, id_col: str = "id") -> DataFrame:
-    """(id, cluster, distance to its cluster's centre) for every point."""
-    ship_by_value(__name__)
-    fn = _assign(np.asarray(centers, dtype=float), id_col)
-    id_type = points.schema[id_col].dataType.simpleString()
-    return points.select(id_col, "features").mapInPandas(
-        fn, f"{id_col} {id_type}, cluster int, distance double"
-    )
+    """``id_col`` and ``features``, with nulls as 0."""
+    values = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features]
+    return df.select(id_col, F.array(*values).alias("features"))
+
+
+def fit_kmeans(points: DataFrame, ks: Sequence[int], restarts: int = 20, seed: int = 42) -> dict[int, KMeansModel]:
+    """For each k, the model with the least within-cluster sum of squared
+    distances among ``restarts`` fits to all points. Fits that use all k
+    clusters come first."""
+    points = points.repartition(points.count() // POINTS_PER_PARTITION + 1).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fit(k: int, restart: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed + restart, tol=TOLERANCE, maxIter=MAX_ITERATIONS, solver="row", predictionCol="cluster").fit(points)
+
+    def uses_all(model: KMeansModel) -> bool:
+        sizes = model.summary.clusterSizes
+        return len(sizes) == model.getK() and min(sizes) > 0
+
+    tasks = [(k, restart) for k in ks for restart in range(restarts)]
+    with ThreadPool(PARALLEL_FITS) as pool:
+        models = pool.starmap(inheritable_thread_target(points.sparkSession)(fit), tasks)
+    best = {}
+    for k in ks:
+        by_cost = sorted((m for m in models if m.getK() == k), key=lambda m: m.summary.trainingCost)
+        best[k] = next(filter(uses_all, by_cost), by_cost[0])
+    points.unpersist()
+    return best
+
+
+def distances_to_mean(labelled: DataFrame, id_col: str, dimensions: int) -> DataFrame:
+    """``id_col, cluster, distance``: how far each point is from the mean of
+    its cluster. The means, one row per cluster, are broadcast."""
+    means = labelled.groupBy("cluster").agg(F.array(*[F.avg(F.col("features")[i]) for i in range(dimensions)]).alias("mean"))
+    squares = F.zip_with("features", "mean", lambda a, b: (a - b) * (a - b))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    return labelled.join(F.broadcast(means), "cluster").select(id_col, "cluster", distance.alias("distance"))

@@ -15,6 +15,7 @@ from panelspark.operators import kmeans, silhouette
 from panelspark.operators.features import SEGMENT_FEATURES, fill_zero, standardize
 from panelspark.operators.panel import latest_year_rows
 
+
 @dataclass
 class Segmentation:
     rows: DataFrame  # input rows with ``cluster``
@@ -47,38 +48,24 @@ def choose_k(
     seed: int = 42,
     features: Sequence[str] = SEGMENT_FEATURES,
 ) -> Segmentation:
-    """Fit every k (20 restarts each, all advanced together), score each by
-    mean silhouette and keep the best; the smaller k wins ties."""
+    """Fit every k below the number of rows, score each by the exact mean
+    silhouette and keep the best; the smaller k wins ties. ``rows`` should be
+    a stored table, since fits and result both read it."""
     z = standardized_points(rows, features)
-    points = kmeans.feature_points(z, "entity_id", [f"z_{c}" for c in features]).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    points = kmeans.feature_points(z, "entity_id", [f"z_{c}" for c in features]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = points.count()
-        fits = kmeans.fit_many(points, ks, restarts=restarts, seed=seed, id_col="entity_id")
-        order = sorted(fits)
-        centers = {k: kmeans.canonical_order(fits[k].centers) for k in order}
-        scores: dict[int, float] = {}
-        if n <= silhouette.BROADCAST_QUERY_ROWS:
-            labelled = kmeans.assign_many(points, [centers[k] for k in order], "entity_id")
-            means = silhouette.mean_silhouettes(
-                labelled.select(F.col("entity_id").cast("long").alias("id"), "features", "labels"), len(order)
-            )
-            scores = {k: means.get(i, -1.0) for i, k in enumerate(order)}
-        else:
-            for k in order:
-                labels = kmeans.assign(points, centers[k], "entity_id")
-                lp = labels.join(points, "entity_id").select(
-                    F.col("entity_id").cast("long").alias("id"), "cluster", "features"
-                )
-                row = silhouette.silhouette_exact(lp).first()
-                scores[k] = -1.0 if row is None else float(row["silhouette"])
-        # Best silhouette; the smaller k wins ties.
-        k = max(order, key=lambda kk: (scores[kk], -kk))
-        best = (k, scores[k], centers[k])
-        k, score, centers = best
-        labels = kmeans.assign(points, centers, "entity_id").select("entity_id", "cluster")
-        return Segmentation(rows=rows.join(labels, "entity_id"), k=k, silhouette=score)
+        ks = sorted(k for k in ks if k < n)
+        if not ks:
+            raise ValueError("no k below the number of rows")
+        labelled = points
+        for k, model in kmeans.fit_kmeans(points, ks, restarts, seed).items():
+            labelled = model.setPredictionCol(f"k{k}").transform(labelled)
+        labels = F.array(*[f"k{k}" for k in ks]).alias("labels")
+        scores = silhouette.mean_silhouettes(labelled.select(F.col("entity_id").alias("id"), "features", labels))
+        best = max(range(len(ks)), key=lambda i: (scores[i], -i))
+        clusters = labelled.select("entity_id", F.col(f"k{ks[best]}").alias("cluster"))
+        return Segmentation(rows=rows.join(clusters, "entity_id"), k=ks[best], silhouette=scores[best])
     finally:
         points.unpersist()
 

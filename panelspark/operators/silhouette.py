@@ -2,23 +2,17 @@
 
 For a point, a is its mean distance to the other points of its cluster and
 b the smallest mean distance to the points of another cluster; its score is
-(b - a) / max(a, b), 0 in a singleton cluster. Everything needed is, per
-query point and cluster, the sum of distances and the number of points, so
-no pair of points is ever emitted as a row:
-
-* exact, few points: all points are broadcast as queries (a checked size)
-  and every task adds up its partition's distances to them;
-* exact, many points: points are cut into blocks and each pair of blocks is
-  one task (``cogroup``), which emits only per-point, per-cluster sums;
-* estimate: a fixed-size seeded hash sample of query points is scored
-  against all points, so the work is linear in the table and the estimate
-  depends on every point.
+(b - a) / max(a, b), 0 in a singleton cluster. So all that is needed is, for
+each point and cluster, the sum of distances and the number of points.
+
+Points are cut into blocks, and a task compares one block with another. It
+returns these sums, never pairs of points. The exact score takes time that
+grows with the square of the number of points; the estimate scores a sample of
+points against all and is linear.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,229 +20,86 @@ from pyspark.sql import functions as F
 
 from panelspark.operators.common import ship_by_value
 
-BROADCAST_QUERY_ROWS = 20_000
-BLOCK_ROWS = 2_000
+BLOCK_POINTS = 5_000
 ESTIMATE_SAMPLE_ROWS = 4_000
-
-_SUMS_SCHEMA = "qid long, qcluster int, cluster int, dist_sum double, n long"
-
-# Upper bound on the entries of one query-by-point difference array.
-_CHUNK_ENTRIES = 4_000_000
-
-
-def _dist_sums(qx: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Sum over the rows of x of the Euclidean distance to each query, in
-    chunks so a task never holds more than ``_CHUNK_ENTRIES`` differences."""
-    out = np.zeros(len(qx))
-    step = max(1, _CHUNK_ENTRIES // max(1, len(qx) * max(1, qx.shape[1])))
-    for i in range(0, len(x), step):
-        xc = x[i : i + step]
-        out += np.sqrt(((qx[:, None, :] - xc[None, :, :]) ** 2).sum(axis=2)).sum(axis=1)
-    return out
-
-
-def _sums_against(queries: pd.DataFrame):
-    """Worker: distance sums from every query to the points of each batch."""
-    qx = np.stack(queries["features"].to_numpy()).astype(float) if len(queries) else np.zeros((0, 0))
-    qid = queries["id"].to_numpy().astype(np.int64)
-    qcl = queries["cluster"].to_numpy().astype(np.int32)
-
-    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict[int, tuple[np.ndarray, int]] = {}
-        for pdf in batches:
-            if len(pdf) == 0 or len(qx) == 0:
-                continue
-            x = np.stack(pdf["features"].to_numpy()).astype(float)
-            cl = pdf["cluster"].to_numpy()
-            for c in np.unique(cl):
-                xc = x[cl == c]
-                d = _dist_sums(qx, xc)
-                prev = acc.get(int(c))
-                acc[int(c)] = (d, len(xc)) if prev is None else (prev[0] + d, prev[1] + len(xc))
-        for c, (d, cnt) in acc.items():
-            yield pd.DataFrame(
-                {"qid": qid, "qcluster": qcl, "cluster": np.full(len(qid), c, dtype=np.int32),
-                 "dist_sum": d, "n": np.full(len(qid), cnt, dtype=np.int64)}
-            )
-
-    return fn
-
-
-def _block_pair_sums(_key, queries: pd.DataFrame, partners: pd.DataFrame) -> pd.DataFrame:
-    """Worker: one pair of blocks; sums from each query to partner clusters."""
-    if len(queries) == 0 or len(partners) == 0:
-        return pd.DataFrame({"qid": [], "qcluster": [], "cluster": [], "dist_sum": [], "n": []})
-    qx = np.stack(queries["features"].to_numpy()).astype(float)
-    x = np.stack(partners["features"].to_numpy()).astype(float)
-    cl = partners["cluster"].to_numpy()
-    out = []
-    for c in np.unique(cl):
-        xc = x[cl == c]
-        d = _dist_sums(qx, xc)
-        out.append(pd.DataFrame({
-            "qid": queries["id"].to_numpy().astype(np.int64),
-            "qcluster": queries["cluster"].to_numpy().astype(np.int32),
-            "cluster": np.full(len(qx), c, dtype=np.int32),
-            "dist_sum": d,
-            "n": np.full(len(qx), len(xc), dtype=np.int64),
-        }))
-    return pd.concat(out, ignore_index=True)
-
-
-def _scores(sums: DataFrame) -> DataFrame:
-    """Per query point: its silhouette from per-cluster distance sums."""
-    per = sums.groupBy("qid", "qcluster", "cluster").agg(
-        F.sum("dist_sum").alias("s"), F.sum("n").alias("n")
-    )
-    own = F.col("cluster") == F.col("qcluster")
-    agg = per.groupBy("qid").agg(
-        F.max(F.when(own, F.col("s"))).alias("own_sum"),
-        F.max(F.when(own, F.col("n"))).alias("own_n"),
-        F.min(F.when(~own, F.col("s") / F.col("n"))).alias("b"),
-    )
-    a = F.col("own_sum") / (F.col("own_n") - F.lit(1))
-    b = F.col("b")
-    denom = F.greatest(a, b)
-    s = (
-        F.when((F.col("own_n") <= 1) | b.isNull(), F.lit(0.0))
-        .when(denom == F.lit(0.0), F.lit(0.0))
-        .otherwise((b - a) / denom)
+# Points of a block compared at a time, which bounds a task's memory.
+STEP = 500
+
+SUMS = "labelling int, id long, own int, cluster int, distance double, n long"
+
+
+def _block_sums(queries: pd.DataFrame, points: pd.DataFrame) -> pd.DataFrame:
+    """Distances from each query to the points of each cluster, added up."""
+    if queries.empty or points.empty:
+        return pd.DataFrame({name.split()[0]: [] for name in SUMS.split(", ")})
+    q, x = np.stack(queries["features"]), np.stack(points["features"])
+    own, labels = np.stack(queries["labels"]), np.stack(points["labels"])
+    clusters = [(s, c) for s in range(labels.shape[1]) for c in np.unique(labels[:, s])]
+    member = np.stack([labels[:, s] == c for s, c in clusters], axis=1).astype(float)
+    sums = np.zeros((len(q), len(clusters)))
+    for begin in range(0, len(x), STEP):
+        part = x[begin : begin + STEP]
+        squares = sum((q[:, j, None] - part[None, :, j]) ** 2 for j in range(q.shape[1]))
+        sums += np.sqrt(squares) @ member[begin : begin + STEP]
+    return pd.concat(
+        pd.DataFrame({"labelling": s, "id": queries["id"], "own": own[:, s], "cluster": c, "distance": sums[:, i], "n": int(member[:, i].sum())})
+        for i, (s, c) in enumerate(clusters)
     )
-    return agg.select("qid", s.alias("silhouette"))
 
 
-def labelled_points(df: DataFrame, id_col: str, cluster_col: str, features: list[str]) -> DataFrame:
-    """(id, cluster, features array<double>) from feature columns."""
-    return df.select(
-        F.col(id_col).cast("long").alias("id"),
-        F.col(cluster_col).cast("int").alias("cluster"),
-        F.array(*[F.col(c).cast("double") for c in features]).alias("features"),
-    )
-
+def point_scores(points: DataFrame, queries: DataFrame | None = None) -> DataFrame:
+    """``labelling, id, silhouette`` of each query (by default all points)
+    against all points, for every labelling in one pass.
 
-def point_scores(points: DataFrame, queries: DataFrame | None = None, n_queries: int | None = None) -> DataFrame:
-    """Silhouette of each query point against all points (queries default
-    to all points). Queries are broadcast when at most
-    ``BROADCAST_QUERY_ROWS``; otherwise the block-pair plan is used."""
-    ship_by_value(__name__)
+    Both tables have ``id``, ``features`` and ``labels``, an array with the
+    point's cluster in each labelling. The score is null where a labelling has
+    only one cluster."""
     queries = points if queries is None else queries
-    if n_queries is None:
-        n_queries = queries.count()
-    n_points = points.count()
-    if n_queries <= BROADCAST_QUERY_ROWS:
-        qpdf = queries.toPandas()
-        # Partition count follows the size: one task per ~20k points.
-        parts = max(1, -(-n_points // 20_000))
-        sums = points.repartition(parts).mapInPandas(_sums_against(qpdf), _SUMS_SCHEMA)
-        return _scores(sums)
-    qb = max(1, -(-n_queries // BLOCK_ROWS))
-    pb = max(1, -(-n_points // BLOCK_ROWS))
-    q_rep = queries.select(
-        F.pmod(F.xxhash64("id"), F.lit(qb)).alias("qb"),
-        F.explode(F.sequence(F.lit(0), F.lit(pb - 1))).alias("pb"),
-        "id", "cluster", "features",
-    )
-    p_rep = points.select(
-        F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("qb"),
-        F.pmod(F.xxhash64("id"), F.lit(pb)).alias("pb"),
-        "id", "cluster", "features",
-    )
-    sums = q_rep.groupBy("qb", "pb").cogroup(p_rep.groupBy("qb", "pb")).applyInPandas(
-        _block_pair_sums, _SUMS_SCHEMA
+    rows, columns = (df.count() // BLOCK_POINTS + 1 for df in (queries, points))
+    # New names on each side, as both may be the same table.
+    data = [F.col(c).alias(c) for c in ("id", "features", "labels")]
+    own_block = lambda blocks: F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+    every_block = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    left = queries.select(own_block(rows).alias("row"), every_block(columns).alias("column"), *data)
+    right = points.select(every_block(rows).alias("row"), own_block(columns).alias("column"), *data)
+    sums = left.groupBy("row", "column").cogroup(right.groupBy("row", "column")).applyInPandas(_block_sums, SUMS)
+
+    per_cluster = sums.groupBy("labelling", "id", "own", "cluster").agg(F.sum("distance").alias("distance"), F.sum("n").alias("n"))
+    own = F.col("cluster") == F.col("own")
+    per_point = per_cluster.groupBy("labelling", "id").agg(
+        F.max(F.when(own, F.try_divide("distance", F.col("n") - 1))).alias("a"),
+        F.min(F.when(~own, F.col("distance") / F.col("n"))).alias("b"),
     )
-    return _scores(sums)
+    score = F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0))
+    return per_point.select("labelling", "id", F.when(F.col("b").isNotNull(), score).alias("silhouette"))
+
+
+def one_labelling(points: DataFrame) -> DataFrame:
+    """Points with a column ``cluster`` in the form that ``point_scores`` takes."""
+    return points.select("id", "features", F.array("cluster").alias("labels"))
 
 
 def silhouette_exact(points: DataFrame) -> DataFrame:
-    """One row: mean silhouette over all points and their number; no row
-    when there are fewer than two clusters."""
-    n_clusters = points.select("cluster").distinct().limit(2).count()
-    scores = point_scores(points)
-    out = scores.agg(F.avg("silhouette").alias("silhouette"), F.count(F.lit(1)).alias("points"))
-    return out.where(F.lit(n_clusters >= 2))
+    """One row: mean silhouette over all points (``id, cluster, features``)
+    and their number; no row when there are fewer than two clusters."""
+    scores = point_scores(one_labelling(points))
+    return scores.agg(F.avg("silhouette").alias("silhouette"), F.count("*").alias("points")).where("silhouette is not null")
 
 
 def silhouette_estimate(points: DataFrame, sample_rows: int = ESTIMATE_SAMPLE_ROWS, seed: int = 42) -> DataFrame:
-    """One row: the mean silhouette over a seeded hash sample of query
-    points, each scored exactly against all points, and the exact number of
-    points. With 4,000 sampled points the standard error is below 0.01."""
-    n_clusters = points.select("cluster").distinct().limit(2).count()
-    n = points.count()
-    queries = points.withColumn("_h", F.xxhash64("id", F.lit(seed))).orderBy("_h").limit(sample_rows).drop("_h")
-    scores = point_scores(points, queries, n_queries=min(n, sample_rows))
-    out = scores.agg(F.avg("silhouette").alias("silhouette_estimate")).withColumn("points", F.lit(n).cast("bigint"))
-    return out.where(F.lit(n_clusters >= 2))
-
-
-def _multi_sums_against(queries: pd.DataFrame, n_sets: int):
-    """Worker: like ``_sums_against`` for several labellings at once; each
-    distance block is computed once and summed under every labelling."""
-    qx = np.stack(queries["features"].to_numpy()).astype(float)
-    qid = queries["id"].to_numpy().astype(np.int64)
-    ql = np.stack(queries["labels"].to_numpy()).astype(np.int64)
-
-    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        max_c = int(ql.max()) + 1 if len(ql) else 1
-        sums = np.zeros((len(qx), n_sets, max_c))
-        counts = np.zeros((n_sets, max_c), dtype=np.int64)
-        step = max(1, _CHUNK_ENTRIES // max(1, len(qx) * max(1, qx.shape[1])))
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf["features"].to_numpy()).astype(float)
-            lab = np.stack(pdf["labels"].to_numpy()).astype(np.int64)
-            for i in range(0, len(x), step):
-                xc, lc = x[i : i + step], lab[i : i + step]
-                d = np.sqrt(((qx[:, None, :] - xc[None, :, :]) ** 2).sum(axis=2))
-                for s in range(n_sets):
-                    for c in np.unique(lc[:, s]):
-                        mask = lc[:, s] == c
-                        sums[:, s, c] += d[:, mask].sum(axis=1)
-                        counts[s, c] += int(mask.sum())
-        rows = []
-        for s in range(n_sets):
-            for c in np.nonzero(counts[s])[0]:
-                rows.append(pd.DataFrame({
-                    "set": np.full(len(qid), s, dtype=np.int32), "qid": qid,
-                    "qcluster": ql[:, s].astype(np.int32), "cluster": np.full(len(qid), c, dtype=np.int32),
-                    "dist_sum": sums[:, s, c], "n": np.full(len(qid), counts[s, c], dtype=np.int64),
-                }))
-        if rows:
-            yield pd.concat(rows, ignore_index=True)
-
-    return fn
-
-
-def mean_silhouettes(points: DataFrame, n_sets: int) -> dict[int, float]:
-    """Exact mean silhouette of each of ``n_sets`` labellings in one pass.
-
-    ``points`` has id, features and ``labels`` (one label per labelling);
-    the points are broadcast as queries, so their number must be at most
-    ``BROADCAST_QUERY_ROWS``."""
-    ship_by_value(__name__)
-    n = points.count()
-    if n > BROADCAST_QUERY_ROWS:
-        raise ValueError("too many points to broadcast; score one labelling at a time")
-    qpdf = points.select("id", "features", "labels").toPandas()
-    parts = max(1, -(-n // 20_000))
-    sums = points.repartition(parts).mapInPandas(
-        _multi_sums_against(qpdf, n_sets),
-        "set int, qid long, qcluster int, cluster int, dist_sum double, n long",
-    )
-    per = sums.groupBy("set", "qid", "qcluster", "cluster").agg(F.sum("dist_sum").alias("s"), F.sum("n").alias("n"))
-    own = F.col("cluster") == F.col("qcluster")
-    agg = per.groupBy("set", "qid").agg(
-        F.max(F.when(own, F.col("s"))).alias("own_sum"),
-        F.max(F.when(own, F.col("n"))).alias("own_n"),
-        F.min(F.when(~own, F.col("s") / F.col("n"))).alias("b"),
-    )
-    a = F.col("own_sum") / (F.col("own_n") - F.lit(1))
-    b = F.col("b")
-    denom = F.greatest(a, b)
-    s = (
-        F.when((F.col("own_n") <= 1) | b.isNull(), F.lit(0.0))
-        .when(denom == F.lit(0.0), F.lit(0.0))
-        .otherwise((b - a) / denom)
-    )
-    means = agg.groupBy("set").agg(F.avg(s).alias("m")).collect()
-    return {int(r["set"]): float(r["m"]) for r in means}
+    """One row: the mean silhouette over a seeded hash sample of points, each
+    scored exactly against all points, and the exact number of points. With
+    4,000 sampled points the standard error is below 0.01."""
+    points = one_labelling(points)
+    sample = points.orderBy(F.xxhash64("id", F.lit(seed))).limit(sample_rows)
+    mean = point_scores(points, sample).agg(F.avg("silhouette").alias("silhouette_estimate"))
+    return mean.where("silhouette_estimate is not null").withColumn("points", F.lit(points.count()).cast("bigint"))
+
+
+def mean_silhouettes(points: DataFrame) -> dict[int, float]:
+    """Exact mean silhouette of each labelling, 0 if it has one cluster."""
+    means = point_scores(points).groupBy("labelling").agg(F.avg("silhouette").alias("mean"))
+    return {row.labelling: row["mean"] or 0.0 for row in means.collect()}
+
+
+ship_by_value(__name__)

@@ -25,6 +25,8 @@ PREDICTIONS_TABLE = "predictions"
 FORECAST_PANEL_TABLE = "forecast_panel"
 FORECAST_TABLE = "forecast_next_year"
 REGRESSION_RECORD = "regression_metrics"
+SEGMENT_FEATURES_TABLE = "segment_features"
+SEGMENT_INPUTS_TABLE = "segment_inputs"
 SEGMENTS_TABLE = "segments"
 CLUSTERING_RECORD = "clustering_metrics"
 MONTHLY_SCORES_TABLE = "monthly_scores"
@@ -33,6 +35,7 @@ ANOMALY_RECORD = "anomaly_metrics"
 SETTLEMENT_SCORES_TABLE = "settlement_scores"
 SETTLEMENT_ANOMALIES_TABLE = "settlement_anomalies"
 SETTLEMENT_ANOMALY_RECORD = "settlement_anomaly_metrics"
+SEGMENT_INPUTS_RECONCILED_TABLE = "segment_inputs_reconciled"
 SEGMENTS_RECONCILED_TABLE = "segments_reconciled"
 CLUSTERING_RECONCILED_RECORD = "clustering_metrics_reconciled"
 
@@ -134,21 +137,26 @@ def segment_features_standardized(spark: SparkSession, data_dir: str) -> DataFra
     return seg.standardized_points(segment_rows(spark, data_dir))
 
 
+def _stored_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """The standardised features as a written table, so that a model's many
+    passes do not go back to the raw feed, and the names of the features."""
+    z = Workspace(spark, data_dir).write_table(segment_features_standardized(spark, data_dir), SEGMENT_FEATURES_TABLE)
+    return z, [c for c in z.columns if c.startswith("z_")]
+
+
 def kmeans_fit_k(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """k-means with 20 restarts on the standardised features: cluster and
     distance to the cluster mean of every entity."""
-    z = segment_features_standardized(spark, data_dir)
-    points = kmeans.feature_points(z, "entity_id", [c for c in z.columns if c.startswith("z_")])
-    fit = kmeans.fit_many(points, [k], restarts=20, seed=42, id_col="entity_id")[k]
-    centers = kmeans.canonical_order(kmeans.refine(points, fit.centers))
-    return kmeans.assign(points, centers, "entity_id")
+    z, features = _stored_features(spark, data_dir)
+    points = kmeans.feature_points(z, "entity_id", features)
+    model = kmeans.fit_kmeans(points, [k])[k]
+    return kmeans.distances_to_mean(model.transform(points), "entity_id", len(features))
 
 
 def _mod3_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    z = segment_features_standardized(spark, data_dir)
-    zcols = [c for c in z.columns if c.startswith("z_")]
-    z = z.withColumn("_label", F.pmod(F.col("entity_id"), F.lit(3)))
-    return sil.labelled_points(z, "entity_id", "_label", zcols)
+    z, features = _stored_features(spark, data_dir)
+    label = F.pmod("entity_id", F.lit(3)).cast("int")
+    return kmeans.feature_points(z, "entity_id", features).select(F.col("entity_id").alias("id"), label.alias("cluster"), "features")
 
 
 def silhouette_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +174,8 @@ SEGMENT_COLUMNS = PANEL_COLUMNS + ["avg_withdrawal_pct", "avg_gap", "cluster"]
 
 
 def _segmentation(spark: SparkSession, data_dir: str) -> seg.Segmentation:
-    return seg.choose_k(segment_rows(spark, data_dir))
+    inputs = Workspace(spark, data_dir).write_table(segment_rows(spark, data_dir), SEGMENT_INPUTS_TABLE)
+    return seg.choose_k(inputs)
 
 
 def segment_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +218,7 @@ def segment_entities_reconciled(spark: SparkSession, data_dir: str) -> DataFrame
     ws = Workspace(spark, data_dir)
     panel = panel_of(spark, data_dir)
     profile = rec.entity_profile(reconciliation_of(spark, data_dir))
-    s = seg.choose_k(seg.segment_inputs(panel, profile))
+    s = seg.choose_k(ws.write_table(seg.segment_inputs(panel, profile), SEGMENT_INPUTS_RECONCILED_TABLE))
     cols = [c for c in SEGMENT_COLUMNS if c != "recipients_growth_pct"]
     segments = ws.write_table(s.rows.select(*cols), SEGMENTS_RECONCILED_TABLE)
     ws.write_record(seg.clustering_record(seg.Segmentation(segments, s.k, s.silhouette)), CLUSTERING_RECONCILED_RECORD)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelspark.operators import anomalies as anom
 from panelspark.operators import features as feat
-from panelspark.operators import forest, kmeans, silhouette
+from panelspark.operators import forest, kmeans, segments, silhouette
 from panelspark.operators.quantiles import exact_quantile
 from panelspark.plans import model_jobs
 
@@ -38,20 +38,25 @@ def _five_points(spark):
 
 def test_silhouette_exact_matches_hand_values(spark):
     pts = _five_points(spark)
-    per = {r.qid: r.silhouette for r in silhouette.point_scores(pts).collect()}
+    per = {r.id: r.silhouette for r in silhouette.point_scores(silhouette.one_labelling(pts)).collect()}
     assert [round(per[i], 4) for i in range(1, 6)] == [0.8, 0.75, 0.4286, 0.6364, 0.0]
     assert silhouette.silhouette_exact(pts).first().silhouette == pytest.approx(0.5230, abs=1e-4)
 
 
-def test_silhouette_block_plan_equals_broadcast_plan(spark, monkeypatch):
+def test_silhouette_needs_two_clusters(spark):
+    pts = _five_points(spark).withColumn("cluster", F.lit(0))
+    assert silhouette.silhouette_exact(pts).count() == 0
+    assert silhouette.silhouette_estimate(pts).count() == 0
+
+
+def test_silhouette_does_not_depend_on_the_blocks(spark, monkeypatch):
     rng = np.random.default_rng(3)
     rows = [(i, int(i % 3), rng.normal(size=3).tolist()) for i in range(300)]
     pts = spark.createDataFrame(rows, "id long, cluster int, features array<double>")
-    broadcast = silhouette.silhouette_exact(pts).first().silhouette
-    monkeypatch.setattr(silhouette, "BROADCAST_QUERY_ROWS", 10)
-    monkeypatch.setattr(silhouette, "BLOCK_ROWS", 70)
+    whole = silhouette.silhouette_exact(pts).first().silhouette
+    monkeypatch.setattr(silhouette, "BLOCK_POINTS", 70)
     blocked = silhouette.silhouette_exact(pts).first().silhouette
-    assert blocked == pytest.approx(broadcast, abs=1e-9)
+    assert blocked == pytest.approx(whole, abs=1e-9)
 
 
 def test_silhouette_estimate_is_close_to_exact(spark):
@@ -64,36 +69,35 @@ def test_silhouette_estimate_is_close_to_exact(spark):
     assert abs(est.silhouette_estimate - exact) <= 0.02
 
 
-def test_kmeans_finds_four_planted_groups(spark):
+def test_segmentation_finds_four_planted_groups(spark):
     rng = np.random.default_rng(7)
     centers = np.array([[0, 0], [10, 0], [0, 10], [10, 10]], dtype=float)
-    rows = []
-    for i in range(200):
-        g = i % 4
-        rows.append((i, g, (centers[g] + rng.normal(scale=0.3, size=2)).tolist()))
-    df = spark.createDataFrame(rows, "id long, group int, features array<double>")
-    fits = kmeans.fit_many(df.select("id", "features"), [3, 4, 5, 6], restarts=5)
-    scores = {}
-    for k, fit in fits.items():
-        labels = kmeans.assign(df, fit.centers)
-        lp = labels.join(df, "id").select("id", "cluster", "features")
-        scores[k] = silhouette.silhouette_exact(lp).first().silhouette
-    best = max(sorted(scores), key=lambda k: scores[k])
-    assert best == 4
-    labels = kmeans.assign(df, fits[4].centers).join(df, "id").collect()
-    pairs = {(r.group, r.cluster) for r in labels}
-    assert len(pairs) == 4  # each planted group is exactly one cluster
-
-
-def test_kmeans_laws_nearest_centre_and_all_used(spark):
+    points = [(i, i % 4, *(centers[i % 4] + rng.normal(scale=0.3, size=2)).tolist()) for i in range(200)]
+    df = spark.createDataFrame(points, "entity_id long, group int, a double, b double")
+    found = segments.choose_k(df, restarts=5, features=["a", "b"])
+    assert found.k == 4 and found.silhouette > 0.9
+    rows = found.rows.collect()
+    assert len(rows) == 200
+    assert len({(r.group, r.cluster) for r in rows}) == 4  # each planted group is exactly one cluster
+
+
+def test_segmentation_takes_only_k_below_the_number_of_rows(spark):
+    df = spark.createDataFrame([(i, float(i * i)) for i in range(4)], "entity_id long, a double")
+    assert segments.choose_k(df, restarts=2, features=["a"]).k == 3
+    with pytest.raises(ValueError):
+        segments.choose_k(df.limit(3), restarts=2, features=["a"])
+
+
+def test_kmeans_laws_nearest_mean_and_all_used(spark):
     rng = np.random.default_rng(11)
-    rows = [(i, rng.normal(size=3).tolist()) for i in range(150)]
-    df = spark.createDataFrame(rows, "id long, features array<double>")
-    fit = kmeans.fit_many(df, [5], restarts=3)[5]
-    out = kmeans.assign(df, fit.centers).join(df, "id").collect()
+    rows = [(i, *rng.normal(size=3).tolist()) for i in range(150)]
+    df = kmeans.feature_points(spark.createDataFrame(rows, "id long, a double, b double, c double"), "id", ["a", "b", "c"])
+    model = kmeans.fit_kmeans(df, [5], restarts=3)[5]
+    out = kmeans.distances_to_mean(model.transform(df), "id", 3).join(df, "id").collect()
     assert {r.cluster for r in out} == set(range(5))
+    means = np.array([np.mean([r.features for r in out if r.cluster == c], axis=0) for c in range(5)])
     for r in out:
-        d = np.sqrt(((fit.centers - np.array(r.features)) ** 2).sum(axis=1))
+        d = np.sqrt(((means - np.array(r.features)) ** 2).sum(axis=1))
         assert d.argmin() == r.cluster and d.min() == pytest.approx(r.distance)
 
 
@@ -161,7 +165,7 @@ def test_one_pass_silhouettes_equal_separate_ones(spark):
         x = rng.normal(size=2).tolist()
         rows.append((i, x, [i % 2, i % 3, int(x[0] > 0) + 2 * int(x[1] > 0)]))
     df = spark.createDataFrame(rows, "id long, features array<double>, labels array<int>")
-    means = silhouette.mean_silhouettes(df, 3)
+    means = silhouette.mean_silhouettes(df)
     for s in range(3):
         one = df.select("id", F.col("labels")[s].alias("cluster"), "features")
         assert means[s] == pytest.approx(silhouette.silhouette_exact(one).first().silhouette, abs=1e-9)
