@@ -68,11 +68,12 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, shingle_words
     )
     key = ["n_shingles", "key_a", "key_b"]
     sets = prefixes.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("set_id"))
-    first = F.min_by("entries", "doc_id").alias("entries")
     # Linked sets are at most SIZE_STEPS size classes apart.
     size_class = F.floor(F.log("n_shingles") * (SIZE_STEPS / math.log(100 / percent))).cast("int").alias("size_class")
-    entries = prefixes.where("n_shingles > 3").groupBy(*key).agg(F.min("doc_id").alias("set_id"), first)
-    lists = stored(_lists(entries.select("set_id", size_class, F.explode("entries").alias("entry"))), "lists")
+    # One document stands for all with its set; only its entries are indexed.
+    first = bounded_broadcast(stored(sets.where("n_shingles > 3").select(F.col("set_id").alias("doc_id")).distinct(), "first-documents"))
+    entries = prefixes.where("n_shingles > 3").join(first, "doc_id", "left_semi")
+    lists = stored(_lists(entries.select(F.col("doc_id").alias("set_id"), size_class, F.explode("entries").alias("entry"))), "lists")
     links = _links(documents, lists, percent, shingle_words)
     groups = connected_components(links)
     of_set = sets.join(groups, sets.set_id == groups.node, "left").select(*key, F.coalesce("component", "set_id").alias("component_id"))
@@ -179,14 +180,14 @@ def _links(documents: DataFrame, lists: DataFrame, percent: int, shingle_words:
     def link(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(spanning_links(rows, percent), columns=["a", "b"])
 
-    left = _meetings(documents, lists, shingle_words, SAMPLED_PART).applyInPandas(likely, "head bigint, set_id bigint")
+    left = _meetings(documents, lists, shingle_words, sampled_part).applyInPandas(likely, "head bigint, set_id bigint")
     left = stored(left.distinct(), "likely-lists")
-    return _meetings(documents, left, shingle_words, 1).applyInPandas(link, "a bigint, b bigint")
+    return _meetings(documents, left, shingle_words, np.asarray).applyInPandas(link, "a bigint, b bigint")
 
 
-def _meetings(documents: DataFrame, lists: DataFrame, shingle_words: int, part_of_set: int) -> GroupedData:
-    """``set_id, n_shingles, shingles`` of the sets that meet in one task, with
-    every ``part_of_set``-th shingle by hash. A list is cut into parts of
+def _meetings(documents: DataFrame, lists: DataFrame, shingle_words: int, sent: Callable) -> GroupedData:
+    """``set_id, n_shingles, shingles`` of the sets that meet in one task;
+    ``sent`` gives what is sent of a set. A list is cut into parts of
     ``BLOCK_SETS`` sets and every two parts meet, so no task holds more than
     two parts whatever the length."""
 
@@ -194,7 +195,7 @@ def _meetings(documents: DataFrame, lists: DataFrame, shingle_words: int, part_o
         for batch in batches:
             for words in words_of(batch.column(1)):
                 found = list(shingle_sets(words, shingle_words))
-                part = [x[x % np.uint64(part_of_set) == 0].tobytes() for x in found]
+                part = [sent(x).tobytes() for x in found]
                 ids = batch.column(0).slice(words.first, words.rows)
                 yield pa.RecordBatch.from_arrays([ids, pa.array(list(map(len, found)), pa.int64()), pa.array(part, pa.binary())], ["set_id", "n_shingles", "shingles"])
 
@@ -208,6 +209,13 @@ def _meetings(documents: DataFrame, lists: DataFrame, shingle_words: int, part_o
     return members.join(placed, "set_id").groupBy("head", "low", "high")
 
 
+def sampled_part(found: np.ndarray) -> np.ndarray:
+    """Every ``SAMPLED_PART``-th member of a set by hash, cut to 32 bits. Where
+    two members become one by the cut, sets only look more alike."""
+    part = found[found % np.uint64(SAMPLED_PART) == 0]
+    return np.unique((part >> np.uint64(32)).astype(np.uint32))
+
+
 def common_members(sets: list[np.ndarray]) -> np.ndarray:
     """How many members every two of the ``sets`` share."""
     sizes = np.array([len(x) for x in sets])
@@ -234,7 +242,7 @@ def possible_members(rows: pd.DataFrame, percent: int) -> np.ndarray:
     """Ids of the sets that may link with another one, judged by parts of
     them. Two sets of a similarity t differ in (1 - t) / (1 + t) of the sum of
     their sizes; where their parts alone differ more, they cannot link."""
-    common = common_members([np.frombuffer(x, np.uint64) for x in rows["shingles"]])
+    common = common_members([np.frombuffer(x, np.uint32) for x in rows["shingles"]])
     part, size = np.diag(common), rows["n_shingles"].to_numpy()
     differ = part[:, None] + part[None, :] - 2 * common
     possible = (100 + percent) * differ <= (100 - percent) * (size[:, None] + size[None, :])

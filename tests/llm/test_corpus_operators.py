@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -91,6 +92,16 @@ def test_frequent_shingles_are_indexed_in_pairs_that_similar_sets_share():
             assert len(np.intersect1d(*entries))
 
 
+def test_samples_never_rule_out_similar_sets():
+    random = np.random.default_rng(3)
+    for size in (4, 5, 30, 900):
+        shared = random.integers(0, 2**64, size, np.uint64)
+        own = random.integers(0, 2**64, size // 4, np.uint64)
+        pair = [np.unique(shared), np.unique(np.append(shared, own))]
+        rows = pd.DataFrame({"set_id": [1, 2], "n_shingles": [len(x) for x in pair], "shingles": [jaccard_join.sampled_part(x).tobytes() for x in pair]})
+        assert jaccard_join.possible_members(rows, 80).tolist() == [1, 2]
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(40)] + [(90, 91), (91, 90), (5, 5), (None, 3)]
     got = rows(components.connected_components(spark.createDataFrame(chain, "a long, b long")), "node")
