@@ -27,6 +27,15 @@ PANEL_INDICATORS: dict[str, str] = {
 }
 
 MEASURES = ["amount", "recipients", "avg_benefit"]
+# Columns of the published CSV file and what they are called here.
+PUBLISHED_COLUMNS = {
+    "co_mun": "entity_id",
+    "no_mun": "entity_name",
+    "ano": "year",
+    "social_categoria": "category",
+    "social_subcategoria": "indicator",
+    "valor": "value",
+}
 GROWTH_MEASURES = {"amount": "amount_growth_pct", "recipients": "recipients_growth_pct"}
 
 PANEL_COLUMNS = [
@@ -258,9 +267,22 @@ def normalize_schema(df: DataFrame, renames: Mapping[str, str], types: Mapping[s
     return df.select(*cols)
 
 
-def filter_category(df: DataFrame, category: str = MAIN_CATEGORY) -> DataFrame:
-    """Rows of one programme, by exact string match (case and spaces count)."""
-    return df.where(F.col("category") == F.lit(category))
+def published_feed(lines: DataFrame) -> DataFrame:
+    """The lines of published CSV files, all text, in the form of the feed.
+
+    A line's file and its place there stand for its number. Codes and years
+    that are no whole numbers become null, and so do empty names."""
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"))
+    named = normalize_schema(
+        lines.select("*", place.alias("line_id")),
+        PUBLISHED_COLUMNS | {"line_id": "line_id"},
+        {"entity_id": "bigint", "year": "int"},
+    )
+    return named.withColumns({
+        "entity_name": F.nullif("entity_name", F.lit("")),
+        "state": F.lit(None).cast("string"),
+        "published_at": F.lit(None).cast("timestamp"),
+    })
 
 
 def filter_years(df: DataFrame, start: int | None = None, end: int | None = None) -> DataFrame:

@@ -106,23 +106,6 @@ def forecast_next_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return ws.write_table(next_year_predictions(panel), FORECAST_TABLE)
 
 
-def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality record of the forecast backtest."""
-    forecast_backtest(spark, data_dir)
-    return Workspace(spark, data_dir).spark.read.schema(
-        "model string, test_year int, r2 double, mae double, rows_tested bigint"
-    ).json(Workspace(spark, data_dir).path(REGRESSION_RECORD))
-
-
-def top_forecast_errors(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
-    """The k entities the backtest missed by most."""
-    predictions = forecast_backtest(spark, data_dir)
-    order = [F.col("absolute_error").desc_nulls_last(), F.col("entity_id").asc()]
-    return reports.top_k(predictions, order, k, rank_col=None).select(
-        "entity_id", "entity_name", "target", "predicted", "absolute_error"
-    )
-
-
 # Segmentation -------------------------------------------------------------
 
 
@@ -196,20 +179,6 @@ def clustering_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ws.write_record(seg.clustering_record(seg.Segmentation(segments, s.k, s.silhouette)), CLUSTERING_RECORD)
 
 
-def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entities per cluster of the segmentation."""
-    segments = segment_entities(spark, data_dir)
-    return segments.groupBy("cluster").agg(F.count(F.lit(1)).alias("entities"))
-
-
-def cluster_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean features of each cluster, for the report."""
-    segments = segment_entities(spark, data_dir)
-    return seg.cluster_profile(
-        segments, ["amount", "recipients", "avg_benefit", "avg_withdrawal_pct", "avg_gap"]
-    )
-
-
 def segment_entities_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segmentation with withdrawal profiles from the real payments and
     settlements; writes the segments table and its clustering record."""
@@ -253,14 +222,6 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.orderBy("anomaly_score", "entity_id", "year", "month")
 
 
-def anomaly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record of the anomaly run."""
-    detect_anomalies(spark, data_dir)
-    return spark.read.schema(
-        "algorithm string, rows_analyzed bigint, anomaly_rows bigint, anomaly_rate_pct double"
-    ).json(Workspace(spark, data_dir).path(ANOMALY_RECORD))
-
-
 def anomaly_cut_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags with an approximate 3% cut (rank error at most n / 10,000)."""
     scored = monthly_scores(spark, data_dir)
@@ -268,24 +229,6 @@ def anomaly_cut_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return anom.flag_below(scored, cut).select(*MONTH_KEYS, "anomaly_flag", "anomaly_score")
 
 
-ANOMALY_VIEW_COLUMNS = [
-    "entity_id", "entity_name", "year", "month", "paid", "withdrawn", "gap", "withdrawal_pct", "risk", "anomaly_score",
-]
-
-
-def anomalies_of_year(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
-    """Flagged entity-months of a year (default: latest), most unusual first."""
-    flagged = detect_anomalies(spark, data_dir)
-    rows = reports.of_year(flagged, panel_of(spark, data_dir), year)
-    return rows.select(*ANOMALY_VIEW_COLUMNS).orderBy("anomaly_score", "entity_id", "month")
-
-
-def anomaly_leaderboard(spark: SparkSession, data_dir: str, year: int | None = None, k: int = 20) -> DataFrame:
-    """Entities with the most flagged months in a year."""
-    flagged = detect_anomalies(spark, data_dir)
-    return anom.leaderboard(reports.of_year(flagged, panel_of(spark, data_dir), year), k)
-
-
 def reconciliation_anomaly_leaderboard(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Entities with the most flagged real entity-months in each year."""
     latest = panel_of(spark, data_dir).groupBy("entity_id").agg(F.max_by("entity_name", "year").alias("entity_name"))

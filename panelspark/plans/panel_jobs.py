@@ -11,7 +11,7 @@ from panelspark.operators import reports
 from panelspark.operators.common import bounded_values
 from panelspark.plans import sqlparts as q
 from panelspark.sources.storage import Workspace
-from panelspark.sources.tables import read_catalog, read_feed
+from panelspark.sources.tables import csv_scan, read_catalog, read_feed
 
 PANEL_TABLE = "panel"
 CATEGORY_PANEL_TABLE = "category_panel"
@@ -42,6 +42,14 @@ def annual_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 ANNUAL_PANEL_SQL = f"SELECT * FROM {q.MAIN_PANEL_SQL}"
 
 
+def panel_from_csv(workspace: Workspace, path: str) -> DataFrame:
+    """The same panel from the published CSV file or files at ``path``,
+    written as the panel table of ``workspace``."""
+    schema = ", ".join(f"{name} string" for name in panel_ops.PUBLISHED_COLUMNS)
+    lines = panel_ops.published_feed(csv_scan(workspace.spark, path, schema))
+    return workspace.write_table(panel_ops.build_panel(lines), PANEL_TABLE)
+
+
 def panel_as_of(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The panel as known at ``as_of``: lines published by then, latest
     correction of each cell."""

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelspark.plans import feed_jobs, model_jobs, panel_jobs, pipeline, reconciliation_jobs
+from panelspark.plans import feed_jobs, model_jobs, panel_jobs, pipeline, reconciliation_jobs, report_jobs
 from panelspark.streaming import jobs as stream_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -62,23 +62,23 @@ def jobs() -> dict[str, Job]:
         "forecast_features": model_jobs.forecast_features,
         "forecast_backtest": model_jobs.forecast_backtest,
         "forecast_next_year": model_jobs.forecast_next_year,
-        "regression_metrics": model_jobs.regression_metrics,
-        "top_forecast_errors": model_jobs.top_forecast_errors,
+        "regression_metrics": report_jobs.regression_metrics,
+        "top_forecast_errors": report_jobs.top_forecast_errors,
         "segment_features_standardized": model_jobs.segment_features_standardized,
         "kmeans_fit_k": model_jobs.kmeans_fit_k,
         "silhouette_exact": model_jobs.silhouette_exact,
         "silhouette_estimate": model_jobs.silhouette_estimate,
         "segment_entities": model_jobs.segment_entities,
         "clustering_metrics": model_jobs.clustering_metrics,
-        "cluster_sizes": model_jobs.cluster_sizes,
-        "cluster_profile_report": model_jobs.cluster_profile_report,
+        "cluster_sizes": report_jobs.cluster_sizes,
+        "cluster_profile_report": report_jobs.cluster_profile_report,
         "segment_entities_reconciled": model_jobs.segment_entities_reconciled,
         "isolation_scores": model_jobs.isolation_scores,
         "detect_anomalies": model_jobs.detect_anomalies,
-        "anomaly_metrics": model_jobs.anomaly_metrics,
+        "anomaly_metrics": report_jobs.anomaly_metrics,
         "anomaly_cut_approx": model_jobs.anomaly_cut_approx,
-        "anomalies_of_year": model_jobs.anomalies_of_year,
-        "anomaly_leaderboard": model_jobs.anomaly_leaderboard,
+        "anomalies_of_year": report_jobs.anomalies_of_year,
+        "anomaly_leaderboard": report_jobs.anomaly_leaderboard,
         "settlement_anomalies": model_jobs.settlement_anomalies,
         "reconciliation_anomaly_leaderboard": model_jobs.reconciliation_anomaly_leaderboard,
         "feed_stream_latest": stream_jobs.feed_stream_latest,
@@ -88,6 +88,7 @@ def jobs() -> dict[str, Job]:
         "high_risk_alerts": stream_jobs.high_risk_alerts,
         "full_run": pipeline.full_run,
         "year_report_bundle": pipeline.year_report_bundle,
+        "stored_outputs": report_jobs.stored_outputs,
     }
 
 

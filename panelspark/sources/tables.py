@@ -50,30 +50,8 @@ def read_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SETTLEMENTS)
 
 
-def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a Parquet table written by these jobs (or any Parquet folder)."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
-def csv_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a comma-separated UTF-8 file with a header line.
-
-    Pass a schema for production reads; without one the types are inferred,
-    which costs an extra pass over the file."""
-    reader = spark.read.option("header", True).option("encoding", "UTF-8")
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).csv(path)
-
-
-def json_scan(
-    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = False
-) -> DataFrame:
-    """Read a JSON record (one object per line, or one document if multiline)."""
-    reader = spark.read.option("multiLine", multiline)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+def csv_scan(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read comma-separated UTF-8 files with a header line, or a folder of
+    them. Quotes are doubled inside quoted fields, which may hold line breaks;
+    a file is therefore read by one task."""
+    return spark.read.schema(schema).csv(path, header=True, encoding="UTF-8", escape='"', multiLine=True)
