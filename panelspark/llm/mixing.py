@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 OTHER = "other"
-# Shares of the tokens that the mixture should have; the rest is "other".
+# Shares of the tokens that the mixture should have; the rest is "other". Every
+# column leaves some, so that values not listed here are sampled too.
 TARGETS = {
     "source": {"src0": 0.25},
-    "lang": {"en": 0.6, "de": 0.15, "fr": 0.15, "es": 0.1},
+    "lang": {"en": 0.57, "de": 0.14, "fr": 0.14, "es": 0.1},
     "topic": {"tables": 0.02, "notes": 0.01},
 }
 MAX_PASSES = 1_000

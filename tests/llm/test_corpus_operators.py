@@ -166,6 +166,13 @@ def test_mixture_of_odd_rows(odd, empty):
     assert mixing.mixture(empty, {"source": {"s": 1.0}}, mixing.word_count()).count() == 0
 
 
+def test_mixture_samples_unlisted_and_missing_languages(spark):
+    langs = ["en"] * 6 + ["de", "fr", "es", "pt", None]
+    documents = spark.createDataFrame([(i, langs[i % 11], "src1", "articles", "a few words " * 9) for i in range(1_100)], "doc_id long, lang string, source string, topic string, text string")
+    mixed = mixing.mixture(documents, mixing.TARGETS, mixing.word_count())
+    assert {r.lang for r in mixed.select("lang").distinct().collect()} == set(langs)
+
+
 def test_neighbours_of_equal_and_unusable_vectors(spark):
     draw = np.random.default_rng(2)
     vectors = [draw.normal(size=8).tolist() for _ in range(200)] + [[3.0] * 8] * 40 + [None, [0.0] * 8, [float("nan")] * 8, [None] * 8, [1.0]]
