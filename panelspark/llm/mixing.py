@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-OTHER = "other"
-# Shares of the tokens that the mixture should have; the rest is "other". Every
-# column leaves some, so that values not listed here are sampled too.
+from panelspark.llm.scratch import stored
+
+
+class Tempered(NamedTuple):
+    """Shares in proportion to a ``power`` of each value's tokens, which brings
+    large values down and small ones up. The ``largest`` values have a share
+    each; all others, none of which is larger, have theirs together."""
+
+    power: float = 0.7
+    largest: int = 64
+
+
+# Shares of the tokens that the mixture should have. Every column leaves some to
+# the values not listed here, so that these are sampled too.
 TARGETS = {
-    "source": {"src0": 0.25},
+    "source": Tempered(),
     "lang": {"en": 0.57, "de": 0.14, "fr": 0.14, "es": 0.1},
     "topic": {"tables": 0.02, "notes": 0.01},
 }
@@ -47,33 +60,52 @@ def rake(tokens: np.ndarray, targets: list[np.ndarray], keep: float = 0.0) -> np
     return table
 
 
-def mixture(documents: DataFrame, targets: dict[str, dict[str, float]], tokens: Column, keep: float = 0.7, seed: int = 11) -> DataFrame:
+def mixture(documents: DataFrame, targets: dict[str, dict[str, float] | Tempered], tokens: Column, keep: float = 0.7, seed: int = 11) -> DataFrame:
     """The sampled rows of ``documents`` with all their columns, ``n_tokens``
     and ``probability``, with which the row was taken.
 
     ``targets`` gives, for some columns, the share of the tokens that each
     value should have; what is left to one goes to all other values, null
-    included, together. ``keep`` is the share of all tokens to take. The
+    included, together. ``Tempered`` derives the shares from the tokens; null
+    and the empty string are then one value. ``keep`` is the share of all tokens to take. The
     targets are met in expectation as far as the tokens of each combination of
     values allow, since no row is taken twice. Which rows are taken depends on ``doc_id`` and
     ``seed`` only. Rows without tokens, such as null and empty texts, have
     the probability of their combination, 0 if it has no tokens at all. An empty table gives an empty result.
 
-    Only sums over combinations of listed values reach the driver; their
-    number is bounded by ``targets``."""
-    values = {c: [*shares, OTHER] for c, shares in targets.items()}
-    listed = {f"_{c}": F.when(F.col(c).isin(list(shares)), F.col(c)).otherwise(OTHER) for c, shares in targets.items()}
-    counted = documents.withColumn("n_tokens", F.coalesce(tokens.cast("bigint"), F.lit(0))).withColumns(listed)
-    sums = np.zeros([len(v) for v in values.values()])
-    for row in counted.groupBy(*listed).agg(F.sum("n_tokens").alias("n")).collect():
-        sums[tuple(v.index(row[f"_{c}"]) for c, v in values.items())] = row.n
-    wanted = rake(sums, [np.array([*s.values(), max(0.0, 1 - sum(s.values()))]) for s in targets.values()], keep)
-    rate = np.divide(wanted * sums.sum() * keep, sums, out=np.zeros_like(sums), where=sums > 0)
-    key = F.concat_ws("\u0001", *listed)
-    rates = {"\u0001".join(v[i] for v, i in zip(values.values(), at)): float(r) for at, r in np.ndenumerate(rate)}
-    chance = F.element_at(F.create_map(*[F.lit(x) for pair in rates.items() for x in pair]), key)
+    Only sums over combinations of values with a share of their own reach the
+    driver; their number is bounded by ``targets``."""
+    counted = documents.withColumn("n_tokens", F.coalesce(tokens.cast("bigint"), F.lit(0)))
+    sums = stored(counted.groupBy(*[_value(c).alias(c) for c in targets]).agg(F.sum("n_tokens").alias("n_tokens")), "mixture-tokens")
+    shares = {c: tempered_shares(sums, c, t) if isinstance(t, Tempered) else t for c, t in targets.items()}
+    places = [_place(c, list(s)) for c, s in shares.items()]
+    table = np.zeros([len(s) + 1 for s in shares.values()])
+    for *at, n in sums.groupBy(*[p.alias(f"_{i}") for i, p in enumerate(places)]).agg(F.sum("n_tokens")).collect():
+        table[tuple(at)] = n
+    wanted = rake(table, [np.array([max(0.0, 1 - sum(s.values())), *s.values()]) for s in shares.values()], keep)
+    rate = np.divide(wanted * table.sum() * keep, table, out=np.zeros_like(table), where=table > 0)
+    cell = F.lit(0)
+    for place, size in zip(places, table.shape):
+        cell = cell * size + place
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    return counted.withColumn("probability", chance).where(draw < F.col("probability")).drop(*listed)
+    return counted.withColumn("probability", F.get(F.lit(rate.ravel().tolist()), cell)).where(draw < F.col("probability"))
+
+
+def tempered_shares(sums: DataFrame, column: str, target: Tempered) -> dict[str, float]:
+    """The shares of the largest values of ``column``, given ``n_tokens`` by
+    combination of values."""
+    weights = sums.groupBy(column).agg(F.sum("n_tokens").alias("n")).where("n > 0").withColumn("weight", F.pow("n", F.lit(target.power)))
+    total = weights.agg(F.sum("weight")).first()[0]
+    return {row[column]: row.weight / total for row in weights.orderBy(F.desc("n"), column).limit(target.largest).collect()}
+
+
+def _value(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def _place(column: str, listed: list[str]) -> Column:
+    """The place of a value in ``listed``, counted from 1, or 0."""
+    return F.array_position(F.lit(listed), _value(column)).cast("int") if listed else F.lit(0)
 
 
 def word_count(text: str = "text") -> Column:

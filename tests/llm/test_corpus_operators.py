@@ -173,6 +173,14 @@ def test_mixture_samples_unlisted_and_missing_languages(spark):
     assert {r.lang for r in mixed.select("lang").distinct().collect()} == set(langs)
 
 
+def test_mixture_brings_down_any_large_source(spark):
+    sources = ["big"] * 8 + ["other", "b", "c", None]
+    documents = spark.createDataFrame([(i, "en", sources[i % 12], "articles", "a few words " * 9) for i in range(1_200)], "doc_id long, lang string, source string, topic string, text string")
+    for target in (mixing.TARGETS["source"], mixing.Tempered(largest=2)):
+        chance = {r.source: r.probability for r in mixing.mixture(documents, mixing.TARGETS | {"source": target}, mixing.word_count()).collect()}
+        assert set(chance) == set(sources) and all(chance["big"] < chance[s] for s in ("other", "b", "c", None))
+
+
 def test_neighbours_of_equal_and_unusable_vectors(spark):
     draw = np.random.default_rng(2)
     vectors = [draw.normal(size=8).tolist() for _ in range(200)] + [[3.0] * 8] * 40 + [None, [0.0] * 8, [float("nan")] * 8, [None] * 8, [1.0]]
