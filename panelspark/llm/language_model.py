@@ -1,15 +1,15 @@
 """Documents scored by a hierarchical Pitman-Yor language model.
 
 A text is its words and then one end mark. Each token is a customer in the
-restaurant of its context, the ending of the word before, and dishes are
-words. A table that opens there sends a customer to the restaurant that all
-contexts share; a table that opens there is a word never met before. Seats
-are drawn by Gibbs sampling, and the probabilities are averages over several
-seatings.
-
-The customers of one word, in all contexts, are one row of a table. Given how
-many tables each restaurant has in all, words are independent, so a pass over
-this table seats all words in parallel, and the next one uses its totals.
+restaurant of its context, the word before, and dishes are words. A table that
+opens there sends a customer to the restaurant that all contexts share; a table
+that opens there is a word never met before. Seats are drawn by Gibbs sampling,
+and the probabilities are averages over several seatings.
+
+The customers of one word in one context are one row of a table. Given how many
+tables each context and each word has in all, these rows are independent, so a
+pass seats all of them in parallel, and the next one uses its totals. A single
+customer always has one table, so only repeated pairs take part.
 """
 
 from __future__ import annotations
@@ -23,81 +23,62 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm.scratch import stored
-from panelspark.llm.words import Words, stream, words_of
+from panelspark.llm.words import Words, mix, stream, words_of
 from panelspark.operators.common import ship_by_value
 
-# Contexts take the lowest five bits of a word's hash; the rest is the word.
-CONTEXTS = 32
-WORD_BITS = np.uint64(2**64 - CONTEXTS)
-END = stream(9, 1)[0] & WORD_BITS
+START, END, PAIR_VALUE = stream(9, 3)
 STRENGTH = 1.0
 BUFFER_TOKENS = 4_000_000
-# The most frequent words, with all their probabilities 34 MB, go to every
-# executor. All other words are looked up with a join.
-FREQUENT_WORDS = 1 << 18
+# The most frequent pairs of words, at most this many, go to every executor
+# (16 MB). All other pairs are looked up with a join.
+FREQUENT_PAIRS = 1 << 20
 PASSES = 3
-BURN_IN = 2
 SEATINGS = 4
 
 
-def tokens_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """All tokens of the texts as word hash and context in one number, and
-    where each text begins. The context of a first token is 0."""
+def tokens_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The contexts and words of all tokens of the texts, and where each text
+    begins. The context of a first token is ``START``."""
     sizes = np.diff(words.bounds) + 1
     begins = np.append(0, np.cumsum(sizes))
     token = np.full(begins[-1], END)
-    context = np.zeros(begins[-1], np.uint64)
+    context = np.full(begins[-1], START)
     is_word = np.ones(begins[-1], bool)
     is_word[begins[1:] - 1] = False
-    token[is_word] = words.hashes & WORD_BITS
-    context[np.flatnonzero(is_word) + 1] = words.last_bytes & (CONTEXTS - 1)
-    return token | context, begins
+    token[is_word] = words.hashes
+    context[np.flatnonzero(is_word) + 1] = words.hashes
+    return context, token, begins
 
 
-def count_tokens(documents: DataFrame) -> DataFrame:
-    """``word, contexts, n``: one row per word with the contexts in which it
-    occurs and how often."""
+def pair_of(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One number for each context and word."""
+    return mix(context * (PAIR_VALUE | np.uint64(1)) + word)
+
+
+def count_pairs(documents: DataFrame) -> DataFrame:
+    """``context, word, n``: how often each word follows each context. Every
+    task adds up its own pairs before they are shuffled."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def flush() -> pa.RecordBatch:
-            token, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array((token & WORD_BITS).view(np.int64)), pa.array((token % CONTEXTS).astype(np.int32)), pa.array(n)], ["word", "context", "n"])
+            context, word = (np.concatenate(x) for x in zip(*held))
+            _, first, n = np.unique(pair_of(context, word), return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(context[first].view(np.int64)), pa.array(word[first].view(np.int64)), pa.array(n)], ["context", "word", "n"])
 
         for batch in batches:
             for words in words_of(batch.column(0)):
-                held.append(tokens_of(words)[0])
-                size += len(held[-1])
+                held.append(tokens_of(words)[:2])
+                size += len(held[-1][0])
                 if size >= BUFFER_TOKENS:
                     yield flush()
                     held, size = [], 0
         if held:
             yield flush()
 
-    found = documents.select("text").mapInArrow(count, "word bigint, context int, n bigint")
-    by_context = F.collect_list(F.struct("context", "n")).alias("seen")
-    return found.groupBy("word", "context").agg(F.sum("n").alias("n")).groupBy("word").agg(by_context).select("word", F.col("seen.context").alias("contexts"), F.col("seen.n").alias("n"))
-
-
-class Restaurants(NamedTuple):
-    """What all words share: customers and tables of each context's
-    restaurant, number of words, discounts of contexts and of the shared one."""
-
-    customers: np.ndarray
-    tables: np.ndarray
-    words: int
-    discount: float
-    shared_discount: float
-
-    @property
-    def back_off(self) -> np.ndarray:
-        """Chance, by context, that a customer opens a table."""
-        return (STRENGTH + self.discount * self.tables) / (STRENGTH + self.customers)
-
-    @property
-    def new_word(self) -> float:
-        return (STRENGTH + self.shared_discount * self.words) / (STRENGTH + self.tables.sum())
+    found = documents.select("text").mapInArrow(count, "context bigint, word bigint, n bigint")
+    return found.groupBy("context", "word").agg(F.sum("n").alias("n"))
 
 
 def seat(customers: np.ndarray, opening: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -120,58 +101,66 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, random: np
     return tables
 
 
-def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return column.flatten().to_numpy(zero_copy_only=False), np.append(0, np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False)))
-
-
-def seat_words(batch: pa.RecordBatch, state: Restaurants, seatings: int) -> tuple[np.ndarray, ...]:
-    """Gibbs sampling over the rows of a batch (``word, contexts, n``).
-
-    Returns contexts, customers, list bounds, the averages of each context's
-    own probability and of the shared one, and the last seating's tables."""
-    context, bounds = _lists(batch.column(1))
-    n, _ = _lists(batch.column(2))
-    random = np.random.default_rng([17, seatings, abs(batch.column(0)[0].as_py())])
-    sizes = np.diff(bounds)
-    tables = np.ones(len(n))
-    own, shared = np.zeros(len(n)), np.zeros(len(sizes))
-    weight = STRENGTH + state.discount * state.tables[context]
-    for sweep in range(BURN_IN + seatings):
-        root = (np.add.reduceat(tables, bounds[:-1]) - state.shared_discount) / (STRENGTH + state.tables.sum())
-        tables = seat(n, weight * np.repeat(root, sizes), state.discount, random)
-        if sweep >= BURN_IN:
-            own += (n - state.discount * tables) / (STRENGTH + state.customers[context]) / seatings
-            shared += (np.add.reduceat(tables, bounds[:-1]) - state.shared_discount) / (STRENGTH + state.tables.sum()) / seatings
-    return context, n, bounds, own, shared, tables
-
-
-def seat_all(counts: DataFrame) -> Restaurants:
-    """Seat the customers of all words, ``PASSES`` times."""
-    cells = counts.select("word", F.explode(F.arrays_zip("contexts", "n")).alias("cell")).select(F.col("cell.contexts").alias("context"), F.col("cell.n").alias("n"))
-    once, twice = (F.sum((F.col("n") == i).cast("bigint")) for i in (1, 2))
-    rows = cells.groupBy("context").agg(F.sum("n").alias("customers"), F.count("*").alias("cells"), once.alias("once"), twice.alias("twice")).collect()
-    customers, tables = np.zeros(CONTEXTS), np.zeros(CONTEXTS)
-    for row in rows:
-        customers[row.context], tables[row.context] = row.customers, row.cells
-    total = F.aggregate("n", F.lit(0).cast("bigint"), lambda a, b: a + b)
-    words = counts.agg(F.count("*").alias("n"), F.sum((total == 1).cast("int")).alias("once"), F.sum((total == 2).cast("int")).alias("twice")).first()
-    discount = _discount(sum(r.once for r in rows), sum(r.twice for r in rows))
-    state = Restaurants(customers, tables, words.n, discount, _discount(words.once or 0, words.twice or 0))
-    for _ in range(PASSES):
-
-        def run(batches: Iterator[pa.RecordBatch], state: Restaurants = state) -> Iterator[pa.RecordBatch]:
-            found = np.zeros(CONTEXTS)
+class Model(NamedTuple):
+    """``pairs``: ``context, word, n, chance, seen`` with the log10 of the
+    word's probability in that context and of its count plus one. ``contexts``:
+    ``context, back_off``, the chance that a customer opens a table. ``words``:
+    ``word, n, shared`` with the probability in the shared restaurant.
+    ``new_word`` is that of all words never met."""
+
+    pairs: DataFrame
+    contexts: DataFrame
+    words: DataFrame
+    n_tokens: int
+    vocabulary: int
+    new_word: float
+
+
+def learn(counts: DataFrame) -> Model:
+    """Seat the customers of all pairs in ``counts``, ``PASSES`` times to
+    settle and then ``SEATINGS`` times for the averages."""
+    single = F.count_if(F.col("n") == 1).alias("single")
+    seen = {c: stored(counts.groupBy(c).agg(F.sum("n").alias("customers"), F.count("*").cast("double").alias("tables"), single), f"{c}-counts") for c in ("context", "word")}
+    pairs = counts.agg(single, F.count_if(F.col("n") == 2).alias("double")).first()
+    once, twice = (F.count_if(F.col("customers") == i) for i in (1, 2))
+    words = seen["word"].agg(F.count("*").alias("n"), F.coalesce(F.sum("customers"), F.lit(0)).alias("tokens"), once.alias("once"), twice.alias("twice")).first()
+    discount, shared_discount = _discount(pairs.single, pairs.double), _discount(words.once, words.twice)
+
+    def chances(contexts: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+        total = STRENGTH + (words.agg(F.sum("tables")).first()[0] or 0.0)
+        weight = STRENGTH + discount * F.col("tables")
+        shared = (F.col("tables") - shared_discount) / total
+        return contexts.select("context", weight.alias("weight"), (STRENGTH + F.col("customers")).alias("room")), words.select("word", F.col("customers").alias("word_n"), shared.alias("shared")), total
+
+    def seated(seatings: int) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if len(batch):
-                    context, *_, seated = seat_words(batch, state, 1)
-                    found += np.bincount(context, seated, CONTEXTS)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(CONTEXTS, dtype=np.int32)), pa.array(found)], ["context", "tables"])
-
-        tables = np.zeros(CONTEXTS)
-        for row in counts.mapInArrow(run, "context int, tables double").groupBy("context").agg(F.sum("tables").alias("tables")).collect():
-            tables[row.context] = row.tables
-        state = state._replace(tables=tables)
-    return state
+                    n, opening = (batch.column(i).to_numpy() for i in (2, 3))
+                    random = np.random.default_rng([17, seatings, *(abs(batch.column(i)[0].as_py()) for i in (0, 1))])
+                    tables = sum(seat(n, opening, discount, random) for _ in range(seatings)) / seatings
+                    yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(tables)], ["context", "word", "n", "tables"])
+
+        repeated = counts.where("n > 1").join(contexts, "context").join(shared, "word").select("context", "word", "n", (F.col("weight") * F.col("shared")).alias("opening"))
+        # Sorted, so that the same pairs get the same draws in every run.
+        return repeated.sortWithinPartitions("word", "context").mapInArrow(run, "context bigint, word bigint, n bigint, tables double")
+
+    contexts, shared, total = chances(seen["context"], seen["word"])
+    for step in range(PASSES + 1):
+        repeated = stored(seated(SEATINGS), "seated-pairs") if step == PASSES else seated(1)
+        sums = stored(repeated.groupingSets([["context"], ["word"]], "context", "word").agg(F.sum("tables").alias("more")), "tables")
+        now = [stored(seen[c].join(sums.where(F.col(c).isNotNull()).select(c, "more"), c, "left").select(c, "customers", (F.col("single") + F.coalesce("more", F.lit(0.0))).alias("tables")), f"{c}-tables") for c in seen]
+        contexts, shared, total = chances(*now)
+    own = (F.col("n") - discount * F.col("tables")) / F.col("room")
+    chance = F.log10(own + F.col("weight") / F.col("room") * F.col("shared")).cast("float")
+    every = counts.where("n = 1").withColumn("tables", F.lit(1.0)).unionByName(repeated)
+    known = every.join(contexts, "context").join(shared, "word").select("context", "word", "n", chance.alias("chance"), F.log10(F.col("word_n") + 1).cast("float").alias("seen"))
+    return Model(
+        stored(known, "pair-probabilities"),
+        contexts.select("context", (F.col("weight") / F.col("room")).alias("back_off")),
+        shared.select("word", F.col("word_n").alias("n"), "shared"),
+        int(words.tokens), words.n, (STRENGTH + shared_discount * words.n) / total,
+    )
 
 
 def _discount(once: int, twice: int) -> float:
@@ -179,18 +168,17 @@ def _discount(once: int, twice: int) -> float:
     return min(max(once / max(once + 2 * twice, 1), 0.05), 0.95)
 
 
-def probabilities(counts: DataFrame, state: Restaurants) -> DataFrame:
-    """``word, n, shared, contexts, own``: the average probabilities of each
-    word, in the shared restaurant and by context."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                _, n, bounds, own, shared, _ = seat_words(batch, state, SEATINGS)
-                own = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(own.astype(np.float32)))
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.add.reduceat(n, bounds[:-1])), pa.array(shared), batch.column(1), own], ["word", "n", "shared", "contexts", "own"])
-
-    return counts.mapInArrow(run, "word bigint, n bigint, shared double, contexts array<int>, own array<float>")
+def frequent_pairs(pairs: DataFrame) -> DataFrame:
+    """The most frequent of ``pairs``, at most ``FREQUENT_PAIRS``. Counts are
+    compared by eighths of a power of two, so nothing needs to be sorted."""
+    level = F.floor(F.log2("n") * 8)
+    least, size = None, 0
+    for row in pairs.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        size += row["count"]
+        if size > FREQUENT_PAIRS:
+            break
+        least = row.level
+    return pairs.where(level >= least) if least is not None else pairs.limit(0)
 
 
 def score_documents(documents: DataFrame, learn_from: Column) -> DataFrame:
@@ -203,51 +191,49 @@ def score_documents(documents: DataFrame, learn_from: Column) -> DataFrame:
     added to every count. ``n_known`` counts tokens met in training. Null and
     empty texts are an end mark. Without training rows all words are new, and
     both scores follow from the formulas with zero counts."""
-    counts = stored(count_tokens(documents.where(learn_from)), "token-counts")
-    state = seat_all(counts)
-    model = stored(probabilities(counts, state), "word-probabilities")
-    n_tokens, vocabulary, back_off, new_word = int(state.customers.sum()), state.words, state.back_off, state.new_word
-    base_total = np.log10(n_tokens + vocabulary + 1)
-    # Ties at the border are cut by the word's hash; either way a word is found.
-    top = model.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
-    listed = np.array(top["word"].combine_chunks().to_numpy()).view(np.uint64)
-    context, bounds = _lists(top["contexts"].combine_chunks())
-    dense = np.outer(top["shared"].to_numpy(), back_off)
-    dense[np.repeat(np.arange(len(listed)), np.diff(bounds)), context] += _lists(top["own"].combine_chunks())[0]
+    model = learn(stored(count_pairs(documents.where(learn_from)), "pair-counts"))
+    base_total = np.log10(model.n_tokens + model.vocabulary + 1)
+    top = frequent_pairs(model.pairs).select("context", "word", "chance", "seen").toArrow()
+    context, word, chance, seen = (top[c].to_numpy() for c in top.column_names)
+    listed = pair_of(context.view(np.uint64), word.view(np.uint64))
     order = np.argsort(listed)
-    listed, dense, seen = listed[order], np.log10(dense[order]).astype(np.float32), np.log10(top["n"].to_numpy()[order] + 1)
+    listed, chance, seen = listed[order], chance[order], seen[order]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in words_of(batch.column(2)):
-                token, begins = tokens_of(words)
-                word = token & WORD_BITS
-                at = np.minimum(np.searchsorted(listed, word), max(len(listed) - 1, 0))
-                known = listed[at] == word if len(listed) else np.zeros(len(word), bool)
-                base, full = np.zeros(len(word)), np.zeros(len(word))
-                base[known] = seen[at[known]]
-                full[known] = dense[at[known], (token[known] % CONTEXTS).astype(int)]
+                context, word, begins = tokens_of(words)
+                pair = pair_of(context, word)
+                at = np.minimum(np.searchsorted(listed, pair), max(len(listed) - 1, 0))
+                known = listed[at] == pair if len(listed) else np.zeros(len(pair), bool)
+                base, full = np.zeros(len(pair)), np.zeros(len(pair))
+                base[known], full[known] = seen[at[known]], chance[at[known]]
                 rare = np.append(0, np.cumsum(~known))[begins].astype(np.int32)
                 sums = [np.add.reduceat(x, begins[:-1]) for x in (known.astype(np.int64), base, full)]
                 rows = [batch.column(i).slice(words.first, words.rows) for i in (0, 1)]
-                rest = pa.ListArray.from_arrays(pa.array(rare), pa.array(token[~known].view(np.int64)))
-                yield pa.RecordBatch.from_arrays([*rows, pa.array(np.diff(begins)), *map(pa.array, sums), rest], ["row", "doc_id", "n_tokens", "n_known", "base", "full", "rare"])
+                rest = [pa.ListArray.from_arrays(pa.array(rare), pa.array(x[~known].view(np.int64))) for x in (context, word)]
+                yield pa.RecordBatch.from_arrays([*rows, pa.array(np.diff(begins)), *map(pa.array, sums), *rest], ["row", "doc_id", "n_tokens", "n_known", "base", "full", "contexts", "words"])
 
     numbered = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    scored = stored(numbered.mapInArrow(score, "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base double, full double, rare array<bigint>"), "token-scores")
-
-    rare = scored.select("row", F.explode("rare").alias("token")).select("row", F.col("token").bitwiseAND(F.lit(-CONTEXTS)).alias("word"), F.col("token").bitwiseAND(F.lit(CONTEXTS - 1)).cast("int").alias("context"))
-    own = F.coalesce(F.get("own", F.array_position("contexts", F.col("context")).cast("int") - 1), F.lit(0.0))
-    chance = own + F.get(F.lit(back_off.tolist()), F.col("context")) * F.coalesce("shared", F.lit(float(new_word)))
-    rest = rare.join(model, "word", "left").groupBy("row").agg(
-        F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_base"), F.sum(F.log10(chance)).alias("rare_full")
+    scored = stored(numbered.mapInArrow(score, "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base double, full double, contexts array<bigint>, words array<bigint>"), "token-scores")
+
+    # Pairs met in training are added up by text; the others keep their words.
+    rare = scored.select("row", F.explode(F.arrays_zip("contexts", "words")).alias("pair")).select("row", F.col("pair.contexts").alias("context"), F.col("pair.words").alias("word"))
+    unmet = F.col("chance").isNull()
+    looked_up = rare.join(model.pairs.drop("n"), ["context", "word"], "left").groupBy("row", F.when(unmet, F.col("context")).alias("context"), F.when(unmet, F.col("word")).alias("word"))
+    looked_up = stored(looked_up.agg(F.count("*").alias("times"), F.sum("seen").alias("base"), F.sum("chance").alias("full")), "rare-pairs")
+    met = looked_up.where("word is null").select("row", F.col("times").alias("known"), "base", "full")
+    backed_off = F.log10(F.coalesce("back_off", F.lit(1.0)) * F.coalesce("shared", F.lit(float(model.new_word))))
+    others = looked_up.where("word is not null").select("row", "context", "word", "times").join(model.contexts, "context", "left").join(model.words, "word", "left").select(
+        "row", F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0).alias("known"), (F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("base"), (F.col("times") * backed_off).alias("full")
     )
+    rest = met.unionByName(others).groupBy("row").agg(F.sum("known").alias("rare_known"), F.sum("base").alias("rare_base"), F.sum("full").alias("rare_full"))
     zero = F.lit(0)
-    return scored.drop("rare").join(rest, "row", "left").select(
+    return scored.drop("contexts", "words").join(rest, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", zero)).alias("n_known"),
-        F.lit(n_tokens).cast("bigint").alias("train_tokens"),
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
         (F.col("base") + F.coalesce("rare_base", zero) - F.col("n_tokens") * F.lit(float(base_total))).alias("base_score"),
         (F.col("full") + F.coalesce("rare_full", zero)).alias("score"),
     )

@@ -225,6 +225,12 @@ def test_language_model_beats_single_words_on_held_out_text(spark, odd, empty):
     assert language_model.score_documents(empty, F.lit(True)).count() == 0
 
 
+def test_language_model_learns_which_word_follows_which(spark):
+    texts = ["big dog", "jug cat"] * 30 + ["big dog", "big cat"]
+    got = rows(language_model.score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.col("doc_id") < 60))
+    assert got[60].score > got[61].score + 1 and got[60].base_score == pytest.approx(got[61].base_score)
+
+
 @pytest.mark.parametrize("job,sql,key", [(exact_dedup.exact_copies, exact_dedup.EXACT_COPIES_SQL, "doc_id"), (url_filter.page_verdicts, url_filter.PAGE_VERDICTS_SQL, "page_id")])
 def test_job_matches_reference_sql(spark, job, sql, key):
     import duckdb
