@@ -123,6 +123,14 @@ def test_boilerplate_lines_of_a_site(spark, empty):
     assert line_dedup.drop_boilerplate(empty.withColumnRenamed("source", "site")).count() == 0
 
 
+def test_passages_repeated_across_sites_stay_once(spark):
+    passage = "a long passage " * 20
+    pages = [(i, f"site {i % 50}", f"own {i}\n{passage if i % 30 == 7 else 'short'}") for i in range(400)]
+    got = rows(line_dedup.drop_boilerplate(spark.createDataFrame(pages, "doc_id long, site string, text string")))
+    assert got[7].text == pages[7][2] and got[8].text == pages[8][2]
+    assert {got[i].text == f"own {i}" for i in range(37, 400, 30)} == {True}
+
+
 def test_url_rules(spark):
     urls = ["http://a.example.org/en/12", "https://EXAMPLE.org/es/?x", "http://myexample.org", "no url", None, "ftp://x.com/de/#a", "x://"]
     pages = spark.createDataFrame([(i, u, "x", "y") for i, u in enumerate(urls)], "page_id long, url string, host string, rule string")
