@@ -82,7 +82,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     that most likely hold its neighbours. Buckets are gathered in shards of
     bounded size, and a crowded one, such as that of many equal vectors, is
     spread over several shards, which each query visits all. Shards send back
-    only their best ``k`` for a query."""
+    only their best ``k`` for a query. A query that finds fewer than ``k`` rows
+    this way, although there are more, is compared with all vectors."""
     vectors = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), is_query.alias("is_query")).where(usable(vectors, "embedding"))
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, v: s + v * v))
     shape = vectors.groupBy(F.size("embedding").alias("dimensions")).agg(F.count("*").alias("n"), F.max(norm).alias("scale")).orderBy(F.desc("n"), "dimensions").first()
@@ -131,8 +132,29 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     visits, block = visits.drop("parts"), block.drop("parts").toDF("table", "shard", "vec_id", "bucket", "vector", "part")
     near = visits.groupBy(*place).cogroup(block.groupBy(*place)).applyInPandas(search, "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = near.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    ranked = lambda found: found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    near = stored(ranked(near), "near")
+
+    def search_all(key: tuple, queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(queries) and len(block):
+            ids, x = block["vec_id"].to_numpy(), np.stack(block["embedding"].to_numpy())
+            for begin in range(0, len(queries), 256):
+                part = queries[begin : begin + 256]
+                vectors = np.stack(part["query"].to_numpy())
+                found += [best_of(query, vector, np.flatnonzero(ids != query), products, ids, x, k) for query, vector, products in zip(part["query_id"], vectors, vectors @ x.T)]
+        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+
+    enough = min(k, vectors.select("vec_id").distinct().count() - 1)
+    complete = near.groupBy("query_id").agg(F.count("*").alias("n")).where(F.col("n") >= enough)
+    short = vectors.where("is_query").select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query")).join(complete, "query_id", "left_anti")
+    short = stored(short if enough else short.limit(0), "short-queries")
+    if short.isEmpty():
+        return near
+    everywhere = short.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    blocks = vectors.select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("part"), "vec_id", "embedding")
+    exact = everywhere.groupBy("part").cogroup(blocks.groupBy("part")).applyInPandas(search_all, "query_id bigint, vec_id bigint, score double")
+    return near.join(short.select("query_id").distinct(), "query_id", "left_anti").select(*near.columns).unionByName(ranked(exact))
 
 
 def best_of(query: int, vector: np.ndarray, rows: np.ndarray, products: np.ndarray, ids: np.ndarray, x: np.ndarray, k: int) -> pd.DataFrame:

@@ -207,6 +207,17 @@ def test_neighbours_of_equal_and_unusable_vectors(spark):
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_are_complete_for_distant_vectors_of_unequal_length(spark):
+    x = np.random.default_rng(4).normal(size=(40, 8))
+    x = np.vstack([x, -x])
+    x[0] *= 1_000
+    table = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(table, F.lit(True), k=79).toPandas()
+    assert got.groupby("query_id").size().tolist() == [79] * 80
+    for query, mine in got.groupby("query_id"):
+        assert np.allclose(mine.sort_values("rank").score, np.sort(np.delete(x @ x[query], query))[::-1])
+
+
 def test_quality_on_held_out_documents(spark):
     scores = quality.document_quality(spark, data_dir("sf0.01"))
     labels = spark.read.parquet(os.path.join(data_dir("sf0.01"), "labels.parquet"))
