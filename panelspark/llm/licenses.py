@@ -35,12 +35,12 @@ TEMPLATES = [
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "free of charge to any person obtaining a copy"),
     Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "with or without fee"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
-    Template("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
-    Template("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
-    Template("lgpl", "licensed under the gnu lesser general public license", "gnu lesser general public license"),
-    Template("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2"),
-    Template("cc-by-sa", "licensed under cc by sa", "cc by sa"),
-    Template("cc0", "dedicated to the public domain under cc0", "public domain under cc0"),
+    Template("gpl-3", "gnu general public license version 3", "gnu general public license version 3"),
+    Template("gpl-2", "gnu general public license version 2", "gnu general public license version 2"),
+    Template("lgpl", "gnu lesser general public license", "gnu lesser general public license"),
+    Template("mpl-2", "mozilla public license v 2", "mozilla public license v 2"),
+    Template("cc-by-sa", "cc by sa", "cc by sa"),
+    Template("cc0", "public domain under cc0", "public domain under cc0"),
     Template("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
     Template("all-rights-reserved", "all rights reserved", "all rights reserved"),
 ]
@@ -88,15 +88,15 @@ def scan_licenses(documents: DataFrame, templates: list[Template] = TEMPLATES) -
         codes = F.element_at(postings, F.get("words", i))
         return F.transform(codes, lambda c: (i - F.floor(c / 1000)) * 1000 + c % 1000)
 
-    rows = rows.withColumn("proposed", F.filter(F.array_distinct(F.flatten(F.transform("hits", starts))), lambda p: p >= 0))
+    rows = rows.withColumn("proposed", F.array_distinct(F.flatten(F.transform("hits", starts))))
 
     texts = [t.text.split() for t in templates]
     listed = F.array(*[F.struct(F.lit(t.label).alias("label"), F.lit(t.phrase).alias("phrase"), F.lit(w).alias("words"), _key_places(t).alias("key")) for t, w in zip(templates, texts)])
 
     def judged(p: Column) -> Column:
-        start, template = F.floor(p / 1000).cast("int"), F.get(listed, (p % 1000).cast("int"))
-        here = F.slice("words", start + 1, F.size(template["words"]))
-        same = F.zip_with(here, template["words"], lambda a, b: F.coalesce((a == b).cast("int"), F.lit(0)))
+        start, template = F.floor(p / 1000).cast("int"), F.get(listed, F.pmod(p, F.lit(1000)).cast("int"))
+        # A notice may begin before the text does; places outside have no word.
+        same = F.transform(template["words"], lambda w, i: F.coalesce((F.get("words", start + i) == w).cast("int"), F.lit(0)))
         in_key = F.forall(template["key"], lambda k: F.coalesce(F.get(same, k) == 1, F.lit(False)))
         share = F.aggregate(same, F.lit(0), lambda a, b: a + b) / F.size(template["words"])
         return F.struct(start.alias("start"), template["label"].alias("label"), template["phrase"].alias("phrase"), F.when(in_key, share).otherwise(0.0).alias("share"))

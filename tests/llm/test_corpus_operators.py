@@ -115,6 +115,12 @@ def test_licences(odd, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_short_and_cut_off_licence_notices(spark):
+    notices = {"GNU General Public License Version 3": "gpl-3", "a GNU Lesser General Public License": "lgpl", "CC BY-SA": "cc-by-sa", "free of charge, to any person obtaining a copy of this software": "mit", "the public license": ""}
+    got = rows(licenses.scan_licenses(spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")))
+    assert [got[i].labels for i in range(5)] == list(notices.values())
+
+
 def test_boilerplate_lines_of_a_site(spark, empty):
     pages = [(i, "a", f"Home \nown {i}") for i in range(20)] + [(20, "b", "Home"), (21, None, None)]
     got = rows(line_dedup.drop_boilerplate(spark.createDataFrame(pages, "doc_id long, site string, text string"), ratio=0.5))
