@@ -32,7 +32,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 RUNS = re.compile(rf" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+").findall
 # Text whose distinct words are merged together, unless one text is longer.
-CHUNK_CHARS = 12_000_000
+CHUNK_CHARS = 3_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -146,14 +146,20 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame
     ``text``; further columns are ignored): the token ids as little-endian
     32-bit numbers and the bytes they decode to. Null and empty texts have no
     tokens."""
-    return documents.select("doc_id", "text").mapInArrow(_coder(ranks, lambda tokens, decoded: [tokens, decoded]), "doc_id bigint, tokens binary, decoded binary")
+    return documents.select("doc_id", "text").mapInArrow(_coder(ranks, lambda tokens, decoded: [tokens, list(decoded)]), "doc_id bigint, tokens binary, decoded binary")
+
+
+def encode_only(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``doc_id, tokens`` as ``encode_documents`` returns them, without the
+    work and memory of decoding them again."""
+    return documents.select("doc_id", "text").mapInArrow(_coder(ranks, lambda tokens, decoded: [tokens]), "doc_id bigint, tokens binary")
 
 
 def encoding_digests(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256``: size and digests of
     what ``encode_documents`` returns, taken where the tokens are made."""
 
-    def digests(tokens: list[bytes], decoded: list[bytes]) -> list[list]:
+    def digests(tokens: list[bytes], decoded: Iterator[bytes]) -> list[list]:
         return [[len(t) // 4 for t in tokens], [hashlib.sha256(t).hexdigest() for t in tokens], [hashlib.sha256(d).hexdigest() for d in decoded]]
 
     return documents.select("doc_id", "text").mapInArrow(_coder(ranks, digests), "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
@@ -168,9 +174,8 @@ def _coder(ranks: dict[bytes, int], columns: Callable) -> Callable:
             while begin < len(batch):
                 end = max(begin + 1, int(np.searchsorted(lengths, (lengths[begin - 1] if begin else 0) + CHUNK_CHARS, "right")))
                 encoded = encoder.encode([t or "" for t in batch.column(1).slice(begin, end - begin).to_pylist()])
-                decoded = list(map(encoder.decode, encoded))
-                encoded = [ids.tobytes() for ids in encoded]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, end - begin), *map(pa.array, columns(encoded, decoded))], names=["doc_id", *"abc"[: len(columns([], []))]])
+                made = columns([ids.tobytes() for ids in encoded], map(encoder.decode, encoded))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, end - begin), *map(pa.array, made)], names=["doc_id", *"abc"[: len(made)]])
                 begin = end
 
     return run

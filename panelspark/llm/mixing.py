@@ -62,7 +62,8 @@ def rake(tokens: np.ndarray, targets: list[np.ndarray], keep: float = 0.0) -> np
 
 def mixture(documents: DataFrame, targets: dict[str, dict[str, float] | Tempered], tokens: Column, keep: float = 0.7, seed: int = 11) -> DataFrame:
     """The sampled rows of ``documents`` with all their columns, ``n_tokens``
-    and ``probability``, with which the row was taken.
+    and ``probability``, with which the row was taken; columns that have these
+    two names already are replaced. Repeated rows are taken or left together.
 
     ``targets`` gives, for some columns, the share of the tokens that each
     value should have; what is left to one goes to all other values, null
