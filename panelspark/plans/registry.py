@@ -1,5 +1,5 @@
 """Catalogue of the jobs by name, and of the reference SQL of the
-deterministic ones. Used by the command line and the tests."""
+deterministic ones."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelspark.plans import feed_jobs, model_jobs, panel_jobs, pipeline, reconciliation_jobs, report_jobs
+from panelspark.plans import audit_jobs, feed_jobs, model_jobs, panel_jobs, pipeline, reconciliation_jobs, report_jobs
 from panelspark.streaming import jobs as stream_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -86,6 +86,9 @@ def jobs() -> dict[str, Job]:
         "settlements_stream_monthly": stream_jobs.settlements_stream_monthly,
         "reconciliation_stream": stream_jobs.reconciliation_stream,
         "high_risk_alerts": stream_jobs.high_risk_alerts,
+        "peer_comparison": audit_jobs.peer_comparison,
+        "settlement_allocation": audit_jobs.settlement_allocation,
+        "rate_change_points": audit_jobs.rate_change_points,
         "full_run": pipeline.full_run,
         "year_report_bundle": pipeline.year_report_bundle,
         "stored_outputs": report_jobs.stored_outputs,
@@ -141,4 +144,6 @@ def reference_sql() -> dict[str, str]:
         "settlements_stream_monthly": reconciliation_jobs.SETTLEMENTS_MONTHLY_SQL,
         "reconciliation_stream": reconciliation_jobs.PAYMENT_RECONCILIATION_SQL,
         "high_risk_alerts": reconciliation_jobs.HIGH_RISK_ALERTS_SQL,
+        "peer_comparison": audit_jobs.PEER_COMPARISON_SQL,
+        "settlement_allocation": audit_jobs.SETTLEMENT_ALLOCATION_SQL,
     }
