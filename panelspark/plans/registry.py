@@ -86,6 +86,7 @@ def jobs() -> dict[str, Job]:
         "settlements_stream_monthly": stream_jobs.settlements_stream_monthly,
         "reconciliation_stream": stream_jobs.reconciliation_stream,
         "high_risk_alerts": stream_jobs.high_risk_alerts,
+        "outlet_bursts": stream_jobs.outlet_bursts,
         "peer_comparison": audit_jobs.peer_comparison,
         "settlement_allocation": audit_jobs.settlement_allocation,
         "rate_change_points": audit_jobs.rate_change_points,
@@ -144,6 +145,7 @@ def reference_sql() -> dict[str, str]:
         "settlements_stream_monthly": reconciliation_jobs.SETTLEMENTS_MONTHLY_SQL,
         "reconciliation_stream": reconciliation_jobs.PAYMENT_RECONCILIATION_SQL,
         "high_risk_alerts": reconciliation_jobs.HIGH_RISK_ALERTS_SQL,
+        "outlet_bursts": stream_jobs.OUTLET_BURSTS_SQL,
         "peer_comparison": audit_jobs.PEER_COMPARISON_SQL,
         "settlement_allocation": audit_jobs.SETTLEMENT_ALLOCATION_SQL,
     }

@@ -11,11 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from panelspark.functions.timecols import utc_date
+from panelspark.operators import bursts
 from panelspark.operators import feed as feed_ops
 from panelspark.operators import panel as panel_ops
 from panelspark.operators import reconciliation as rec
+from panelspark.plans.sqlparts import DISTINCT_SETTLEMENTS_SQL, money_sum
 from panelspark.sources import schemas
 from panelspark.sources.storage import Workspace
 from panelspark.sources.tables import CATALOG, FEED, PAYMENTS, SETTLEMENTS, read_table, table_path
@@ -25,15 +28,20 @@ from panelspark.streaming.ledger import append_to_ledger, live_rows, read_ledger
 # buckets of the entities it touches.
 PANEL_BUCKETS = 64
 
-CURRENT_COLUMNS = ["entity_id", "year", "category", "indicator", "value", "line_id", "published_at", "versions"]
-MONTHLY_SETTLEMENT_COLUMNS = [
-    "entity_id", "ref_year", "ref_month", "withdrawn", "withdrawals", "settlements", "outlets", "last_settled_at",
-]
-RECONCILIATION_COLUMNS = [
-    "entity_id", "ref_year", "ref_month", "paid", "withdrawn", "withdrawal_pct", "gap", "risk",
-    "has_payment", "has_settlement",
-]
-ALERT_COLUMNS = ["entity_id", "ref_year", "ref_month", "paid", "withdrawn", "withdrawal_pct"]
+CURRENT_SCHEMA = "entity_id bigint, year int, category string, indicator string, value double, line_id bigint, published_at timestamp, versions bigint"
+PANEL_SCHEMA = (
+    "entity_id bigint, entity_name string, year int, amount double, recipients double, avg_benefit double, "
+    "amount_growth_pct double, recipients_growth_pct double"
+)
+MONTHLY_SETTLEMENT_SCHEMA = (
+    "entity_id bigint, ref_year int, ref_month int, withdrawn double, withdrawals bigint, settlements bigint, "
+    "outlets bigint, last_settled_at timestamp"
+)
+RECONCILIATION_SCHEMA = (
+    "entity_id bigint, ref_year int, ref_month int, paid double, withdrawn double, withdrawal_pct double, gap double, "
+    "risk string, has_payment boolean, has_settlement boolean"
+)
+ALERT_SCHEMA = "entity_id bigint, ref_year int, ref_month int, paid double, withdrawn double, withdrawal_pct double"
 
 
 def _as_glob(path: str) -> str:
@@ -82,7 +90,7 @@ def feed_stream_latest(
 
     stream = _file_stream(spark, source or table_path(data_dir, FEED), schemas.INDICATOR_FEED, files_per_trigger)
     run_available(stream, f"{base}/_checkpoint", handle, None)
-    return live_rows(spark, current, CURRENT_COLUMNS)
+    return live_rows(spark, current, CURRENT_SCHEMA)
 
 
 # Incremental panel ----------------------------------------------------------
@@ -125,7 +133,7 @@ def panel_incremental_merge(
 
     stream = _file_stream(spark, source or table_path(data_dir, FEED), schemas.INDICATOR_FEED, files_per_trigger)
     run_available(stream, f"{base}/_checkpoint", handle, None)
-    return live_rows(spark, panel_path, panel_ops.PANEL_COLUMNS)
+    return live_rows(spark, panel_path, PANEL_SCHEMA)
 
 
 # Settlements ------------------------------------------------------------------
@@ -153,7 +161,53 @@ def settlements_stream_monthly(
     src = source or table_path(data_dir, SETTLEMENTS)
     stream = _file_stream(spark, src, schemas.WITHDRAWAL_SETTLEMENTS, files_per_trigger)
     run_available(stream, f"{base}/_checkpoint", handle, None)
-    return live_rows(spark, monthly, MONTHLY_SETTLEMENT_COLUMNS)
+    return live_rows(spark, monthly, MONTHLY_SETTLEMENT_SCHEMA)
+
+
+def outlet_bursts(
+    spark: SparkSession,
+    data_dir: str,
+    source: str | None = None,
+    files_per_trigger: int | None = None,
+    workspace: Workspace | None = None,
+    pause_hours: float = 6.0,
+) -> DataFrame:
+    """Runs of withdrawals in quick succession at one outlet, kept current
+    while settlements stream in. The stream keeps each day's runs; a late
+    record renews those of its month, and days are joined on reading, so it
+    may also merge two runs into one."""
+    ws = workspace or Workspace(spark, data_dir)
+    base = ws.path(f"streams/outlet_bursts_{pause_hours:g}h")
+    ledger, days = f"{base}/ledger", f"{base}/days"
+    schema = StructType(schemas.WITHDRAWAL_SETTLEMENTS.fields + [StructField("settled_month", StringType())])
+
+    def with_month(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("settled_month", F.date_format(utc_date("settled_at"), "yyyy-MM"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        months = append_to_ledger(with_month(batch.drop("remark")), batch_id, ledger, "settled_month")
+        rows = read_ledger(spark, ledger, schema, "settled_month", months)
+        runs = bursts.daily_runs(rows, pause_hours).withColumn("settled_month", F.date_format("day", "yyyy-MM"))
+        replace_groups(spark, runs, months, days, "settled_month")
+
+    src = source or table_path(data_dir, SETTLEMENTS)
+    run_available(_file_stream(spark, src, schemas.WITHDRAWAL_SETTLEMENTS, files_per_trigger), f"{base}/_checkpoint", handle, None)
+    return bursts.whole_runs(live_rows(spark, days, bursts.RUN_SCHEMA), pause_hours)
+
+
+# The same runs from the whole table at once.
+OUTLET_BURSTS_SQL = f"""
+SELECT entity_id, outlet_code, min(settled_at) AS started_at, max(settled_at) AS ended_at, count(*) AS settlements,
+       sum(withdrawals)::BIGINT AS withdrawals, {money_sum('amount')} AS withdrawn
+FROM (
+  SELECT *, sum(begins) OVER (PARTITION BY entity_id, outlet_code ORDER BY settled_at, settlement_id) AS run
+  FROM (
+    SELECT *, CASE WHEN settled_at - lag(settled_at) OVER (PARTITION BY entity_id, outlet_code ORDER BY settled_at, settlement_id)
+                        >= INTERVAL 6 HOURS THEN 1 ELSE 0 END AS begins
+    FROM {DISTINCT_SETTLEMENTS_SQL}
+  )
+) GROUP BY entity_id, outlet_code, run HAVING count(*) > 1
+"""
 
 
 # Reconciliation -------------------------------------------------------------
@@ -201,7 +255,7 @@ def _run_reconciliation(spark: SparkSession, data_dir: str, sources, files_per_t
         reconciled = _reconcile_ledger(rows)
         replace_groups(spark, reconciled, years, table, "ref_year")
         high = reconciled.where(F.col("has_payment") & (F.col("risk") == F.lit("high")))
-        replace_groups(spark, high.select(*ALERT_COLUMNS), years, alerts, "ref_year")
+        replace_groups(spark, high.select(*StructType.fromDDL(ALERT_SCHEMA).fieldNames()), years, alerts, "ref_year")
 
     pay_src, set_src = sources or (table_path(data_dir, PAYMENTS), table_path(data_dir, SETTLEMENTS))
     stream = _movements(
@@ -219,7 +273,7 @@ def reconciliation_stream(
     """The paid-versus-withdrawn reconciliation kept current while payment
     batches and settlements stream in."""
     base = _run_reconciliation(spark, data_dir, sources, files_per_trigger, workspace)
-    return live_rows(spark, f"{base}/reconciliation", RECONCILIATION_COLUMNS)
+    return live_rows(spark, f"{base}/reconciliation", RECONCILIATION_SCHEMA)
 
 
 def high_risk_alerts(
@@ -229,4 +283,4 @@ def high_risk_alerts(
     """Paid entity-months in the high-risk band, kept current: a month that
     leaves the band as settlements arrive leaves the alerts table."""
     base = _run_reconciliation(spark, data_dir, sources, files_per_trigger, workspace)
-    return live_rows(spark, f"{base}/alerts", ALERT_COLUMNS)
+    return live_rows(spark, f"{base}/alerts", ALERT_SCHEMA)

@@ -16,8 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from panelspark.sources.storage import is_missing_path
 
 BATCH_COLUMN = "batch_id"
 
@@ -39,18 +43,16 @@ def append_to_ledger(batch: DataFrame, batch_id: int, ledger_path: str, group_co
     return [r[0] for r in batch.select(group_col).distinct().collect()]
 
 
-def read_ledger(spark: SparkSession, ledger_path: str, schema, group_col: str, groups: list) -> DataFrame:
-    """Ledger rows of the given groups (partition-pruned), in ``schema``."""
-    from pyspark.sql.types import StructType
-
-    if not isinstance(schema, StructType):
-        schema = StructType.fromDDL(schema)
-    df = spark.read.option("basePath", ledger_path).parquet(ledger_path)
+def read_ledger(spark: SparkSession, ledger_path: str, schema: StructType | str, group_col: str, groups: list) -> DataFrame:
+    """Ledger rows of the given groups (partition-pruned), in ``schema``. A
+    ledger to which only empty batches were written has no rows."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    df = spark.read.schema(schema).option("basePath", ledger_path).parquet(ledger_path)
     non_null = [g for g in groups if g is not None]
     cond = F.col(group_col).isin(non_null) if non_null else F.lit(False)
     if any(g is None for g in groups):
         cond = cond | F.col(group_col).isNull()
-    return df.where(cond).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.where(cond).select(*schema.fieldNames())  # not the batch id, which would tell copies apart
 
 
 def run_available(
@@ -94,14 +96,20 @@ def replace_groups(
     for g in groups:
         rows.append(tuple(g if f.name == group_col else (True if f.name == PLACEHOLDER_COLUMN else None) for f in fields))
     if rows:
-        from pyspark.sql.types import StructField, StructType
-
         loose = StructType([StructField(f.name, f.dataType, True) for f in fields])
         placeholders = spark.createDataFrame(rows, loose)
         marked = marked.unionByName(placeholders)
     overwrite_partitions(marked, path, [group_col])
 
 
-def live_rows(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Rows of a table kept by ``replace_groups``, without placeholders."""
-    return spark.read.parquet(path).where(~F.col(PLACEHOLDER_COLUMN)).select(*columns)
+def live_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of a table kept by ``replace_groups``, without placeholders. A
+    table whose stream has brought no rows yet is empty."""
+    columns = StructType.fromDDL(schema).fieldNames()
+    try:
+        table = spark.read.schema(f"{schema}, {PLACEHOLDER_COLUMN} boolean").parquet(path)
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
+        return spark.createDataFrame([], schema)
+    return table.where(~F.col(PLACEHOLDER_COLUMN)).select(*columns)

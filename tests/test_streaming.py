@@ -65,3 +65,18 @@ def test_reconciliation_stream_and_alerts_equal_batch(spark, sf001, duck_factory
     assert_same_rows(got, con.sql(reconciliation_jobs.PAYMENT_RECONCILIATION_SQL).df())
     alerts = stream_jobs.high_risk_alerts(spark, sf001, sources=(pay, sett), files_per_trigger=1, workspace=ws)
     assert_same_rows(alerts, con.sql(reconciliation_jobs.HIGH_RISK_ALERTS_SQL).df())
+
+
+def test_outlet_bursts_join_late_records_across_days(spark, sf001, duck_factory):
+    src = split_table(os.path.join(sf001, "withdrawal_settlements.parquet"), 3, seed=6)
+    ws = fresh_workspace(spark, sf001)
+    expected = duck_factory(sf001).sql(stream_jobs.OUTLET_BURSTS_SQL).df()
+    for _ in range(2):  # the second call goes on from the checkpoint
+        assert_same_rows(stream_jobs.outlet_bursts(spark, sf001, source=src, files_per_trigger=1, workspace=ws), expected)
+
+
+def test_streams_without_any_rows(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="panelspark-stream-src-")
+    pq.write_table(pq.read_table(os.path.join(sf001, "withdrawal_settlements.parquet")).slice(0, 0), os.path.join(folder, "part-0.parquet"))
+    for job in (stream_jobs.settlements_stream_monthly, stream_jobs.outlet_bursts):
+        assert job(spark, sf001, source=folder, workspace=fresh_workspace(spark, sf001)).count() == 0
