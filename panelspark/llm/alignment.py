@@ -40,8 +40,8 @@ PIECE_TOKENIZER = "piece_bpe_32k.model"
 # so what stands between two such places is encoded once for a run of texts.
 SPANS = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*").findall
 # Texts encoded, and tokens aligned, at once.
-CHUNK_CHARS = 4_000_000
-CHUNK_TOKENS = 2_000_000
+CHUNK_CHARS = 1_000_000
+CHUNK_TOKENS = 500_000
 # Slots in one part of a count vector, and vectors added up in one task.
 PART_SLOTS = 1 << 16
 FAN_IN = 32
