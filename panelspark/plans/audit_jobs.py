@@ -11,13 +11,16 @@ from panelspark.operators import reconciliation as rec
 from panelspark.operators.allocation import allocate_settlements
 from panelspark.operators.features import fill_zero, standardize
 from panelspark.operators.levels import rate_levels
+from panelspark.operators.outlet_counts import outlet_summaries, outlets_in_spans
 from panelspark.operators.panel import latest_year_rows
 from panelspark.operators.peers import nearest_peers
+from panelspark.operators.similar_names import names_by_state
+from panelspark.operators.similar_names import similar_names as pairs_of_names
 from panelspark.plans import sqlparts as q
 from panelspark.plans.panel_jobs import panel_of
 from panelspark.plans.reconciliation_jobs import RECONCILIATION_ENTITY_PROFILE_SQL, reconciliation_of
 from panelspark.sources.storage import Workspace
-from panelspark.sources.tables import read_payments, read_settlements
+from panelspark.sources.tables import read_feed, read_payments, read_settlements
 
 PEER_MEASURES = ["amount", "recipients", "avg_benefit"]
 
@@ -116,3 +119,17 @@ def rate_change_points(spark: SparkSession, data_dir: str, penalty: float = 20.0
     """The months in which an entity's real withdrawal rate moved to a new
     lasting level."""
     return rate_levels(reconciliation_of(spark, data_dir), penalty)
+
+
+def similar_names(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    """Names of one state that differ by a typing error or two, and may be one
+    entity under two spellings or codes."""
+    names = Workspace(spark, data_dir).write_table(names_by_state(read_feed(spark, data_dir)), "names_by_state")
+    return pairs_of_names(names, max_distance)
+
+
+def distinct_outlets_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many different outlets served withdrawals in any span of months,
+    from the stored summaries of the months."""
+    summaries = Workspace(spark, data_dir).write_table(outlet_summaries(read_settlements(spark, data_dir)), "outlet_summaries")
+    return outlets_in_spans(summaries)

@@ -90,6 +90,8 @@ def jobs() -> dict[str, Job]:
         "peer_comparison": audit_jobs.peer_comparison,
         "settlement_allocation": audit_jobs.settlement_allocation,
         "rate_change_points": audit_jobs.rate_change_points,
+        "similar_names": audit_jobs.similar_names,
+        "distinct_outlets_any_period": audit_jobs.distinct_outlets_any_period,
         "full_run": pipeline.full_run,
         "year_report_bundle": pipeline.year_report_bundle,
         "stored_outputs": report_jobs.stored_outputs,

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from panelspark.operators import levels, peers
+from panelspark.operators import levels, outlet_counts, peers, similar_names
 from panelspark.operators.allocation import allocate_settlements
 from panelspark.plans import audit_jobs
 from panelspark.plans.reconciliation_jobs import payments_monthly, settlements_monthly
@@ -129,3 +129,43 @@ def test_allocation_adds_up(spark, sf001):
         sums = pieces[pieces[side].notna()].groupby(["entity_id", "ref_year", "ref_month"])["allocated"].sum().round(2)
         known = monthly(spark, sf001).toPandas().set_index(["entity_id", "ref_year", "ref_month"])[total].clip(lower=0)
         assert np.allclose(sums.reindex(known.index).fillna(0), known, atol=0.005)
+
+
+def edits(a, b):
+    """The least number of characters to insert, delete or replace."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, before = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+    return row[-1]
+
+
+@pytest.mark.parametrize("distance", [1, 2])
+def test_similar_names_equal_a_full_comparison(spark, distance):
+    draw = random.Random(distance)
+    names = {"".join(draw.choice("AÁB 語") for _ in range(draw.randrange(1, 8))).strip() for _ in range(200)}
+    names = {" ".join(name.split()) for name in names} - {""}
+    lines = [(7 + i % 3, f" {name.lower()}  ", state) for i, name in enumerate(sorted(names)) for state in ("AL", "SE")]
+    lines += [(1, None, "AL"), (None, "A", "AL"), (1, "A", None), (1, "  ", "AL")]
+    feed = spark.createDataFrame(lines * 2, "entity_id long, entity_name string, state string")
+    got = similar_names.similar_names(similar_names.names_by_state(feed), distance).collect()
+    expected = {(a, b, edits(a, b)) for a in names for b in names if a.encode() < b.encode() and edits(a, b) <= distance}
+    for state in ("AL", "SE"):
+        assert sorted((r.name_a, r.name_b, r.distance) for r in got if r.state == state) == sorted(expected)
+    assert all(len(r.entity_ids_a) == 1 for r in got)
+
+
+def test_outlets_of_all_spans_and_of_a_later_month(spark):
+    draw = random.Random(8)
+    rows = [(2020 + m // 12, m % 12 + 1, f"AG-{draw.randrange(300 * (m + 1))}") for m in range(15) if m != 4 for _ in range(2_000)]
+    table = spark.createDataFrame(rows, "ref_year int, ref_month int, outlet_code string")
+    last = "ref_year = 2021 AND ref_month = 3"
+    stored = outlet_counts.outlet_summaries(table.where(f"NOT ({last})"))
+    later = [outlet_counts.outlet_summaries(part) for part in table.where(last).randomSplit([1.0, 1.0], seed=1)]
+    got = outlet_counts.outlets_in_spans(stored.union(later[0]).union(later[1]).union(later[1])).collect()
+    months = {(year, month) for year, month, _ in rows}
+    assert len(got) == len(months) * (len(months) + 1) // 2
+    exact = lambda r: len({o for year, month, o in rows if (r.first_year, r.first_month) <= (year, month) <= (r.last_year, r.last_month)})
+    assert all(abs(r.outlets_approx - exact(r)) <= 0.02 * exact(r) for r in got)
+    assert outlet_counts.outlets_in_spans(stored.limit(0)).count() == 0
