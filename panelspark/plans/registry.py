@@ -87,6 +87,7 @@ def jobs() -> dict[str, Job]:
         "reconciliation_stream": stream_jobs.reconciliation_stream,
         "high_risk_alerts": stream_jobs.high_risk_alerts,
         "outlet_bursts": stream_jobs.outlet_bursts,
+        "alert_episodes": stream_jobs.alert_episodes,
         "peer_comparison": audit_jobs.peer_comparison,
         "settlement_allocation": audit_jobs.settlement_allocation,
         "rate_change_points": audit_jobs.rate_change_points,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from panelspark.functions.timecols import utc_date
-from panelspark.operators import bursts
+from panelspark.operators import bursts, episodes
 from panelspark.operators import feed as feed_ops
 from panelspark.operators import panel as panel_ops
 from panelspark.operators import reconciliation as rec
@@ -284,3 +284,34 @@ def high_risk_alerts(
     leaves the band as settlements arrive leaves the alerts table."""
     base = _run_reconciliation(spark, data_dir, sources, files_per_trigger, workspace)
     return live_rows(spark, f"{base}/alerts", ALERT_SCHEMA)
+
+
+def alert_episodes(
+    spark: SparkSession, data_dir: str, sources: tuple[str, str] | None = None,
+    files_per_trigger: int | None = None, workspace: Workspace | None = None,
+) -> DataFrame:
+    """When payment months entered and left the high-risk band, kept current
+    while payment batches and settlements stream in.
+
+    A month's watch begins with the calendar, not with a record. So the
+    stretches are stored as if every watch had begun, and those that start
+    after the newest record of all are left out on reading."""
+    ws = workspace or Workspace(spark, data_dir)
+    base = ws.path("streams/alert_episodes")
+    ledger, table, newest = f"{base}/ledger", f"{base}/episodes", f"{base}/newest"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        years = append_to_ledger(batch, batch_id, ledger, "ref_year")
+        rows = read_ledger(spark, ledger, episodes.MOVEMENT_SCHEMA, "ref_year", years)
+        replace_groups(spark, episodes.alert_episodes(rows), years, table, "ref_year")
+        replace_groups(spark, rows.groupBy("ref_year").agg(F.max("at").alias("at")), years, newest, "ref_year")
+
+    pay_src, set_src = sources or (table_path(data_dir, PAYMENTS), table_path(data_dir, SETTLEMENTS))
+    stream = episodes.movements(
+        _file_stream(spark, pay_src, schemas.PAYMENT_BATCHES, files_per_trigger),
+        _file_stream(spark, set_src, schemas.WITHDRAWAL_SETTLEMENTS, files_per_trigger),
+    )
+    run_available(stream, f"{base}/_checkpoint", handle, None)
+    now = live_rows(spark, newest, "ref_year int, at timestamp").agg(F.max("at").alias("now"))
+    found = live_rows(spark, table, episodes.EPISODE_SCHEMA)
+    return found.join(F.broadcast(now), F.col("started_at") <= F.col("now")).drop("now")
