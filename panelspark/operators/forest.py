@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from panelspark.functions import r2, r4
 
 
+TRAINING_PARTITIONS = 16
+
+
 def forest_forecast(
     train: DataFrame,
     test: DataFrame,
@@ -30,9 +33,14 @@ def forest_forecast(
     max_bins: int = 32,
 ) -> DataFrame:
     """Fit on ``train`` and add ``predicted`` (r2 of the forest's output) to
-    ``test``. Raises ValueError when there is nothing to train on."""
+    ``test``. Raises ValueError when there is nothing to train on.
+
+    Trees draw their samples by partition and place, so the rows are dealt to a
+    fixed number of partitions and sorted: the same rows give the same forest."""
     if train.limit(1).count() == 0:
         raise ValueError("no training rows")
+    numbers = [label, *features]
+    train = train.select(*numbers).repartition(TRAINING_PARTITIONS, *numbers).sortWithinPartitions(*numbers)
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="error")
     model = RandomForestRegressor(
         featuresCol="_features",

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.functions.numeric import exact_sum
 from panelspark.operators import anomalies as anom
 from panelspark.operators import features as feat
 from panelspark.operators import forest
+from panelspark.operators import hierarchy
 from panelspark.operators import kmeans
 from panelspark.operators import reconciliation as rec
 from panelspark.operators import reports
@@ -24,6 +26,10 @@ from panelspark.sources.tables import read_payments
 PREDICTIONS_TABLE = "predictions"
 FORECAST_PANEL_TABLE = "forecast_panel"
 FORECAST_TABLE = "forecast_next_year"
+BACKTEST_PANEL_TABLE = "backtest_panel"
+COHERENT_PANEL_TABLE = "coherent_panel"
+COHERENT_TABLE = "coherent_forecast"
+COHERENT_ERRORS_TABLE = "coherent_forecast_errors"
 REGRESSION_RECORD = "regression_metrics"
 SEGMENT_FEATURES_TABLE = "segment_features"
 SEGMENT_INPUTS_TABLE = "segment_inputs"
@@ -67,12 +73,12 @@ SELECT *, year = (SELECT max(year) FROM c) AS is_test FROM c
 """
 
 
-def backtest_predictions(panel: DataFrame) -> DataFrame:
+def backtest_predictions(panel: DataFrame, trees: int = 250) -> DataFrame:
     """Predictions of the held-out latest year (lazy after the fit)."""
     rows = feat.forecast_features(panel).select(*FORECAST_COLUMNS, "is_test")
     train = rows.where(~F.col("is_test")).drop("is_test")
     test = rows.where(F.col("is_test")).drop("is_test")
-    predicted = forest.forest_forecast(train, test, feat.FORECAST_FEATURES)
+    predicted = forest.forest_forecast(train, test, feat.FORECAST_FEATURES, trees=trees)
     return predicted.select(*FORECAST_COLUMNS, "predicted", forest.absolute_error().alias("absolute_error"))
 
 
@@ -80,7 +86,8 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random-forest backtest of the latest year; writes the predictions
     table and the regression metrics record."""
     ws = Workspace(spark, data_dir)
-    predictions = ws.write_table(backtest_predictions(panel_of(spark, data_dir)), PREDICTIONS_TABLE)
+    panel = ws.write_table(panel_of(spark, data_dir), BACKTEST_PANEL_TABLE)
+    predictions = ws.write_table(backtest_predictions(panel), PREDICTIONS_TABLE)
     ws.write_record(forest.regression_metrics(predictions), REGRESSION_RECORD)
     return predictions
 
@@ -106,6 +113,45 @@ def forecast_next_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return ws.write_table(next_year_predictions(panel), FORECAST_TABLE)
 
 
+def _coherent(panel: DataFrame, entities: DataFrame, year: int) -> DataFrame:
+    """Entity forecasts of ``year`` (``entity_id, base``) made to agree with
+    forecasts of the states and the country, which carry on the earlier yearly
+    totals of the same entities. A state is that of an entity's last row."""
+    last = panel.groupBy("entity_id").agg(F.max_by(F.struct("state"), "year").alias("last")).select("entity_id", "last.state")
+    entities = entities.join(last, "entity_id")
+    amounts = panel.where(F.col("year") < year).join(entities.select("entity_id", F.struct("state").alias("key")), "entity_id")
+    totals = lambda *by: amounts.groupBy(*by, "year").agg(exact_sum("amount").alias("total"))
+    states = hierarchy.carried_on(totals("key"), "key", F.lit(year)).select("key.state", "base")
+    country = hierarchy.carried_on(totals().withColumn("key", F.lit("all")), "key", F.lit(year)).select("base")
+    return hierarchy.coherent_forecasts(entities, states, country)
+
+
+def coherent_forecast(spark: SparkSession, data_dir: str, trees: int = 250) -> DataFrame:
+    """Next year's amount of entities, states and the country, which add up.
+
+    Writes the forecast table, and for the panel's last year a table with each
+    level's mean absolute error before and after the levels were made to agree."""
+    ws = Workspace(spark, data_dir)
+    panel = ws.write_table(panel_of(spark, data_dir, keep_state=True), COHERENT_PANEL_TABLE)
+    last_year = panel.agg(F.max("year")).first()[0]
+    if last_year is None:
+        raise ValueError("no panel rows to forecast from")
+    tested = ws.write_table(backtest_predictions(panel.drop("state"), trees), "coherent_backtest")
+    known = _coherent(panel, tested.select("entity_id", F.col("predicted").alias("base")), last_year)
+    actual = tested.select("entity_id", F.col("target").alias("base")).join(known.where("level = 'entity'").select("entity_id", "state"), "entity_id")
+    actual = actual.groupingSets([["entity_id", "state"], ["state"], []], "entity_id", "state").agg(F.sum("base").alias("actual"), F.grouping_id().alias("above"))
+    level = F.when(F.col("above") == 0, "entity").when(F.col("above") == 2, "state").otherwise("country")
+    actual = actual.select(level.alias("level"), F.struct("state", "entity_id").alias("key"), "actual")
+    errors = known.select("level", F.struct("state", "entity_id").alias("key"), "base", "coherent").join(actual, ["level", "key"])
+    error = lambda c: F.avg(F.abs(F.col(c) - F.col("actual")))
+    ws.write_table(errors.groupBy("level").agg(F.count("*").alias("forecasts"), error("base").alias("error_before"), error("coherent").alias("error_after")), COHERENT_ERRORS_TABLE)
+
+    ahead = ws.write_table(next_year_predictions(panel.drop("state"), trees).where(F.col("predicted").isNotNull()), "coherent_entities")
+    found = _coherent(panel, ahead.select("entity_id", F.col("predicted").alias("base")), last_year + 1)
+    year = F.lit(last_year + 1).alias("year")
+    return ws.write_table(found.select("level", "state", "entity_id", year, "base", "coherent"), COHERENT_TABLE)
+
+
 # Segmentation -------------------------------------------------------------
 
 

@@ -62,6 +62,7 @@ def jobs() -> dict[str, Job]:
         "forecast_features": model_jobs.forecast_features,
         "forecast_backtest": model_jobs.forecast_backtest,
         "forecast_next_year": model_jobs.forecast_next_year,
+        "coherent_forecast": model_jobs.coherent_forecast,
         "regression_metrics": report_jobs.regression_metrics,
         "top_forecast_errors": report_jobs.top_forecast_errors,
         "segment_features_standardized": model_jobs.segment_features_standardized,
