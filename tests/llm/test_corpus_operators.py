@@ -3,8 +3,10 @@ round trips. All texts, URLs and vectors are made up for the tests."""
 
 from __future__ import annotations
 
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -129,6 +131,12 @@ def test_boilerplate_lines_of_a_site(spark, empty):
     assert line_dedup.drop_boilerplate(empty.withColumnRenamed("source", "site")).count() == 0
 
 
+def test_blank_lines_of_windows_texts_stay(spark):
+    pages = [(i, "a", f"Home\r\n\r\nown {i}\r\n" + f"long {i} " * 9_000) for i in range(20)] * 2
+    got = line_dedup.drop_boilerplate(spark.createDataFrame(pages, "doc_id long, site string, text string"), ratio=0.5).collect()
+    assert len(got) == 40 and {r.text.startswith(f"\r\nown {r.doc_id}\r\n") for r in got} == {True}
+
+
 def test_passages_repeated_across_sites_stay_once(spark):
     passage = "a long passage " * 20
     pages = [(i, f"site {i % 50}", f"own {i}\n{passage if i % 30 == 7 else 'short'}") for i in range(400)]
@@ -250,6 +258,17 @@ def test_language_model_beats_single_words_on_held_out_text(spark, odd, empty):
     assert language_model.score_documents(empty, F.lit(True)).count() == 0
 
 
+def test_base_score_equals_its_formula(spark):
+    documents = spark.read.parquet(os.path.join(data_dir("sf0.001"), "documents.parquet"))
+    texts = {r.doc_id: [*(r.text or "").encode().lower().split(), None] for r in documents.collect()}
+    trained = Counter(word for i, text in texts.items() if i % 3 for word in text)
+    total = sum(trained.values())
+    for i, row in rows(language_model.score_documents(documents, F.col("doc_id") % 3 != 0)).items():
+        expected = math.fsum(math.log10((trained[word] + 1) / (total + len(trained) + 1)) for word in texts[i])
+        assert row.base_score == pytest.approx(expected, rel=1e-9) and row.train_tokens == total
+        assert (row.n_tokens, row.n_known) == (len(texts[i]), sum(word in trained for word in texts[i]))
+
+
 def test_language_model_learns_which_word_follows_which(spark):
     texts = ["big dog", "jug cat"] * 30 + ["big dog", "big cat"]
     got = rows(language_model.score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.col("doc_id") < 60))
