@@ -154,7 +154,7 @@ def learn(counts: DataFrame) -> Model:
     own = (F.col("n") - discount * F.col("tables")) / F.col("room")
     chance = F.log10(own + F.col("weight") / F.col("room") * F.col("shared")).cast("float")
     every = counts.where("n = 1").withColumn("tables", F.lit(1.0)).unionByName(repeated)
-    known = every.join(contexts, "context").join(shared, "word").select("context", "word", "n", chance.alias("chance"), F.log10(F.col("word_n") + 1).cast("float").alias("seen"))
+    known = every.join(contexts, "context").join(shared, "word").select("context", "word", "n", chance.alias("chance"), F.log10(F.col("word_n") + 1).alias("seen"))
     return Model(
         stored(known, "pair-probabilities"),
         contexts.select("context", (F.col("weight") / F.col("room")).alias("back_off")),
