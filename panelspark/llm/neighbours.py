@@ -133,16 +133,22 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
         found = []
         if len(queries) and len(block):
             ids, x = block["vec_id"].to_numpy(), np.frombuffer(b"".join(block["vector"]), float).reshape(len(block), -1)
-            cells, cell = np.unique(block["bucket"].to_numpy(), return_inverse=True)
+            bucket = block["bucket"].to_numpy()
+            cells, cell = np.unique(bucket, return_inverse=True)
             for begin in range(0, len(queries), 256):
                 part = queries[begin : begin + 256]
                 vectors = np.frombuffer(b"".join(part["query"]), float).reshape(len(part), -1)
                 for query, vector, products, probes, known, least in zip(part["query_id"], vectors, vectors @ x.T, part["probes"], part["known"], part["least"]):
-                    visited = np.isin(cells, np.frombuffer(probes, np.int64))[cell] & (ids != query)
-                    visited &= products >= least - 1e-9 * abs(least) if np.isfinite(least) else True
-                    rows = np.flatnonzero(visited)
-                    best = best_of(query, vector, rows[~np.isin(ids[rows], known)], products, ids, x, k)
-                    found.append(best[best["score"] >= least])
+                    probes = np.frombuffer(probes, np.int64)
+                    if np.isfinite(least):  # few rows beat it, so their buckets come second
+                        rows = np.flatnonzero(products >= least - 1e-9 * abs(least))
+                        rows = rows[np.isin(bucket[rows], probes)]
+                    else:
+                        rows = np.flatnonzero(np.isin(cells, probes)[cell])
+                    rows = rows[(ids[rows] != query) & ~np.isin(ids[rows], known)]
+                    if len(rows):
+                        best = best_of(query, vector, rows, products, ids, x, k)
+                        found.append(best[best["score"] >= least])
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     indexed = stored(vectors.mapInPandas(index, "table int, shard bigint, vec_id bigint, bucket bigint, vector binary"), "buckets")
