@@ -35,9 +35,11 @@ SEGMENT_FEATURES_TABLE = "segment_features"
 SEGMENT_INPUTS_TABLE = "segment_inputs"
 SEGMENTS_TABLE = "segments"
 CLUSTERING_RECORD = "clustering_metrics"
+MONTHLY_INPUTS_TABLE = "monthly_score_inputs"
 MONTHLY_SCORES_TABLE = "monthly_scores"
 ANOMALIES_TABLE = "anomalies"
 ANOMALY_RECORD = "anomaly_metrics"
+SETTLEMENT_INPUTS_TABLE = "settlement_score_inputs"
 SETTLEMENT_SCORES_TABLE = "settlement_scores"
 SETTLEMENT_ANOMALIES_TABLE = "settlement_anomalies"
 SETTLEMENT_ANOMALY_RECORD = "settlement_anomaly_metrics"
@@ -245,9 +247,12 @@ def segment_entities_reconciled(spark: SparkSession, data_dir: str) -> DataFrame
 
 def monthly_scores(spark: SparkSession, data_dir: str, ws: Workspace | None = None) -> DataFrame:
     """Every monthly row with its raw isolation-forest score, written once so
-    the cut and the flags read the scores instead of rescoring."""
+    the cut and the flags read the scores instead of rescoring. The monthly
+    rows are written before, so that scaling, fitting and scoring read them
+    instead of the feed."""
     ws = ws or Workspace(spark, data_dir)
-    scored = anom.isolation_scores(monthly_of(spark, data_dir), MONTH_KEYS, feat.ANOMALY_FEATURES)
+    monthly = ws.write_table(monthly_of(spark, data_dir), MONTHLY_INPUTS_TABLE)
+    scored = anom.isolation_scores(monthly, MONTH_KEYS, feat.ANOMALY_FEATURES)
     return ws.write_table(scored, MONTHLY_SCORES_TABLE)
 
 
@@ -294,6 +299,7 @@ def settlement_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         "families_paid", F.coalesce(F.col("families_paid"), F.lit(0)).cast("bigint")
     )
     features = ["paid", "withdrawn", "gap", "withdrawal_pct", "families_paid"]
+    reconciled = ws.write_table(reconciled, SETTLEMENT_INPUTS_TABLE)
     scored = ws.write_table(anom.isolation_scores(reconciled, RECON_KEYS, features), SETTLEMENT_SCORES_TABLE)
     cut = anom.score_cut(scored, exact=True)
     flagged = anom.flag_below(scored, cut).select(

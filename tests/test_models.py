@@ -11,6 +11,7 @@ from panelspark.operators import features as feat
 from panelspark.operators import forest, kmeans, segments, silhouette
 from panelspark.operators.quantiles import exact_quantile
 from panelspark.plans import model_jobs
+from tests.conftest import data_dir
 
 
 def test_standardize_uses_population_deviation(spark):
@@ -200,3 +201,16 @@ def test_next_year_forecast_uses_each_entitys_latest_rows(spark):
     assert (got[20].entity_name, got[20].lag_amount_1, got[20].lag_amount_2) == ("stopped", 102.0, 101.0)
     assert got[21].lag_amount_2 is None and got[21].predicted is None
     assert all(102.0 <= r.predicted <= 805.0 for e, r in got.items() if e != 21)
+
+
+@pytest.mark.parametrize("job", [model_jobs.isolation_scores, model_jobs.settlement_anomalies])
+def test_scoring_reads_a_stored_table_instead_of_the_raw_ones(spark, monkeypatch, job):
+    read, score = [], anom.isolation_scores
+
+    def spy(rows, *args):
+        read.extend(rows.inputFiles())
+        return score(rows, *args)
+
+    monkeypatch.setattr(anom, "isolation_scores", spy)
+    assert job(spark, data_dir("sf0.001")).count() > 0
+    assert read and not [f for f in read if data_dir("sf0.001") in f]
