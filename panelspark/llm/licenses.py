@@ -44,6 +44,39 @@ TEMPLATES = [
     Template("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
     Template("all-rights-reserved", "all rights reserved", "all rights reserved"),
 ]
+# Names and sentences that only count when every word is in place. The GNU ones
+# are from the headers of source files, where the version comes last.
+GNU_HEADER = "as published by the free software foundation either version"
+WHOLE_NOTICES = {
+    "mit license": "mit",
+    "apache license 2 0": "apache-2",
+    "mozilla public license version 2": "mpl-2",
+    "gnu affero general public license": "agpl",
+    "cc by 3 0": "cc-by",
+    "cc by 4 0": "cc-by",
+    "creative commons attribution 4 0": "cc-by",
+    f"gnu general public license {GNU_HEADER} 2 of the license": "gpl-2",
+    f"gnu general public license {GNU_HEADER} 3 of the license": "gpl-3",
+}
+# Identifiers of "SPDX-License-Identifier:" lines, as words.
+SPDX_NAMES = {
+    "mit": "mit",
+    "apache 2 0": "apache-2",
+    "isc": "isc",
+    "bsd 2 clause": "bsd",
+    "bsd 3 clause": "bsd",
+    "gpl 2 0": "gpl-2",
+    "gpl 3 0": "gpl-3",
+    "lgpl 2 1": "lgpl",
+    "lgpl 3 0": "lgpl",
+    "agpl 3 0": "agpl",
+    "mpl 2 0": "mpl-2",
+    "cc by 4 0": "cc-by",
+    "cc0 1 0": "cc0",
+    "unlicense": "unlicense",
+}
+TEMPLATES += [Template(label, text, text) for text, label in WHOLE_NOTICES.items()]
+TEMPLATES += [Template(label, f"spdx license identifier {name}", f"spdx license identifier {name}") for name, label in SPDX_NAMES.items()]
 
 
 def rarest_words(templates: list[Template]) -> dict[str, list[int]]:

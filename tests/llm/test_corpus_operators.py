@@ -123,6 +123,42 @@ def test_short_and_cut_off_licence_notices(spark):
     assert [got[i].labels for i in range(5)] == list(notices.values())
 
 
+def test_usual_licence_notices(spark):
+    header = "under the terms of the GNU {}General Public License as published by\n# the Free Software Foundation, either version {} of the License, or later"
+    notices = {
+        header.format("", 3): "gpl-3",
+        header.format("", 2): "gpl-2",
+        header.format("Affero ", 3): "agpl",
+        header.format("Lesser ", 3): "lgpl",
+        "MIT License": "mit",
+        "Licensed under the Apache License, Version 2.0": "apache-2",
+        "subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2",
+        "Mozilla Public License Version 2.0": "mpl-2",
+        "text: CC BY 4.0": "cc-by",
+        "CC BY-NC 4.0": "cc-by-nc",
+        "// SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2",
+        "/* SPDX-License-Identifier: BSD-3-Clause */": "bsd",
+        "MIT was licensed by 4 people, version 3 of the plan": "",
+    }
+    got = rows(licenses.scan_licenses(spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")))
+    assert [got[i].labels for i in range(len(notices))] == list(notices.values())
+
+
+def test_licence_names_stand_where_a_plain_search_finds_them(spark):
+    """Against a loop over all words, on made-up runs of licence words."""
+    names = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+    random = np.random.default_rng(4)
+    pieces = [*names, "mit", "license", "cc", "by", "under the", "version 2", "other"]
+    texts = [" ".join(random.choice(pieces, size)) for size in range(60)]
+    got = rows(licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    for i, text in enumerate(texts):
+        words = text.split()
+        places = [(at, label) for name, label in names.items() for at in range(len(words)) if words[at : at + len(name.split())] == name.split()]
+        starts = [at for at, _ in places] or [None]
+        want = (len(words), len(places), min(starts), max(starts), ",".join(sorted({label for _, label in places})))
+        assert (got[i].n_words, got[i].n_base, got[i].first_word, got[i].last_word, got[i].base_labels) == want
+
+
 def test_boilerplate_lines_of_a_site(spark, empty):
     pages = [(i, "a", f"Home \nown {i}") for i in range(20)] + [(20, "b", "Home"), (21, None, None)]
     got = rows(line_dedup.drop_boilerplate(spark.createDataFrame(pages, "doc_id long, site string, text string"), ratio=0.5))
