@@ -12,9 +12,13 @@ def names_by_state(feed: DataFrame) -> DataFrame:
     """``state, name, entity_ids``: every comparable name of a state with the
     codes that use it. Lines without a code, name or state are left out, and
     so are blank names."""
-    spellings = feed.select("state", "entity_id", "entity_name").dropna().distinct()
-    keyed = spellings.select("state", "entity_id", name_key(F.col("entity_name")).alias("name")).where("name <> ''")
-    return keyed.groupBy("state", "name").agg(F.array_sort(F.collect_set("entity_id")).alias("entity_ids"))
+    # Each spelling is one row before its key is made, which runs in Python.
+    # A test of the key would be pushed down to the lines, so blank names are
+    # told by their text.
+    lines = feed.select("state", "entity_id", "entity_name").dropna().where(F.col("entity_name").rlike(r"\S"))
+    spellings = lines.groupBy("state", "entity_name").agg(F.collect_set("entity_id").alias("entity_ids"))
+    keyed = spellings.select("state", name_key(F.col("entity_name")).alias("name"), "entity_ids")
+    return keyed.groupBy("state", "name").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("entity_ids")))).alias("entity_ids"))
 
 
 def shortened(name: Column, deletions: int) -> Column:
@@ -34,10 +38,12 @@ def similar_names(names: DataFrame, max_distance: int = 2) -> DataFrame:
     If two names are so close, leaving out at most that many characters of each
     makes them equal. So names meet only where they share such a shortened
     form, and the exact distance is taken there. The number of forms grows with
-    the length of a name to the power of ``max_distance``."""
+    the length of a name to the power of ``max_distance``, so the forms are many
+    times larger than the table of names by whose size Spark would choose to
+    broadcast them. The hint has them sorted and merged instead."""
     forms = names.select("state", "name", F.explode(shortened(F.col("name"), max_distance)).alias("form")).select("state", "name", F.xxhash64("form").alias("form"))
     other = forms.select("state", F.col("name").alias("name_b"), "form")
-    pairs = forms.withColumnRenamed("name", "name_a").join(other, ["state", "form"]).where("name_a < name_b").select("state", "name_a", "name_b").distinct()
+    pairs = forms.withColumnRenamed("name", "name_a").hint("merge").join(other, ["state", "form"]).where("name_a < name_b").select("state", "name_a", "name_b").distinct()
     distance = F.levenshtein("name_a", "name_b").cast("int")
     near = pairs.withColumn("distance", distance).where(F.col("distance") <= max_distance)
     ids = lambda side: names.select("state", F.col("name").alias(f"name_{side}"), F.col("entity_ids").alias(f"entity_ids_{side}"))

@@ -156,6 +156,16 @@ def test_similar_names_equal_a_full_comparison(spark, distance):
     assert all(len(r.entity_ids_a) == 1 for r in got)
 
 
+def test_shortened_names_are_not_broadcast(spark, tmp_path):
+    names = [("AL", f"Vila {a}{b}", [7]) for a in "abc" for b in "xyz"]
+    spark.createDataFrame(names, "state string, name string, entity_ids array<bigint>").write.parquet(str(tmp_path / "names"))
+    pairs = similar_names.similar_names(spark.read.parquet(str(tmp_path / "names")))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    generated = [line for line in plan.splitlines() if "SortMergeJoin" in line and "form" in line]
+    assert generated and not any("BroadcastHashJoin" in line and "form" in line for line in plan.splitlines())
+    assert pairs.count() == 9 * 8 // 2
+
+
 def test_outlets_of_all_spans_and_of_a_later_month(spark):
     draw = random.Random(8)
     rows = [(2020 + m // 12, m % 12 + 1, f"AG-{draw.randrange(300 * (m + 1))}") for m in range(15) if m != 4 for _ in range(2_000)]
