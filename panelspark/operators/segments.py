@@ -60,7 +60,7 @@ def choose_k(
             raise ValueError("no k below the number of rows")
         labelled = points
         for k, model in kmeans.fit_kmeans(points, ks, restarts, seed).items():
-            labelled = model.setPredictionCol(f"k{k}").transform(labelled)
+            labelled = model.transform(labelled, f"k{k}")
         labels = F.array(*[f"k{k}" for k in ks]).alias("labels")
         scores = silhouette.mean_silhouettes(labelled.select(F.col("entity_id").alias("id"), "features", labels))
         best = max(range(len(ks)), key=lambda i: (scores[i], -i))

@@ -6,9 +6,10 @@ b the smallest mean distance to the points of another cluster; its score is
 each point and cluster, the sum of distances and the number of points.
 
 Points are cut into blocks, and a task compares one block with another. It
-returns these sums, never pairs of points. The exact score takes time that
-grows with the square of the number of points; the estimate scores a sample of
-points against all and is linear.
+returns these sums, never pairs of points. A distance counts for both of its
+points, so two blocks meet once. The exact score takes time that grows with
+the square of the number of points; the estimate scores a sample of points
+against all and is linear.
 """
 
 from __future__ import annotations
@@ -20,31 +21,37 @@ from pyspark.sql import functions as F
 
 from panelspark.operators.common import ship_by_value
 
-BLOCK_POINTS = 5_000
+BLOCK_POINTS = 20_000
 ESTIMATE_SAMPLE_ROWS = 4_000
-# Points of a block compared at a time, which bounds a task's memory.
-STEP = 500
-
-SUMS = "labelling int, id long, own int, cluster int, distance double, n long"
-
-
-def _block_sums(queries: pd.DataFrame, points: pd.DataFrame) -> pd.DataFrame:
-    """Distances from each query to the points of each cluster, added up."""
-    if queries.empty or points.empty:
-        return pd.DataFrame({name.split()[0]: [] for name in SUMS.split(", ")})
-    q, x = np.stack(queries["features"]), np.stack(points["features"])
-    own, labels = np.stack(queries["labels"]), np.stack(points["labels"])
-    clusters = [(s, c) for s in range(labels.shape[1]) for c in np.unique(labels[:, s])]
-    member = np.stack([labels[:, s] == c for s, c in clusters], axis=1).astype(float)
-    sums = np.zeros((len(q), len(clusters)))
-    for begin in range(0, len(x), STEP):
-        part = x[begin : begin + STEP]
-        squares = sum((q[:, j, None] - part[None, :, j]) ** 2 for j in range(q.shape[1]))
-        sums += np.sqrt(squares) @ member[begin : begin + STEP]
-    return pd.concat(
-        pd.DataFrame({"labelling": s, "id": queries["id"], "own": own[:, s], "cluster": c, "distance": sums[:, i], "n": int(member[:, i].sum())})
-        for i, (s, c) in enumerate(clusters)
-    )
+# Points compared with as many others at a time, so that a step stays in cache.
+STEP = 256
+# Squared distances below this share of the squared lengths are taken again
+# from the differences, as the product form would lose their digits.
+NEAR = 1e-10
+
+SUMS = "id long, labels array<int>, sums array<double>"
+
+
+def _distance_sums(q: np.ndarray, x: np.ndarray, q_member: np.ndarray, x_member: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of ``q`` its distances to the points ``x`` added up by
+    cluster, and for each row of ``x`` those to ``q``. The last two arguments
+    hold 1 where a point is in a cluster."""
+    q_sums, x_sums = np.zeros((len(q), x_member.shape[1])), np.zeros((len(x), q_member.shape[1]))
+    q_squares, x_squares = (q * q).sum(axis=1), (x * x).sum(axis=1)
+    near = NEAR * (q_squares.max() + x_squares.max())
+    left = np.column_stack([-2 * q, q_squares, np.ones(len(q))])
+    right = np.vstack([x.T, np.ones(len(x)), x_squares])
+    for i in range(0, len(q), STEP):
+        for j in range(0, len(x), STEP):
+            distance = left[i : i + STEP] @ right[:, j : j + STEP]
+            again = distance <= near
+            if again.any():
+                a, b = np.nonzero(again)
+                distance[a, b] = ((q[i + a] - x[j + b]) ** 2).sum(axis=1)
+            np.sqrt(distance, out=distance)
+            q_sums[i : i + STEP] += distance @ x_member[j : j + STEP]
+            x_sums[j : j + STEP] += distance.T @ q_member[i : i + STEP]
+    return q_sums, x_sums
 
 
 def point_scores(points: DataFrame, queries: DataFrame | None = None) -> DataFrame:
@@ -53,25 +60,45 @@ def point_scores(points: DataFrame, queries: DataFrame | None = None) -> DataFra
 
     Both tables have ``id``, ``features`` and ``labels``, an array with the
     point's cluster in each labelling. The score is null where a labelling has
-    only one cluster."""
-    queries = points if queries is None else queries
+    only one cluster. The clusters and their sizes are read on the driver."""
+    labels = points.select(F.posexplode("labels").alias("labelling", "cluster"))
+    sizes = {(r.labelling, r.cluster): r["count"] for r in labels.groupBy("labelling", "cluster").count().collect()}
+    clusters = sorted(sizes)
+    both = queries is None
+    queries = points if both else queries
     rows, columns = (df.count() // BLOCK_POINTS + 1 for df in (queries, points))
+
+    def member(frame: pd.DataFrame) -> np.ndarray:
+        own = np.stack(frame["labels"])
+        return np.stack([own[:, s] == c for s, c in clusters], axis=1).astype(float)
+
+    def block_sums(key: tuple, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty or right.empty:
+            return pd.DataFrame({"id": [], "labels": [], "sums": []})
+        twice = both and key[0] != key[1]
+        q_member = member(left) if twice else np.zeros((len(left), 0))
+        sums = _distance_sums(np.stack(left["features"]), np.stack(right["features"]), q_member, member(right))
+        sides = [(left, sums[0]), (right, sums[1])] if twice else [(left, sums[0])]
+        return pd.concat(side[["id", "labels"]].assign(sums=list(total)) for side, total in sides)
+
     # New names on each side, as both may be the same table.
     data = [F.col(c).alias(c) for c in ("id", "features", "labels")]
     own_block = lambda blocks: F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
-    every_block = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    left = queries.select(own_block(rows).alias("row"), every_block(columns).alias("column"), *data)
-    right = points.select(every_block(rows).alias("row"), own_block(columns).alias("column"), *data)
-    sums = left.groupBy("row", "column").cogroup(right.groupBy("row", "column")).applyInPandas(_block_sums, SUMS)
-
-    per_cluster = sums.groupBy("labelling", "id", "own", "cluster").agg(F.sum("distance").alias("distance"), F.sum("n").alias("n"))
-    own = F.col("cluster") == F.col("own")
-    per_point = per_cluster.groupBy("labelling", "id").agg(
-        F.max(F.when(own, F.try_divide("distance", F.col("n") - 1))).alias("a"),
-        F.min(F.when(~own, F.col("distance") / F.col("n"))).alias("b"),
-    )
+    first_column, last_row = (own_block(rows), own_block(columns)) if both else (F.lit(0), F.lit(rows - 1))
+    left = queries.select(own_block(rows).alias("row"), F.explode(F.sequence(first_column, F.lit(columns - 1))).alias("column"), *data)
+    right = points.select(F.explode(F.sequence(F.lit(0), last_row)).alias("row"), own_block(columns).alias("column"), *data)
+    sums = left.groupBy("row", "column").cogroup(right.groupBy("row", "column")).applyInPandas(block_sums, SUMS)
+
+    per_point = sums.groupBy("id", "labels").agg(*[F.sum(F.col("sums")[i]).alias(f"sum_{i}") for i in range(len(clusters))])
+    scores = []
+    for s in sorted({s for s, _ in clusters}):
+        means = [(F.col("labels")[s] == c, F.col(f"sum_{i}"), sizes[t, c]) for i, (t, c) in enumerate(clusters) if t == s]
+        a = F.array_max(F.array(*[F.when(own, F.try_divide(total, F.lit(n - 1))) for own, total, n in means]))
+        b = F.array_min(F.array(*[F.when(~own, total / F.lit(n)) for own, total, n in means]))
+        scores.append(F.struct(F.lit(s).alias("labelling"), a.alias("a"), b.alias("b")))
+    per_labelling = per_point.select("id", F.explode(F.array(*scores) if scores else F.array().cast("array<struct<labelling:int,a:double,b:double>>")).alias("s")).select("id", "s.*")
     score = F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0))
-    return per_point.select("labelling", "id", F.when(F.col("b").isNotNull(), score).alias("silhouette"))
+    return per_labelling.select("labelling", "id", F.when(F.col("b").isNotNull(), score).alias("silhouette"))
 
 
 def one_labelling(points: DataFrame) -> DataFrame:

@@ -44,6 +44,18 @@ def test_silhouette_exact_matches_hand_values(spark):
     assert silhouette.silhouette_exact(pts).first().silhouette == pytest.approx(0.5230, abs=1e-4)
 
 
+def test_distances_count_for_both_blocks(spark):
+    rng = np.random.default_rng(4)
+    q, x = rng.normal(size=(300, 3)), rng.normal(size=(520, 3)) * 50
+    x[7], x[8] = q[0], q[0] + 1e-7
+    q_member, x_member = np.eye(2)[rng.integers(0, 2, 300)], np.eye(4)[rng.integers(0, 4, 520)]
+    distance = np.sqrt(((q[:, None] - x[None]) ** 2).sum(axis=2))
+    of_q, of_x = silhouette._distance_sums(q, x, q_member, x_member)
+    assert np.allclose(of_q, distance @ x_member, rtol=1e-12)
+    assert np.allclose(of_x, distance.T @ q_member, rtol=1e-12)
+    assert silhouette._distance_sums(q[:1], x[7:9], q_member[:1], x_member[7:9])[0].sum() == pytest.approx(np.sqrt(3) * 1e-7)
+
+
 def test_silhouette_needs_two_clusters(spark):
     pts = _five_points(spark).withColumn("cluster", F.lit(0))
     assert silhouette.silhouette_exact(pts).count() == 0
@@ -172,6 +184,24 @@ def test_one_pass_silhouettes_equal_separate_ones(spark):
         assert means[s] == pytest.approx(silhouette.silhouette_exact(one).first().silhouette, abs=1e-9)
 
 
+def test_all_kmeans_restarts_share_their_passes(spark, monkeypatch):
+    rng = np.random.default_rng(12)
+    rows = [(i, (rng.normal(size=2) + 6 * np.array([i % 2, i % 3])).tolist()) for i in range(400)] + [(400, [90.0, 90.0])]
+    points = spark.createDataFrame(rows, "id long, features array<double>")
+    monkeypatch.setattr(kmeans, "POINTS_PER_PARTITION", 100)
+    tag = "kmeans passes"
+    spark.sparkContext.setJobGroup(tag, tag)
+    try:
+        fits = kmeans.fit_kmeans(points, [3, 7], restarts=20)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(tag))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs < 100
+    assert np.array_equal(fits[7].values, kmeans.fit_kmeans(points.repartition(5), [3, 7], restarts=20)[7].values)
+    sizes = fits[7].transform(points).groupBy("cluster").count().orderBy("count").collect()
+    assert len(sizes) == 7 and sizes[0]["count"] == 1
+
+
 def test_kmeans_fit_k_distance_is_to_the_cluster_mean(spark, sf001):
     from panelspark.plans import model_jobs
 
