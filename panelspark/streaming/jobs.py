@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from panelspark.functions.numeric import exact_sum
 from panelspark.functions.timecols import utc_date
 from panelspark.operators import bursts, episodes
 from panelspark.operators import feed as feed_ops
@@ -22,7 +23,7 @@ from panelspark.plans.sqlparts import DISTINCT_SETTLEMENTS_SQL, money_sum
 from panelspark.sources import schemas
 from panelspark.sources.storage import Workspace
 from panelspark.sources.tables import CATALOG, FEED, PAYMENTS, SETTLEMENTS, read_table, table_path
-from panelspark.streaming.ledger import append_to_ledger, live_rows, read_ledger, replace_groups, run_available
+from panelspark.streaming.ledger import append_to_ledger, in_groups, live_rows, read_ledger, replace_groups, run_available
 
 # Entity buckets of the incrementally merged panel: a batch rewrites only the
 # buckets of the entities it touches.
@@ -242,7 +243,11 @@ def _reconcile_ledger(rows: DataFrame) -> DataFrame:
         F.col("record_id").alias("settlement_id"), "entity_id", "ref_year", "ref_month", "amount",
         "outlet_code", "withdrawals", "settled_at",
     )
-    return rec.reconcile(rec.payments_monthly(payments), rec.settlements_monthly(rec.dedupe_settlements(settlements)))
+    # Copies of a settlement agree in every column, so these tell them apart
+    # from others, and only these are shuffled.
+    distinct = rec.dedupe_settlements(settlements, *rec.MONTH_KEY, "amount")
+    withdrawn = distinct.groupBy(*rec.MONTH_KEY).agg(exact_sum("amount").alias("withdrawn"))
+    return rec.reconcile(rec.payments_monthly(payments), withdrawn)
 
 
 def _run_reconciliation(spark: SparkSession, data_dir: str, sources, files_per_trigger, workspace) -> str:
@@ -252,8 +257,9 @@ def _run_reconciliation(spark: SparkSession, data_dir: str, sources, files_per_t
     def handle(batch: DataFrame, batch_id: int) -> None:
         years = append_to_ledger(batch, batch_id, ledger, "ref_year")
         rows = read_ledger(spark, ledger, _MOVEMENT_SCHEMA, "ref_year", years)
-        reconciled = _reconcile_ledger(rows)
-        replace_groups(spark, reconciled, years, table, "ref_year")
+        replace_groups(spark, _reconcile_ledger(rows), years, table, "ref_year")
+        # The alerts follow from the stored months, not from the ledger again.
+        reconciled = live_rows(spark, table, RECONCILIATION_SCHEMA).where(in_groups("ref_year", years))
         high = reconciled.where(F.col("has_payment") & (F.col("risk") == F.lit("high")))
         replace_groups(spark, high.select(*StructType.fromDDL(ALERT_SCHEMA).fieldNames()), years, alerts, "ref_year")
 

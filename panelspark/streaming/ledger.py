@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -43,16 +43,18 @@ def append_to_ledger(batch: DataFrame, batch_id: int, ledger_path: str, group_co
     return [r[0] for r in batch.select(group_col).distinct().collect()]
 
 
+def in_groups(group_col: str, groups: list) -> Column:
+    """Whether a row belongs to one of ``groups``, of which one may be null."""
+    found = F.col(group_col).isin([g for g in groups if g is not None])
+    return found | F.col(group_col).isNull() if None in groups else found
+
+
 def read_ledger(spark: SparkSession, ledger_path: str, schema: StructType | str, group_col: str, groups: list) -> DataFrame:
     """Ledger rows of the given groups (partition-pruned), in ``schema``. A
     ledger to which only empty batches were written has no rows."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     df = spark.read.schema(schema).option("basePath", ledger_path).parquet(ledger_path)
-    non_null = [g for g in groups if g is not None]
-    cond = F.col(group_col).isin(non_null) if non_null else F.lit(False)
-    if any(g is None for g in groups):
-        cond = cond | F.col(group_col).isNull()
-    return df.where(cond).select(*schema.fieldNames())  # not the batch id, which would tell copies apart
+    return df.where(in_groups(group_col, groups)).select(*schema.fieldNames())  # not the batch id, which would tell copies apart
 
 
 def run_available(

@@ -137,3 +137,11 @@ def test_open_episodes_are_the_alerts_and_batching_does_not_matter(spark, sf001)
     watched = alerts[alerts.ref_year * 12 + alerts.ref_month + 2 <= 2024 * 12]
     still_open = once[once.ended_at.isna()]
     assert set(map(tuple, watched[key].to_numpy())) <= set(map(tuple, still_open[key].to_numpy())) <= set(map(tuple, alerts[key].to_numpy()))
+
+
+def test_reconciliation_shuffles_only_what_it_adds_up(spark):
+    rows = spark.createDataFrame([(1,)], "x int").selectExpr(*[f"CAST(null AS {c.split()[1]}) AS {c.split()[0]}" for c in stream_jobs._MOVEMENT_SCHEMA.split(", ")])
+    plan = stream_jobs._reconcile_ledger(rows.repartition(2))._jdf.queryExecution().analyzed().toString()
+    distinct = next(line for line in plan.splitlines() if "Deduplicate" in line or "Distinct" in line)
+    below = plan.splitlines()[plan.splitlines().index(distinct) + 1]
+    assert "amount" in below and "outlet_code" not in below
