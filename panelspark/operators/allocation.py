@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.numeric import money
+from panelspark.operators.common import dealt_by
 from panelspark.operators.reconciliation import MONTH_KEY
 
 
@@ -26,7 +27,8 @@ def allocate_settlements(payments: DataFrame, settlements: DataFrame) -> DataFra
     lines = payments.select(*MONTH_KEY, F.lit(True).alias("is_payment"), F.col("payment_id").alias("id"), F.col("paid_at").alias("at"), F.col("paid_amount").alias("amount"))
     lines = lines.unionByName(settlements.select(*MONTH_KEY, F.lit(False).alias("is_payment"), F.col("settlement_id").alias("id"), F.col("settled_at").alias("at"), "amount"))
     cents = (money("amount") * 100).cast("bigint")
-    moves = lines.select(*MONTH_KEY, "is_payment", "id", "at", cents.alias("cents")).where("cents <> 0").repartition(*MONTH_KEY)
+    moves = lines.select(*MONTH_KEY, "is_payment", "id", "at", cents.alias("cents")).where("cents <> 0")
+    moves = dealt_by(moves, MONTH_KEY, lines.count())
     copies = F.when(F.col("is_payment"), F.count(F.lit(1))).otherwise(1)
     moves = moves.groupBy(*MONTH_KEY, "is_payment", "id", "at", "cents").agg(copies.alias("copies")).withColumn("cents", F.col("cents") * F.col("copies"))
 

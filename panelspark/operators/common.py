@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Largest side, in rows, that is ever broadcast on the strength of a count.
 BROADCAST_MAX_ROWS = 1_000_000
+# Rows that a task is meant to sort and add up at once.
+TASK_ROWS = 500_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -36,6 +38,13 @@ def bounded_values(df: DataFrame, column: str, max_values: int = 10_000) -> list
     return sorted(r[0] for r in rows)
 
 
+def dealt_by(df: DataFrame, keys: list[str], rows: int) -> DataFrame:
+    """``df`` partitioned by ``keys`` into parts that do not grow with its
+    number of ``rows``, so that sorts and windows over it need no more memory
+    in a larger table. Rows of one key stay together."""
+    return df.repartition(rows // TASK_ROWS + 1, *keys)
+
+
 def scalar(df: DataFrame):
     """The single value of a one-row, one-column aggregate, or None."""
     row = df.first()

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from panelspark.operators import levels, outlet_counts, peers, similar_names
+from panelspark.operators import common, levels, outlet_counts, peers, similar_names
 from panelspark.operators.allocation import allocate_settlements
 from panelspark.plans import audit_jobs
 from panelspark.plans.reconciliation_jobs import payments_monthly, settlements_monthly
@@ -179,3 +179,12 @@ def test_outlets_of_all_spans_and_of_a_later_month(spark):
     exact = lambda r: len({o for year, month, o in rows if (r.first_year, r.first_month) <= (year, month) <= (r.last_year, r.last_month)})
     assert all(abs(r.outlets_approx - exact(r)) <= 0.02 * exact(r) for r in got)
     assert outlet_counts.outlets_in_spans(stored.limit(0)).count() == 0
+
+
+def test_tasks_of_an_allocation_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(common, "TASK_ROWS", 10)
+    payments = spark.createDataFrame([(i, i, 2023, 1, 5.0, START) for i in range(100)], "payment_id long, entity_id long, ref_year int, ref_month int, paid_amount double, paid_at timestamp")
+    settlements = spark.createDataFrame([(i, i, 2023, 1, 5.0, START) for i in range(100)], "settlement_id long, entity_id long, ref_year int, ref_month int, amount double, settled_at timestamp")
+    found = allocate_settlements(payments, settlements)
+    assert found.rdd.getNumPartitions() == 21
+    assert {(r.payment_id, r.settlement_id, r.allocated) for r in found.collect()} == {(i, i, 5.0) for i in range(100)}
