@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.numeric import money
 from panelspark.functions.timecols import micros_between, utc_date
+from panelspark.operators.common import dealt_by
 
 OUTLET = ["entity_id", "outlet_code"]
 RUN_SCHEMA = "entity_id bigint, outlet_code string, day date, started_at timestamp, ended_at timestamp, settlements bigint, withdrawals bigint, withdrawn decimal(30,2)"
@@ -28,7 +29,7 @@ def daily_runs(settlements: DataFrame, pause_hours: float = 6.0) -> DataFrame:
     of each outlet and day for ``whole_runs`` to join."""
     keys = [*OUTLET, "day"]
     rows = settlements.select(*OUTLET, utc_date("settled_at").alias("day"), "settlement_id", "settled_at", "withdrawals", money("amount").alias("amount"))
-    rows = rows.repartition(*keys).distinct()
+    rows = dealt_by(rows, keys, settlements.count()).distinct()
     begins = rows.withColumn("begins", _run_number("settled_at", "settled_at", ["settled_at", "settlement_id"], keys, pause_hours))
     numbered = begins.withColumn("run", F.sum("begins").over(Window.partitionBy(*keys).orderBy("settled_at", "settlement_id")))
     return numbered.groupBy(*keys, "run").agg(

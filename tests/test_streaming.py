@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 
-from panelspark.operators import episodes
+from panelspark.operators import bursts, common, episodes
 from panelspark.plans import feed_jobs, panel_jobs, reconciliation_jobs
 from panelspark.sources.storage import Workspace
 from panelspark.streaming import jobs as stream_jobs
@@ -145,3 +145,11 @@ def test_reconciliation_shuffles_only_what_it_adds_up(spark):
     distinct = next(line for line in plan.splitlines() if "Deduplicate" in line or "Distinct" in line)
     below = plan.splitlines()[plan.splitlines().index(distinct) + 1]
     assert "amount" in below and "outlet_code" not in below
+
+
+def test_tasks_of_daily_runs_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(common, "TASK_ROWS", 10)
+    rows = [(i, 1, f"AG-{i}", 1.0, 1, datetime(2023, 1, 1)) for i in range(95)]
+    table = spark.createDataFrame(rows, "settlement_id long, entity_id long, outlet_code string, amount double, withdrawals int, settled_at timestamp")
+    runs = bursts.daily_runs(table)
+    assert runs.rdd.getNumPartitions() == 10 and runs.count() == 95
