@@ -244,3 +244,25 @@ def test_scoring_reads_a_stored_table_instead_of_the_raw_ones(spark, monkeypatch
     monkeypatch.setattr(anom, "isolation_scores", spy)
     assert job(spark, data_dir("sf0.001")).count() > 0
     assert read and not [f for f in read if data_dir("sf0.001") in f]
+
+
+def test_forest_grows_over_blocks_of_rows(spark, monkeypatch):
+    """The rows are split into blocks, and the trees still find the best cuts."""
+    monkeypatch.setattr(forest, "BLOCK_ROWS", 700)
+    monkeypatch.setattr(forest, "STEP", 200)
+    table = spark.range(2_000).selectExpr("id", "double(id % 40) a", "double(id % 7) b", "if(id % 40 < 13, 5D, 9D) + if(id % 7 = 6, 1D, 0D) target")
+    model = forest.fit_forest(table.select("target", "a", "b"), trees=12, depth=3, min_leaf=2, seed=1, max_bins=64)
+    assert set(model.bounds[0][model.cut[:, 0]]) == {12.5} and (model.feature[:, 0] == 0).all()
+    rows = forest.forest_forecast(table, table, ["a", "b"], trees=12, depth=3, max_bins=64).collect()
+    assert len(rows) == 2_000 and all(r.predicted == r.target for r in rows)
+
+
+def test_best_splits_equal_trying_every_cut():
+    draw = np.random.default_rng(5)
+    x, y, node = draw.integers(0, 6, (300, 3)).astype(np.uint8), draw.normal(size=300), draw.integers(0, 2, 300)
+    sums = np.array([[[[(w * (node == n) * (column == b)).sum() for b in range(6)] for n in range(2)] for w in (np.ones(300), y)] for column in x.T])
+    feature, cut, left, whole = forest._best_splits(sums, 2)
+    for n in range(2):
+        error = lambda f, c: sum(((side - side.mean()) ** 2).sum() for side in (y[(node == n) & (x[:, f] <= c)], y[(node == n) & (x[:, f] > c)]))
+        best = min((error(f, c), f, c) for f in range(3) for c in range(5))
+        assert (feature[n], cut[n]) == best[1:] and left[0, n] == ((node == n) & (x[:, feature[n]] <= cut[n])).sum()
