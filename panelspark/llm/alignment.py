@@ -39,9 +39,10 @@ PIECE_TOKENIZER = "piece_bpe_32k.model"
 # No token of either kind reaches over a space that follows another character,
 # so what stands between two such places is encoded once for a run of texts.
 SPANS = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*").findall
-# Texts encoded, and tokens aligned, at once.
-CHUNK_CHARS = 1_000_000
-CHUNK_TOKENS = 500_000
+# Characters encoded, and tokens aligned, at once. Aligning needs about 200 bytes
+# for each token in every worker of an executor.
+CHUNK_CHARS = 500_000
+CHUNK_TOKENS = 100_000
 # Slots in one part of a count vector, and vectors added up in one task.
 PART_SLOTS = 1 << 16
 FAN_IN = 32

@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelspark.llm import alignment
@@ -79,3 +81,15 @@ def test_link_table_lists_the_usual_partners(spark, aligner):
     encoded = aligner.encode(spark.createDataFrame([(1, "the cat and the dog")], "doc_id long, text string"))
     counts = aligner.count_links(encoded)
     assert sorted(r.n for r in aligner.link_table(spark, counts).collect())[-1] == 2
+
+
+def test_aligning_a_large_batch_takes_little_memory(aligner):
+    a_ids, b_ids = aligner.slots.keys >> np.uint64(32), aligner.slots.keys & np.uint64(0xFFFFFFFF)
+    same = np.flatnonzero(aligner.sizes[0][a_ids] == aligner.sizes[1][b_ids])[0]  # two equal tokens, repeated as made-up text
+    a, b = (np.full(1_000, ids[same], "<u4").tobytes() for ids in (a_ids, b_ids))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1_000)), pa.array([a] * 1_000, pa.binary()), pa.array([b] * 1_000, pa.binary())], ["doc_id", "a", "b"])
+    tracemalloc.start()
+    rows = sum(len(links.groups()) for _, links in aligner.links([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 1_000 and peak < 50e6
