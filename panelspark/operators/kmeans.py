@@ -19,8 +19,10 @@ from panelspark.operators.common import ship_by_value
 
 # A small table is one partition, so that a pass over it is one task.
 POINTS_PER_PARTITION = 10_000
-# Points compared with all centres at a time, which bounds a task's memory.
+# Points compared with all centres at a time, which bounds a task's memory:
+# when first centres are drawn, and when clusters are added up.
 STEP = 1_000
+SUM_STEP = 500
 # Centres that move less than this have become their clusters' means.
 TOLERANCE = 1e-9
 MAX_ITERATIONS = 1_000
@@ -47,9 +49,10 @@ def feature_points(df: DataFrame, id_col: str, features: Sequence[str]) -> DataF
 
 
 def _to_centres(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances (point, fit, centre) less the point's own square."""
+    """Squared distances (fit, centre, point) less the point's own square. The
+    points come last, so that all steps over centres run along whole rows."""
     flat = centres.reshape(-1, x.shape[1])
-    return ((flat * flat).sum(axis=1) - 2 * (x @ flat.T)).reshape(len(x), *centres.shape[:2])
+    return (np.column_stack([-2 * flat, (flat * flat).sum(axis=1)]) @ np.vstack([x.T, np.ones(len(x))])).reshape(*centres.shape[:2], len(x))
 
 
 def _draw(x: np.ndarray, centres: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +64,7 @@ def _draw(x: np.ndarray, centres: np.ndarray, rng: np.random.Generator) -> tuple
         part = x[begin : begin + STEP]
         weight = np.ones((len(part), len(centres)))
         if centres.shape[1]:
-            weight = np.maximum(_to_centres(part, centres).min(axis=2) + (part * part).sum(axis=1)[:, None], 1e-300)
+            weight = np.maximum(_to_centres(part, centres).min(axis=1).T + (part * part).sum(axis=1)[:, None], 1e-300)
         key = rng.exponential(size=weight.shape) / weight
         first = key.argmin(axis=0)
         least = key[first, np.arange(len(centres))]
@@ -75,12 +78,15 @@ def _cluster_sums(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nd
     for each fit the sum of squared distances to the nearest centres."""
     fits, k, width = centres.shape
     sums, cost = np.zeros((fits * k, width + 1)), np.zeros(fits)
-    for begin in range(0, len(x), STEP):
-        part = x[begin : begin + STEP]
+    for begin in range(0, len(x), SUM_STEP):
+        part = x[begin : begin + SUM_STEP]
         distance = _to_centres(part, centres)
-        member = distance.argmin(axis=2)[:, :, None] == np.arange(k)
-        sums += member.reshape(len(part), -1).T.astype(float) @ np.column_stack([part, np.ones(len(part))])
-        cost += distance.min(axis=2).sum(axis=0) + (part * part).sum()
+        least = distance.min(axis=1)
+        member = distance == least[:, None]
+        if np.count_nonzero(member) > least.size:  # of equally near centres, the first
+            member &= member.cumsum(axis=1) == 1
+        sums += member.reshape(fits * k, -1).astype(float) @ np.column_stack([part, np.ones(len(part))])
+        cost += least.sum(axis=1) + (part * part).sum()
     return sums.reshape(fits, k, width + 1), cost
 
 

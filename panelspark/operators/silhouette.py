@@ -32,26 +32,43 @@ NEAR = 1e-10
 SUMS = "id long, labels array<int>, sums array<double>"
 
 
+def _steps(member: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """An order that puts points of the same clusters side by side, and steps
+    over it that hold only such points."""
+    order = np.lexsort((*member.T, np.zeros(len(member))))
+    changes = (member[order[1:]] != member[order[:-1]]).any(axis=1)
+    ends = [0, *(np.flatnonzero(changes) + 1), len(member)]
+    return order, [(i, min(i + STEP, end)) for begin, end in zip(ends, ends[1:]) for i in range(begin, end, STEP)]
+
+
 def _distance_sums(q: np.ndarray, x: np.ndarray, q_member: np.ndarray, x_member: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row of ``q`` its distances to the points ``x`` added up by
     cluster, and for each row of ``x`` those to ``q``. The last two arguments
-    hold 1 where a point is in a cluster."""
+    hold 1 where a point is in a cluster. All points of a step are in the same
+    clusters, so a pair's distance is added once, not once for each cluster."""
+    (q_order, q_steps), (x_order, x_steps) = _steps(q_member), _steps(x_member)
+    q, x, q_member, x_member = q[q_order], x[x_order], q_member[q_order], x_member[x_order]
     q_sums, x_sums = np.zeros((len(q), x_member.shape[1])), np.zeros((len(x), q_member.shape[1]))
     q_squares, x_squares = (q * q).sum(axis=1), (x * x).sum(axis=1)
     near = NEAR * (q_squares.max() + x_squares.max())
     left = np.column_stack([-2 * q, q_squares, np.ones(len(q))])
     right = np.vstack([x.T, np.ones(len(x)), x_squares])
-    for i in range(0, len(q), STEP):
-        for j in range(0, len(x), STEP):
-            distance = left[i : i + STEP] @ right[:, j : j + STEP]
-            again = distance <= near
-            if again.any():
-                a, b = np.nonzero(again)
+    room, ones = np.empty(STEP * STEP), np.ones(STEP)
+    x_first = [j for j, _ in x_steps]
+    for i, i_end in q_steps:
+        q_totals, x_totals = np.zeros((i_end - i, len(x_steps))), np.zeros(len(x))
+        for step, (j, j_end) in enumerate(x_steps):
+            rows, columns = i_end - i, j_end - j
+            distance = np.matmul(left[i:i_end], right[:, j:j_end], out=room[: rows * columns].reshape(rows, columns))
+            if distance.min() <= near:
+                a, b = np.nonzero(distance <= near)
                 distance[a, b] = ((q[i + a] - x[j + b]) ** 2).sum(axis=1)
             np.sqrt(distance, out=distance)
-            q_sums[i : i + STEP] += distance @ x_member[j : j + STEP]
-            x_sums[j : j + STEP] += distance.T @ q_member[i : i + STEP]
-    return q_sums, x_sums
+            q_totals[:, step] = distance @ ones[:columns]
+            x_totals[j:j_end] = ones[:rows] @ distance
+        q_sums[i:i_end] = q_totals @ x_member[x_first]
+        x_sums += np.outer(x_totals, q_member[i])
+    return q_sums[np.argsort(q_order)], x_sums[np.argsort(x_order)]
 
 
 def point_scores(points: DataFrame, queries: DataFrame | None = None) -> DataFrame:

@@ -266,3 +266,17 @@ def test_best_splits_equal_trying_every_cut():
         error = lambda f, c: sum(((side - side.mean()) ** 2).sum() for side in (y[(node == n) & (x[:, f] <= c)], y[(node == n) & (x[:, f] > c)]))
         best = min((error(f, c), f, c) for f in range(3) for c in range(5))
         assert (feature[n], cut[n]) == best[1:] and left[0, n] == ((node == n) & (x[:, feature[n]] <= cut[n])).sum()
+
+
+def test_a_step_of_distances_holds_points_of_the_same_clusters():
+    member = np.random.default_rng(5).integers(0, 2, size=(2_000, 2)).astype(float)
+    order, steps = silhouette._steps(member)
+    assert sorted(order) == list(range(2_000)) and [0, *(end for _, end in steps)] == [*(begin for begin, _ in steps), 2_000]
+    assert all(end - begin <= silhouette.STEP and np.ptp(member[order][begin:end], axis=0).max() == 0 for begin, end in steps)
+
+
+def test_a_point_between_equal_centres_counts_once():
+    x = np.array([[0.0], [1.0], [9.0]])
+    sums, cost = kmeans._cluster_sums(x, np.array([[[1.0], [1.0], [9.0]], [[0.0], [5.0], [9.0]]]))
+    assert sums.tolist() == [[[1.0, 2.0], [0.0, 0.0], [9.0, 1.0]], [[1.0, 2.0], [0.0, 0.0], [9.0, 1.0]]]
+    assert cost.tolist() == [1.0, 1.0]
