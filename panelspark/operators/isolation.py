@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from panelspark.operators.common import ship_by_value
 
 EULER_GAMMA = 0.5772156649
+# Rows that go down a tree at a time, so that a step stays in cache.
+STEP = 2_000
 _NODE_SCHEMA = (
     "tree int, node int, feature int, threshold double, left int, right int, "
     "size long, depth int, candidates long"
@@ -112,26 +114,25 @@ class Forest:
         self.threshold = nodes["threshold"].to_numpy(float)
         left = nodes["left"].to_numpy(np.int64)
         right = nodes["right"].to_numpy(np.int64)
-        self.left = np.where(left >= 0, left + base, -1)
-        self.right = np.where(right >= 0, right + base, -1)
+        # Children side by side, left first; a leaf is its own child, so rows
+        # that have arrived stay while others go on.
+        self.children = np.where(left >= 0, [left + base, right + base], np.arange(len(nodes))).T.ravel()
         self.leaf_value = nodes["depth"].to_numpy(float) + average_path_length(nodes["size"].to_numpy(float))
         self.max_depth = int(nodes["depth"].max()) if len(nodes) else 0
 
     def path_lengths(self, x: np.ndarray) -> np.ndarray:
         """Mean path length over the trees of each row of x."""
         total = np.zeros(len(x))
-        rows = np.arange(len(x))
-        for root in self.roots:
-            node = np.full(len(x), root, dtype=np.int64)
-            for _ in range(self.max_depth + 1):
-                f = self.feature[node]
-                internal = f >= 0
-                if not internal.any():
-                    break
-                val = x[rows, np.where(internal, f, 0)]
-                nxt = np.where(val < self.threshold[node], self.left[node], self.right[node])
-                node = np.where(internal, nxt, node)
-            total += self.leaf_value[node]
+        feature = np.maximum(self.feature, 0)
+        for begin in range(0, len(x), STEP):
+            part = x[begin : begin + STEP]
+            flat, row = part.ravel(), np.arange(len(part)) * x.shape[1]
+            for root in self.roots:
+                node = np.full(len(part), root)
+                for _ in range(self.max_depth):
+                    right = ~(flat[row + feature[node]] < self.threshold[node])
+                    node = self.children[2 * node + right]
+                total[begin : begin + STEP] += self.leaf_value[node]
         return total / max(1, len(self.roots))
 
     def raw_scores(self, x: np.ndarray) -> np.ndarray:

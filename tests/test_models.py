@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from panelspark.operators import anomalies as anom
 from panelspark.operators import features as feat
-from panelspark.operators import forest, kmeans, segments, silhouette
+from panelspark.operators import forest, isolation, kmeans, segments, silhouette
 from panelspark.operators.quantiles import exact_quantile
 from panelspark.plans import model_jobs
 from tests.conftest import data_dir
@@ -280,3 +281,14 @@ def test_a_point_between_equal_centres_counts_once():
     sums, cost = kmeans._cluster_sums(x, np.array([[[1.0], [1.0], [9.0]], [[0.0], [5.0], [9.0]]]))
     assert sums.tolist() == [[[1.0, 2.0], [0.0, 0.0], [9.0, 1.0]], [[1.0, 2.0], [0.0, 0.0], [9.0, 1.0]]]
     assert cost.tolist() == [1.0, 1.0]
+
+
+def test_rows_wait_in_their_leaf_while_others_go_on():
+    # The root sends rows below 0 to a leaf and the others to one more split.
+    tree = pd.DataFrame({
+        "tree": 0, "node": range(5), "feature": [0, -1, 1, -1, -1], "threshold": [0.0, 0.0, 5.0, 0.0, 0.0],
+        "left": [1, -1, 3, -1, -1], "right": [2, -1, 4, -1, -1], "size": [4, 1, 3, 1, 2], "depth": [0, 1, 1, 2, 2],
+    })
+    grown = isolation.Forest(pd.concat([tree, tree.assign(tree=1)]), 4)
+    assert grown.children.tolist()[:10] == [1, 2, 1, 1, 3, 4, 3, 3, 4, 4]
+    assert grown.path_lengths(np.array([[-1.0, 9.0], [0.0, 4.0], [1.0, 5.0]])).tolist() == [1.0, 2.0, 3.0]
