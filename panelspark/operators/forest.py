@@ -45,7 +45,8 @@ class Forest(NamedTuple):
     def predict(self, x: np.ndarray) -> np.ndarray:
         """The mean of all trees for each row of ``x``."""
         binned, depth = _binned(x, self.bounds), int(self.value.shape[1]).bit_length() - 1
-        return sum(value[_descend(binned, *tree, depth)] for *tree, value in zip(*self[1:])) / len(self.value)
+        row = np.arange(len(binned)) * binned.shape[1]
+        return sum(value[_descend(binned.ravel(), row, *tree, depth)] for *tree, value in zip(*self[1:])) / len(self.value)
 
 
 def _binned(x: np.ndarray, bounds: list[np.ndarray]) -> np.ndarray:
@@ -54,11 +55,15 @@ def _binned(x: np.ndarray, bounds: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.searchsorted(ends, column) for ends, column in zip(bounds, x.T)], axis=1).astype(np.uint8)
 
 
-def _descend(x: np.ndarray, feature: np.ndarray, cut: np.ndarray, levels: int) -> np.ndarray:
-    """The node that each row of bins reaches after ``levels`` splits."""
-    node, row, flat = np.zeros(len(x), np.int64), np.arange(len(x)) * x.shape[1], x.ravel()
+def _descend(bins: np.ndarray, row: np.ndarray, feature: np.ndarray, cut: np.ndarray, levels: int) -> np.ndarray:
+    """The node that each row reaches after ``levels`` splits. ``bins`` holds
+    the bins of all rows one after another, ``row`` where each row begins."""
+    node = np.zeros(len(row), np.int64)
     for _ in range(levels):
-        node = 2 * node + 1 + (flat.take(row + feature.take(node)) > cut.take(node))
+        right = bins[row + feature[node]] > cut[node]
+        node *= 2
+        node += 1
+        node += right
     return node
 
 
@@ -109,16 +114,17 @@ def _node_sums(x: np.ndarray, y: np.ndarray, tree: tuple[np.ndarray, np.ndarray]
     size = len(growing) * bins
     sums = np.zeros((x.shape[1], 2, size))
     for begin in range(0, len(y), STEP):
-        part, target = x[begin : begin + STEP], y[begin : begin + STEP]
+        part, target = x[begin : begin + STEP].ravel(), y[begin : begin + STEP]
         times = np.bincount(random.integers(len(target), size=len(target)), minlength=len(target))
-        drawn = np.flatnonzero(times)
-        part, weight = part[drawn], times[drawn].astype(float)
-        place = slot[_descend(part, *tree, level) - (2**level - 1)]
-        weight[place < 0] = 0
-        place = np.maximum(place, 0)
+        drawn = np.flatnonzero(times > 0)
+        place = slot[_descend(part, drawn * x.shape[1], *tree, level) - (2**level - 1)]
+        if len(growing) < len(slot):
+            grows = np.flatnonzero(place >= 0)
+            place, drawn = place[grows], drawn[grows]
+        row, weight = drawn * x.shape[1], times[drawn].astype(float)
         of_target = weight * target[drawn]
-        for feature, column in enumerate(part.T):
-            at = place + column
+        for feature in range(x.shape[1]):
+            at = place + part[row + feature]
             sums[feature, 0] += np.bincount(at, weight, size)
             sums[feature, 1] += np.bincount(at, of_target, size)
     return sums.reshape(x.shape[1], 2, len(growing), bins)
@@ -153,7 +159,7 @@ def fit_forest(train: DataFrame, trees: int, depth: int, min_leaf: int, seed: in
         mean = sum(total for _, total in found) / rows
         bins = max(map(len, bounds)) + 1
         nodes = 2**depth - 1
-        feature, cut = np.zeros((trees, nodes), np.int64), np.full((trees, nodes), ALL_LEFT)
+        feature, cut = np.zeros((trees, nodes), np.int64), np.full((trees, nodes), ALL_LEFT, np.uint8)
         value, growing = np.zeros((trees, 2 * nodes + 1)), np.zeros((trees, nodes), bool)
         growing[:, :1] = True
         # Near 0, sums of targets keep their digits.

@@ -292,3 +292,16 @@ def test_rows_wait_in_their_leaf_while_others_go_on():
     grown = isolation.Forest(pd.concat([tree, tree.assign(tree=1)]), 4)
     assert grown.children.tolist()[:10] == [1, 2, 1, 1, 3, 4, 3, 3, 4, 4]
     assert grown.path_lengths(np.array([[-1.0, 9.0], [0.0, 4.0], [1.0, 5.0]])).tolist() == [1.0, 2.0, 3.0]
+
+
+def test_node_sums_count_only_rows_of_growing_nodes():
+    rng = np.random.default_rng(6)
+    x, y = rng.integers(0, 4, size=(500, 2)).astype(np.uint8), rng.normal(size=500)
+    split = np.array([0]), np.array([1], np.uint8)
+    sums = [forest._node_sums(x, y, split, 1, np.array(growing), 4, np.random.default_rng(7)) for growing in ([0, 1], [1])]
+    assert np.array_equal(sums[0][:, :, 1:], sums[1]) and sums[0][0, 0].sum() == 500
+    assert sums[0][0, 0, 0, 2:].sum() == sums[0][0, 0, 1, :2].sum() == 0
+    whole = forest._node_sums(x, y, (split[0][:0], split[1][:0]), 0, np.array([0]), 4, np.random.default_rng(7))
+    assert sums[0].sum(axis=2) == pytest.approx(whole[:, :, 0])
+    place = forest._descend(x.ravel(), np.array([6, 20]), *split, 1)
+    assert place.tolist() == [1 + (x[3, 0] > 1), 1 + (x[10, 0] > 1)]
