@@ -24,6 +24,9 @@ from panelspark.operators.common import ship_by_value
 
 BLOCK_ROWS = 1_000_000
 TREES_PER_TASK = 8
+# Executors that hold a block when there is only one; more blocks need fewer
+# copies. Tasks run where their block is, so others would stay idle.
+HOLDERS = 12
 # Rows drawn and added up at a time, so that a step stays in cache.
 STEP = 1 << 15
 # Values of a feature that a block names for choosing the bins.
@@ -82,6 +85,11 @@ def _blocks(train: DataFrame, blocks: int) -> RDD:
     return dealt.mapInArrow(pack, "numbers binary").rdd.map(lambda row: np.frombuffer(row.numbers).reshape(-1, width))
 
 
+def _held(blocks: int) -> StorageLevel:
+    """How blocks are kept, so that about ``HOLDERS`` executors can grow trees."""
+    return StorageLevel(True, True, False, False, max(1, HOLDERS // blocks))
+
+
 def _marks(x: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each feature its values and their counts. Of many values only every
     n-th row's is named, with n as its count."""
@@ -152,6 +160,7 @@ def fit_forest(train: DataFrame, trees: int, depth: int, min_leaf: int, seed: in
     if not rows:
         raise ValueError("no training rows")
     numbers = _blocks(train, -(-rows // BLOCK_ROWS)).persist(StorageLevel.MEMORY_AND_DISK)
+    held = _held(numbers.getNumPartitions())
     blocks = None
     try:
         found = numbers.map(lambda x: (_marks(x[:, 1:]), x[:, 0].sum())).collect()
@@ -163,7 +172,7 @@ def fit_forest(train: DataFrame, trees: int, depth: int, min_leaf: int, seed: in
         value, growing = np.zeros((trees, 2 * nodes + 1)), np.zeros((trees, nodes), bool)
         growing[:, :1] = True
         # Near 0, sums of targets keep their digits.
-        blocks = numbers.mapPartitionsWithIndex(lambda i, arrays: ((i, _binned(x[:, 1:], bounds), x[:, 0] - mean) for x in arrays)).persist(StorageLevel.MEMORY_AND_DISK)
+        blocks = numbers.mapPartitionsWithIndex(lambda i, arrays: ((i, _binned(x[:, 1:], bounds), x[:, 0] - mean) for x in arrays)).persist(held)
         tasks = blocks.cartesian(train.sparkSession.sparkContext.parallelize(range(0, trees, TREES_PER_TASK), -(-trees // TREES_PER_TASK)))
         for level in range(depth):
             first, end = 2**level - 1, 2 ** (level + 1) - 1

@@ -258,6 +258,17 @@ def test_forest_grows_over_blocks_of_rows(spark, monkeypatch):
     assert len(rows) == 2_000 and all(r.predicted == r.target for r in rows)
 
 
+def test_few_blocks_are_held_by_several_executors(spark, monkeypatch):
+    held = []
+    keep = forest.RDD.persist
+    monkeypatch.setattr(forest.RDD, "persist", lambda rdd, level: held.append(level.replication) or keep(rdd, level))
+    table = spark.range(1500).select(F.col("id").cast("double").alias("target"), (F.col("id") % 50).cast("double").alias("a"))
+    for rows in (2000, 100):  # one block, and fifteen
+        monkeypatch.setattr(forest, "BLOCK_ROWS", rows)
+        forest.fit_forest(table, trees=2, depth=1, min_leaf=2, seed=1, max_bins=8)
+    assert held == [1, forest.HOLDERS, 1, 1]
+
+
 def test_best_splits_equal_trying_every_cut():
     draw = np.random.default_rng(5)
     x, y, node = draw.integers(0, 6, (300, 3)).astype(np.uint8), draw.normal(size=300), draw.integers(0, 2, 300)
